@@ -30,17 +30,22 @@ def scan_lexicon(spark: SparkSession, path: str) -> DataFrame:
     return scan_delimited(spark, path, "word STRING, score INT", sep="\t")
 
 
-def sink_delimited(df: DataFrame, path: str, sep: str = "\t", header: bool = False) -> str:
-    """Write rows as delimited text, replacing earlier output at ``path``; returns the path."""
-    (
+def sink_delimited(df: DataFrame, path: str, sep: str = "\t", header: bool = False, quoted: bool = False) -> str:
+    """Write rows as delimited text, replacing earlier output at ``path``; returns the path.
+
+    Plain output writes fields as they are.  ``quoted=True`` quotes fields that hold the
+    separator, quotes or line breaks, so the text reads back to exactly the same values.
+    """
+    w = (
         df.write.mode("overwrite")
         .option("sep", sep)
         .option("header", str(header).lower())
-        .option("quote", "")
-        .option("escape", "")
-        .option("nullValue", "")
-        .csv(path)
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
     )
+    if not quoted:
+        w = w.option("quote", "").option("escape", "").option("nullValue", "")
+    w.csv(path)
     return path
 
 
