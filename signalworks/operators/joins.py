@@ -1,0 +1,31 @@
+"""Joins: inner joins that keep both sides' columns, and broadcasts behind a size check."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A side is broadcast only when it has at most this many rows (checked, not assumed).
+DEFAULT_BROADCAST_ROWS = 2_000_000
+
+
+def checked_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast when a count proves it small; otherwise leave it to a shuffle join.
+
+    The count is one cheap job over the small side; a side that grows past the bound
+    falls back to a sort-merge join planned by Spark instead of filling executor memory.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
+
+
+def join_inner(left: DataFrame, right: DataFrame, on: Sequence[str], prefixes: tuple[str, str] = ("left_", "right_")) -> DataFrame:
+    """Inner equi-join keeping every column; non-key names on both sides get a side prefix."""
+    clash = (set(left.columns) & set(right.columns)) - set(on)
+    lcols = [F.col(c).alias(prefixes[0] + c) if c in clash else F.col(c) for c in left.columns]
+    rcols = [F.col(c).alias(prefixes[1] + c) if c in clash else F.col(c) for c in right.columns if c not in on]
+    l = left.select(*lcols)
+    r = right.select(*[F.col(c) for c in on], *rcols)
+    return l.join(r, list(on), "inner")
