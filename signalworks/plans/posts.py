@@ -27,6 +27,7 @@ from signalworks.functions.text import hashtags, mentions_any, space_tokens, whi
 from signalworks.operators.joins import checked_broadcast
 from signalworks.operators.ranking import top_by
 from signalworks.sources.tables import read_table
+from signalworks.sources.versioned import latest_version, version_path
 
 # The declared part of a captured post.
 POST_SCHEMA = StructType(
@@ -187,28 +188,14 @@ def archive_posts(posts: DataFrame, archive_dir: str, version: str) -> str:
     ranked = fresh.withColumn(
         "_keep", F.row_number().over(Window.partitionBy("id").orderBy("_rank"))
     )
-    out = f"{archive_dir.rstrip('/')}/v={version}"
+    out = version_path(archive_dir, version)
     ranked.filter(F.col("_keep") == 1).select(F.col("json").alias("value")).write.mode("overwrite").text(out)
     return out
 
 
 def latest_archive_version(spark: SparkSession, archive_dir: str) -> str | None:
     """Path of the newest complete archive version, or None when there is none yet."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    root = jvm.org.apache.hadoop.fs.Path(archive_dir)
-    fs = root.getFileSystem(conf)
-    if not fs.exists(root):
-        return None
-    versions = [
-        s.getPath().getName()
-        for s in fs.listStatus(root)
-        if s.isDirectory() and s.getPath().getName().startswith("v=")
-        and fs.exists(jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS"))
-    ]
-    if not versions:
-        return None
-    return f"{archive_dir.rstrip('/')}/{max(versions)}"
+    return latest_version(spark, archive_dir)
 
 
 def read_archive(spark: SparkSession, archive_path: str) -> DataFrame:

@@ -1,0 +1,46 @@
+"""Folders of complete versions: each run writes ``root/v=<version>`` in full, readers take the newest.
+
+A version counts once Spark's ``_SUCCESS`` marker is in it, so a run that fails part-way
+never becomes visible.  Versions are compared as text; callers use fixed-width names.
+"""
+
+from __future__ import annotations
+
+import time
+
+from pyspark.sql import SparkSession
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return jvm, p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    _, p, fs = _fs(spark, path)
+    return bool(fs.exists(p))
+
+
+def latest_version(spark: SparkSession, root: str) -> str | None:
+    """Path of the newest complete version under ``root``, or None when there is none."""
+    jvm, p, fs = _fs(spark, root)
+    if not fs.exists(p):
+        return None
+    names = [
+        s.getPath().getName()
+        for s in fs.listStatus(p)
+        if s.isDirectory()
+        and s.getPath().getName().startswith("v=")
+        and fs.exists(jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS"))
+    ]
+    return f"{root.rstrip('/')}/{max(names)}" if names else None
+
+
+def new_version_name() -> str:
+    """A fixed-width version name that sorts after earlier ones (epoch microseconds)."""
+    return f"{time.time_ns() // 1000:020d}"
+
+
+def version_path(root: str, version: str) -> str:
+    return f"{root.rstrip('/')}/v={version}"
