@@ -88,22 +88,25 @@ def score_tokens(tokens: DataFrame, lexicon: DataFrame, token_col: str = "token"
     return tokens.join(lex, F.col(token_col) == F.col("word"), "left").drop("word")
 
 
-def sentiment(posts: DataFrame, lexicon: DataFrame, compat: bool = False) -> DataFrame:
+def sentiment(posts: DataFrame, lexicon: DataFrame, compat: bool = False, carry: Sequence[str] = ()) -> DataFrame:
     """Lexicon sentiment per post: id, sentiment, text.
 
     Tokens are the lower-cased text split on any whitespace; each scores its exact lexicon
     entry or 0, repeats score again, punctuation stays attached, so two-word entries never
     match.  ``compat=True`` scores the printed row ``[text]`` split on single spaces, as
-    earlier reports did, so the first and last words never score.
+    earlier reports did, so the first and last words never score.  ``carry`` names extra
+    columns of the post to keep in the result.
     """
-    base = unique_posts(posts).select("id", "text")
+    base = unique_posts(posts).select("id", "text", *carry)
     if compat:
         tokens = F.split(F.concat(F.lit("["), F.col("text"), F.lit("]")), " ")
     else:
         tokens = whitespace_tokens("text")
     exploded = base.select("id", F.explode(tokens).alias("token")).select("id", F.lower("token").alias("token"))
     sums = score_tokens(exploded, lexicon).groupBy("id").agg(F.sum(F.coalesce("score", F.lit(0))).cast("long").alias("sentiment"))
-    return base.join(sums, "id", "left").select("id", F.coalesce("sentiment", F.lit(0).cast("long")).alias("sentiment"), "text")
+    return base.join(sums, "id", "left").select(
+        "id", F.coalesce("sentiment", F.lit(0).cast("long")).alias("sentiment"), "text", *carry
+    )
 
 
 def lexicon_lookup(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
