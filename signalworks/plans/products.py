@@ -67,10 +67,21 @@ def _index_of(lines: Column, label: str) -> Column:
     return F.array_position(F.transform(lines, lambda l: F.ltrim(l).startswith(label)), F.lit(True)) - 1
 
 
-def _lines_after(lines: Column, label: str, keep) -> Column:
-    start = _index_of(lines, label)
-    picked = F.filter(lines, lambda l, i: (start >= 0) & (i > start) & keep(l))
-    return F.transform(picked, lambda l: F.trim(l))
+def _following(lines: Column, start: Column, keep) -> Column:
+    """Trimmed lines after position ``start`` that satisfy ``keep``; empty when ``start`` is -1."""
+    after = F.when(start >= 0, F.slice(lines, start + 2, F.greatest(F.size(lines) - start - 1, F.lit(0)))).otherwise(
+        F.array().cast("array<string>")
+    )
+    return F.transform(F.filter(after, keep), lambda l: F.trim(l))
+
+
+def _explode_list(records: DataFrame, col: str, name: str) -> DataFrame:
+    """One row per element of a list column; empty lists give no row.
+
+    ``explode_outer`` plus a NULL filter keeps Spark from copying the list expression
+    into a filter below the de-duplication.
+    """
+    return records.select("id", F.explode_outer(col).alias(name)).filter(F.col(name).isNotNull())
 
 
 def is_record(block: Column) -> Column:
@@ -78,25 +89,56 @@ def is_record(block: Column) -> Column:
 
 
 def product_records(blocks: DataFrame, block_col: str = "block") -> DataFrame:
-    """Record blocks to the thirteen fields; identical record blocks count once."""
+    """Record blocks to the thirteen fields; identical record blocks count once.
+
+    The block is split into lines once; label lines and list positions are found in a
+    second projection, and the values are cut from them in a third, so no expression
+    re-splits the block.
+    """
     records = blocks.select(F.col(block_col).alias("block")).filter(is_record(F.col("block"))).dropDuplicates(["block"])
-    lines = _lines(F.col("block"))
-    similar = whitespace_tokens(_label_value(lines, "similar:"))
-    reviews_line = _label_value(lines, "reviews:")
-    return records.select(
-        _label_value(lines, "Id:", indented=False).try_cast("long").alias("id"),
-        _label_value(lines, "ASIN:").alias("asin"),
-        _label_value(lines, "title:").alias("title"),
-        _label_value(lines, "group:").alias("product_group"),
-        _label_value(lines, "salesrank:").try_cast("long").alias("salesrank"),
-        F.get(similar, 0).try_cast("int").alias("similar_count"),
-        F.coalesce(F.slice(similar, 2, 1 << 30), F.array().cast("array<string>")).alias("similar"),
-        _label_value(lines, "categories:").try_cast("int").alias("category_count"),
-        _lines_after(lines, "categories:", lambda l: F.ltrim(l).startswith("|")).alias("categories"),
-        F.regexp_extract(reviews_line, r"total:\s*(\S+)", 1).try_cast("int").alias("review_total"),
-        F.regexp_extract(reviews_line, r"downloaded:\s*(\S+)", 1).try_cast("int").alias("review_downloaded"),
-        F.regexp_extract(reviews_line, r"avg rating:\s*(\S+)", 1).try_cast("double").alias("avg_rating"),
-        _lines_after(lines, "reviews:", lambda l: l.contains("rating:")).alias("reviews"),
+    lines = records.select(_lines(F.col("block")).alias("lines"))
+    ln = F.col("lines")
+    labelled = lines.select(
+        "lines",
+        _label_line(ln, "Id:", indented=False).alias("id_line"),
+        _label_line(ln, "ASIN:").alias("asin_line"),
+        _label_line(ln, "title:").alias("title_line"),
+        _label_line(ln, "group:").alias("group_line"),
+        _label_line(ln, "salesrank:").alias("rank_line"),
+        _label_line(ln, "similar:").alias("similar_line"),
+        _label_line(ln, "categories:").alias("categories_line"),
+        _label_line(ln, "reviews:").alias("reviews_line"),
+        _index_of(ln, "categories:").alias("categories_at"),
+        _index_of(ln, "reviews:").alias("reviews_at"),
+    )
+    parts = labelled.select(
+        _after_label(F.col("id_line"), "Id:").alias("id_text"),
+        _after_label(F.col("asin_line"), "ASIN:").alias("asin"),
+        _after_label(F.col("title_line"), "title:").alias("title"),
+        _after_label(F.col("group_line"), "group:").alias("product_group"),
+        _after_label(F.col("rank_line"), "salesrank:").alias("rank_text"),
+        whitespace_tokens(_after_label(F.col("similar_line"), "similar:")).alias("similar_tokens"),
+        _after_label(F.col("categories_line"), "categories:").alias("category_text"),
+        _after_label(F.col("reviews_line"), "reviews:").alias("reviews_text"),
+        _following(ln, F.col("categories_at"), lambda l: F.ltrim(l).startswith("|")).alias("categories"),
+        _following(ln, F.col("reviews_at"), lambda l: l.contains("rating:")).alias("reviews"),
+    )
+    rv = F.col("reviews_text")
+    sim = F.col("similar_tokens")
+    return parts.select(
+        F.col("id_text").try_cast("long").alias("id"),
+        "asin",
+        "title",
+        "product_group",
+        F.col("rank_text").try_cast("long").alias("salesrank"),
+        F.get(sim, 0).try_cast("int").alias("similar_count"),
+        F.coalesce(F.slice(sim, 2, 1 << 30), F.array().cast("array<string>")).alias("similar"),
+        F.col("category_text").try_cast("int").alias("category_count"),
+        "categories",
+        F.regexp_extract(rv, r"total:\s*(\S+)", 1).try_cast("int").alias("review_total"),
+        F.regexp_extract(rv, r"downloaded:\s*(\S+)", 1).try_cast("int").alias("review_downloaded"),
+        F.regexp_extract(rv, r"avg rating:\s*(\S+)", 1).try_cast("double").alias("avg_rating"),
+        "reviews",
     )
 
 
@@ -105,15 +147,15 @@ def product_items(records: DataFrame) -> DataFrame:
 
 
 def product_similar(records: DataFrame) -> DataFrame:
-    return records.select("id", F.explode("similar").alias("similar_asin"))
+    return _explode_list(records, "similar", "similar_asin")
 
 
 def product_categories(records: DataFrame) -> DataFrame:
-    return records.select("id", F.explode("categories").alias("category"))
+    return _explode_list(records, "categories", "category")
 
 
 def product_reviews(records: DataFrame) -> DataFrame:
-    return records.select("id", F.explode("reviews").alias("review"))
+    return _explode_list(records, "reviews", "review")
 
 
 def catalog_tables(spark: SparkSession, catalog_path: str, out_dir: str, sep: str = CATALOG_RECORD_SEPARATOR) -> DataFrame:
