@@ -19,19 +19,31 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Exact shapes of the two text layouts; the cast that follows checks the field ranges.
+WALL_CLOCK_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+DAY_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+
+
 def wall_clock(text: str | Column, fmt: str = WALL_CLOCK_FORMAT) -> Column:
     """Parse text to ``timestamp_ntz``; NULL when it does not read.
 
-    ``try_to_timestamp`` decides whether the text reads at all; the zone-free parse then
-    keeps the wall-clock value, so no session time zone or daylight-saving gap shifts it.
+    The default layout is checked by shape and then cast, a single fast parse that keeps
+    the wall-clock value whatever the session time zone.  Other layouts go through the
+    pattern parser: ``try_to_timestamp`` decides whether the text reads and the zone-free
+    parse keeps its value.
     """
     t = _col(text)
+    if fmt == WALL_CLOCK_FORMAT:
+        return F.when(t.rlike(WALL_CLOCK_SHAPE), t.try_cast("timestamp_ntz"))
     return F.when(F.try_to_timestamp(t, F.lit(fmt)).isNotNull(), F.to_timestamp_ntz(t, F.lit(fmt)))
 
 
 def calendar_day(text: str | Column, fmt: str = DAY_FORMAT) -> Column:
     """Parse text to a date; NULL when it does not read."""
-    return F.try_to_date(_col(text), fmt)
+    t = _col(text)
+    if fmt == DAY_FORMAT:
+        return F.when(t.rlike(DAY_SHAPE), t.try_cast("date"))
+    return F.try_to_date(t, fmt)
 
 
 def seconds_between(start: str | Column, end: str | Column) -> Column:
@@ -74,8 +86,8 @@ def sum_hms(text: str | Column) -> Column:
 SQL_FUNCTIONS = {
     "wall_clock": (
         "CREATE OR REPLACE TEMPORARY FUNCTION wall_clock(t STRING) RETURNS TIMESTAMP_NTZ RETURN "
-        "CASE WHEN try_to_timestamp(t, 'yyyy-MM-dd HH:mm:ss') IS NOT NULL "
-        "THEN to_timestamp_ntz(t, 'yyyy-MM-dd HH:mm:ss') END"
+        "CASE WHEN t RLIKE '^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$' "
+        "THEN try_cast(t AS TIMESTAMP_NTZ) END"
     ),
     "call_seconds": (
         "CREATE OR REPLACE TEMPORARY FUNCTION call_seconds(s STRING, e STRING) RETURNS BIGINT RETURN "

@@ -121,7 +121,12 @@ def call_facts(
     forwarded_only: bool = False,
     with_day: bool = False,
 ) -> DataFrame:
-    """One narrow row per distinct call: call_id, calling, provider, forwarded, seconds (and day)."""
+    """One narrow row per distinct call: call_id, calling, provider, forwarded, seconds (and day).
+
+    Copies of a record are identical, so every column here is a function of the copy and
+    ``distinct`` keeps exactly one row per call id.  It is a hash aggregate that removes
+    copies on each task before the shuffle, and it moves only these few columns.
+    """
     cols = [
         F.col("call_id"),
         F.col("calling"),
@@ -131,7 +136,7 @@ def call_facts(
     ]
     if with_day:
         cols.append(calendar_day("called_date").alias("day"))
-    return _prefilter(raw, period, provider, forwarded_only).select(*cols).dropDuplicates(["call_id"])
+    return _prefilter(raw, period, provider, forwarded_only).select(*cols).distinct()
 
 
 def _summary(facts: DataFrame, keys: list[str], with_calls: bool = True) -> DataFrame:
@@ -189,8 +194,11 @@ def forwarded_share(raw: DataFrame, period: str | None = None) -> DataFrame:
 
 
 def typed_calls(raw: DataFrame) -> DataFrame:
-    """One row per call id with called_date as a date and the times as wall-clock ``timestamp_ntz``."""
-    return raw.dropDuplicates(["call_id"]).select(
+    """One row per call id with called_date as a date and the times as wall-clock ``timestamp_ntz``.
+
+    Copies are identical rows, so a hash ``distinct`` keeps one of each.
+    """
+    return raw.distinct().select(
         "call_id",
         "orig_leg_id",
         "dest_leg_id",
@@ -215,7 +223,7 @@ def call_durations(raw: DataFrame) -> DataFrame:
     secs = call_seconds("start_time", "end_time")
     return (
         raw.select("call_id", provider_of().alias("provider"), secs.alias("seconds"))
-        .dropDuplicates(["call_id"])
+        .distinct()
         .withColumn("duration", format_hms("seconds"))
     )
 
@@ -234,19 +242,16 @@ def invalid_calls(raw: DataFrame) -> DataFrame:
         .when(end < start, F.lit("negative"))
         .when(calendar_day("called_date").isNull(), F.lit("no_date"))
     )
-    return raw.select("call_id", reason.alias("reason")).filter(F.col("reason").isNotNull()).dropDuplicates(["call_id"])
+    return raw.select("call_id", reason.alias("reason")).filter(F.col("reason").isNotNull()).distinct()
 
 
 def duration_text_sum(raw: DataFrame) -> DataFrame:
     """Add per-call ``HH:MM:SS`` texts per called date, as the switch's duration-sum function did."""
     per_call = (
-        raw.select(
-            "call_id",
-            calendar_day("called_date").alias("day"),
-            format_hms(call_seconds("start_time", "end_time")).alias("duration"),
-        )
+        raw.select("call_id", calendar_day("called_date").alias("day"), call_seconds("start_time", "end_time").alias("seconds"))
         .filter(F.col("day").isNotNull())
-        .dropDuplicates(["call_id"])
+        .distinct()
+        .select("day", format_hms("seconds").alias("duration"))
     )
     out = per_call.groupBy(F.date_format("day", "yyyy-MM-dd").alias("called_date")).agg(
         F.coalesce(F.sum(hms_seconds("duration")), F.lit(0).cast("long")).alias("total_seconds")
