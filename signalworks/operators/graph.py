@@ -32,16 +32,15 @@ def min_label_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
             .agg(F.min("label").alias("offered"))
         )
         step = labels.join(offered, "node", "left").select(
-            "node", F.least("label", F.coalesce("offered", "label")).alias("label")
+            "node", F.col("label").alias("old"), F.least("label", F.coalesce("offered", "label")).alias("label")
         )
         parent = step.select(F.col("node").alias("p"), F.col("label").alias("plabel"))
         jumped = step.join(parent, step.label == parent.p, "left").select(
-            "node", F.least("label", F.coalesce("plabel", "label")).alias("label")
+            "node", "old", F.least("label", F.coalesce("plabel", "label")).alias("label")
         ).checkpoint()
-        changed = (
-            jumped.alias("n").join(labels.alias("o"), "node").filter(F.col("n.label") != F.col("o.label")).limit(1).count()
-        )
-        labels = jumped
+        # The checkpoint keeps each node's previous label, so the test is a scan, not a join.
+        changed = jumped.filter(F.col("label") != F.col("old")).limit(1).count()
+        labels = jumped.select("node", "label")
         if changed == 0:
             return labels
     raise RuntimeError(f"components did not settle within {max_rounds} rounds")

@@ -15,6 +15,8 @@ the Parquet scan, so row groups of other periods are skipped.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
@@ -251,11 +253,17 @@ def duration_text_sum(raw: DataFrame) -> DataFrame:
         raw.select("call_id", calendar_day("called_date").alias("day"), call_seconds("start_time", "end_time").alias("seconds"))
         .filter(F.col("day").isNotNull())
         .distinct()
-        .select("day", format_hms("seconds").alias("duration"))
-    )
-    out = per_call.groupBy(F.date_format("day", "yyyy-MM-dd").alias("called_date")).agg(
-        F.coalesce(F.sum(hms_seconds("duration")), F.lit(0).cast("long")).alias("total_seconds")
+        .select(F.date_format("day", "yyyy-MM-dd").alias("called_date"), format_hms("seconds").alias("duration"))
     )
+    return duration_sum(per_call, ["called_date"], "duration")
+
+
+def duration_sum(df: DataFrame, keys: Sequence[str], col: str) -> DataFrame:
+    """Add ``H:MM:SS`` duration texts per group: keys, total_seconds, total_duration.
+
+    Texts that do not read add nothing; a group with none gives 0.
+    """
+    out = df.groupBy(*keys).agg(F.coalesce(F.sum(hms_seconds(col)), F.lit(0).cast("long")).alias("total_seconds"))
     return out.withColumn("total_duration", format_hms("total_seconds"))
 
 

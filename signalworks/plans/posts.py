@@ -26,6 +26,7 @@ from pyspark.sql.types import (
 from signalworks.functions.text import hashtags, mentions_any, space_tokens, whitespace_tokens
 from signalworks.operators.joins import checked_broadcast
 from signalworks.operators.ranking import top_by
+from signalworks.sources.json import nested_select, scan_json_inferred
 from signalworks.sources.tables import read_table
 from signalworks.sources.versioned import latest_version, version_path
 
@@ -159,12 +160,7 @@ def token_lengths(posts: DataFrame) -> DataFrame:
 
 def user_names(posts: DataFrame, n: int = 10) -> DataFrame:
     """The nested user name of the ``n`` posts with the smallest distinct ids."""
-    return (
-        posts.select("id", F.col("user.name").alias("user_name"))
-        .dropDuplicates(["id"])
-        .orderBy("id")
-        .limit(n)
-    )
+    return nested_select(posts.select("id", "user").dropDuplicates(["id"]), ["user.name"], n, names=["user_name"])
 
 
 def post_json(posts: DataFrame) -> DataFrame:
@@ -208,11 +204,6 @@ def read_archive(spark: SparkSession, archive_path: str) -> DataFrame:
     )
 
 
-def scan_json_inferred(spark: SparkSession, path: str) -> DataFrame:
-    """JSON lines to a nested table whose schema Spark infers from the data."""
-    return spark.read.json(path)
-
-
 def landed_post_fields(landed: DataFrame) -> DataFrame:
     """Fields of posts read back from JSON lines with an inferred schema."""
     rt_id = F.col("retweeted_status.id") if "retweeted_status" in landed.columns else F.lit(None).cast("long")

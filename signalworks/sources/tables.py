@@ -31,6 +31,19 @@ def table_insert_overwrite(spark: SparkSession, name: str, select_sql: str) -> D
     return spark.table(name)
 
 
+def sql_over_views(spark: SparkSession, sql: str, views: dict[str, DataFrame], args: dict | None = None) -> DataFrame:
+    """Register DataFrames as temporary views and the duration functions, then run SQL with named parameters.
+
+    Parameters are bound by Spark (``:name`` markers), never pasted into the text.
+    """
+    from signalworks.functions.durations import register_duration_functions
+
+    for name, df in views.items():
+        df.createOrReplaceTempView(name)
+    register_duration_functions(spark)
+    return spark.sql(sql, args=args or {})
+
+
 def scan_external_table(spark: SparkSession, fmt: str, **options: str) -> DataFrame:
     """Full scan of a table held outside (a JDBC database, a key-value store connector...).
 
