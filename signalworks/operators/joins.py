@@ -11,14 +11,18 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
+def is_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows (counting stops just past the bound)."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
 def checked_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast when a count proves it small; otherwise leave it to a shuffle join.
 
     The count is one cheap job over the small side; a side that grows past the bound
     falls back to a sort-merge join planned by Spark instead of filling executor memory.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    return F.broadcast(df) if is_small(df, max_rows) else df
 
 
 def join_inner(left: DataFrame, right: DataFrame, on: Sequence[str], prefixes: tuple[str, str] = ("left_", "right_")) -> DataFrame:
@@ -29,3 +33,42 @@ def join_inner(left: DataFrame, right: DataFrame, on: Sequence[str], prefixes: t
     l = left.select(*lcols)
     r = right.select(*[F.col(c) for c in on], *rcols)
     return l.join(r, list(on), "inner")
+
+
+def hot_keys(df: DataFrame, on: Sequence[str], share: float = 0.001) -> DataFrame:
+    """Keys holding more than ``share`` of the rows of ``df``.
+
+    There are at most ``1 / share`` of them, a proven bound, so the result is broadcast.
+    """
+    total = df.count()
+    threshold = max(1, int(total * share))
+    return F.broadcast(df.groupBy(*on).count().filter(F.col("count") > threshold).select(*on))
+
+
+def skew_join(
+    left: DataFrame,
+    right: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    share: float = 0.001,
+    salts: int = 32,
+) -> DataFrame:
+    """Equi-join that splits hot keys of the left side over ``salts`` tasks.
+
+    Keys holding more than ``share`` of the left rows are found first.  Their left rows get
+    a salt in ``[0, salts)`` and their right rows are copied once per salt, so each hot key
+    is joined by ``salts`` tasks instead of one; all other keys join normally.  The result
+    equals the plain join (``inner`` or ``left``).
+    """
+    if how not in ("inner", "left"):
+        raise ValueError("skew_join supports inner and left joins")
+    on = list(on)
+    hot = hot_keys(left, on, share)
+    lcols = [c for c in left.columns if c not in on]
+    rcols = [c for c in right.columns if c not in on]
+    cold = left.join(hot, on, "left_anti").join(right.join(hot, on, "left_anti"), on, how)
+    salted_left = left.join(hot, on, "left_semi").withColumn("_salt", (F.rand(17) * salts).cast("int"))
+    copies = right.join(hot, on, "left_semi").withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    warm = salted_left.join(copies, on + ["_salt"], how).drop("_salt")
+    cols = on + lcols + rcols
+    return cold.select(*cols).unionByName(warm.select(*cols))

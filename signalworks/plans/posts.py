@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
@@ -184,11 +184,11 @@ def archive_posts(posts: DataFrame, archive_dir: str, version: str) -> str:
             F.get_json_object("value", "$.id").cast("long").alias("id"), F.col("value").alias("json"), F.lit(1).alias("_rank")
         )
         fresh = fresh.unionByName(old)
-    ranked = fresh.withColumn(
-        "_keep", F.row_number().over(Window.partitionBy("id").orderBy("_rank"))
-    )
+    # One line per id, the newest capture first; the aggregate runs partially on every task,
+    # so an id captured very many times never gathers all its copies in one place.
+    kept = fresh.groupBy("id").agg(F.min_by("json", "_rank").alias("value"))
     out = version_path(archive_dir, version)
-    ranked.filter(F.col("_keep") == 1).select(F.col("json").alias("value")).write.mode("overwrite").text(out)
+    kept.select("value").write.mode("overwrite").text(out)
     return out
 
 

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalworks.operators.joins import checked_broadcast
+from signalworks.operators.joins import is_small, skew_join
 from signalworks.sources.tables import read_table
 from signalworks.sources.versioned import latest_version, new_version_name, path_exists, version_path
 
@@ -30,14 +30,16 @@ def goods_with_company(goods: DataFrame, companies: DataFrame) -> DataFrame:
     """Goods joined to the companies that make them; unmatched goods drop, a repeated company repeats goods.
 
     The company list is a small reference table, broadcast behind a size check, so the
-    goods (including a company that makes a large share of them) are never shuffled.
+    goods (including a company that makes a large share of them) are never shuffled.  A
+    list past the bound is joined with hot companies split over several tasks.
     """
-    comp = checked_broadcast(
-        companies.select("company_id", F.col("name").alias("company_name"), "city")
-    )
-    return goods.select("id", F.col("name").alias("goods_name"), "unit", "company_id").join(comp, "company_id", "inner").select(
-        "id", "goods_name", "unit", "company_id", "company_name", "city"
-    )
+    comp = companies.select("company_id", F.col("name").alias("company_name"), "city")
+    items = goods.select("id", F.col("name").alias("goods_name"), "unit", "company_id")
+    if is_small(comp):
+        joined = items.join(F.broadcast(comp), "company_id", "inner")
+    else:
+        joined = skew_join(items, comp, ["company_id"])
+    return joined.select("id", "goods_name", "unit", "company_id", "company_name", "city")
 
 
 def whole_int(text: str | Column) -> Column:
@@ -50,7 +52,7 @@ def member_age_scores(ages: DataFrame, scores: DataFrame) -> DataFrame:
     """Ages and scores joined on exact name; repeated names multiply, unreadable numbers are NULL."""
     a = ages.select("name", whole_int("age").alias("age"))
     s = scores.select("name", whole_int("score").alias("score"))
-    return a.join(s, "name", "inner").select("name", "age", "score")
+    return skew_join(a, s, ["name"]).select("name", "age", "score")
 
 
 def read_member_files(spark: SparkSession, path: str, value_col: str, sep: str = ",", header: bool = True) -> DataFrame:

@@ -48,3 +48,28 @@ def test_matrix_max_with_floor(spark):
     df = spark.createDataFrame([([[1, -2], [3, 4]],), ([[0, 5], [-1, None]],)], "matrix array<array<int>>")
     got = rows_of(grids.matrix_max(df, floor=1))
     assert got == [(0, 0, 1), (0, 1, 5), (1, 0, 3), (1, 1, 4)]
+
+
+def test_skew_join_equals_plain_join(spark):
+    from pyspark.sql import functions as F
+
+    from signalworks.operators.joins import skew_join
+
+    left = spark.range(3000).select(
+        F.when(F.col("id") % 3 == 0, F.lit("hot")).otherwise((F.col("id") % 50).cast("string")).alias("k"),
+        F.col("id").alias("a"),
+    )
+    right = spark.createDataFrame([("hot", 1), ("hot", 2), ("7", 3), ("none", 4), (None, 5)], "k string, b int")
+    for how in ("inner", "left"):
+        got = rows_of(skew_join(left, right, ["k"], how=how, share=0.01, salts=8))
+        want = rows_of(left.join(right, ["k"], how).select("k", "a", "b"))
+        assert got == want
+
+
+def test_archive_keeps_one_line_per_hot_id(spark, tmp_path):
+    from signalworks.plans import posts
+
+    rows = [(1, "same", "c", "1", "en", 0, (1, "u", "u", 1), None, None)] * 50 + [(2, "x", "c", "2", "en", 0, (1, "u", "u", 1), None, None)]
+    df = spark.createDataFrame(rows, posts.POST_SCHEMA).repartition(4)
+    out = posts.read_archive(spark, posts.archive_posts(df, str(tmp_path / "a"), "000001"))
+    assert sorted(r.id for r in out.collect()) == [1, 2]
