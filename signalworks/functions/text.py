@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -16,6 +16,16 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def explode_values(df: DataFrame, array: Column, name: str, *keep: str | Column) -> DataFrame:
+    """One row per element of ``array`` (NULL or empty arrays give none), keeping ``keep`` columns.
+
+    ``explode_outer`` plus a NULL filter is used instead of ``explode`` so that Spark does
+    not copy the array expression into a filter below an earlier shuffle, where it would be
+    computed twice and would stop identical subplans from sharing their shuffle.
+    """
+    return df.select(*keep, F.explode_outer(array).alias(name)).filter(F.col(name).isNotNull())
+
+
 def drop_empty(tokens: Column) -> Column:
     return F.filter(tokens, lambda t: t != "")
 

@@ -23,7 +23,7 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from signalworks.functions.text import hashtags, mentions_any, space_tokens, whitespace_tokens
+from signalworks.functions.text import explode_values, hashtags, mentions_any, space_tokens, whitespace_tokens
 from signalworks.operators.joins import checked_broadcast
 from signalworks.operators.ranking import top_by
 from signalworks.sources.json import nested_select, scan_json_inferred
@@ -78,8 +78,14 @@ TRACKED_KEYWORDS = ["topic3", "spark_tips", "dataeng"]
 
 
 def unique_posts(posts: DataFrame, with_text: bool = True) -> DataFrame:
-    """One row per post id (copies are the same post); with_text drops posts without text."""
-    df = posts.filter(F.col("text").isNotNull()) if with_text else posts
+    """One row per post id (copies are the same post); with_text drops posts without text.
+
+    Ids are never NULL; saying so up front keeps the plans that join posts back to their
+    own scores identical on both sides, so Spark shuffles the posts only once.
+    """
+    df = posts.filter(F.col("id").isNotNull())
+    if with_text:
+        df = df.filter(F.col("text").isNotNull())
     return df.dropDuplicates(["id"])
 
 
@@ -103,7 +109,7 @@ def sentiment(posts: DataFrame, lexicon: DataFrame, compat: bool = False, carry:
         tokens = F.split(F.concat(F.lit("["), F.col("text"), F.lit("]")), " ")
     else:
         tokens = whitespace_tokens("text")
-    exploded = base.select("id", F.explode(tokens).alias("token")).select("id", F.lower("token").alias("token"))
+    exploded = explode_values(base, tokens, "token", "id").select("id", F.lower("token").alias("token"))
     sums = score_tokens(exploded, lexicon).groupBy("id").agg(F.sum(F.coalesce("score", F.lit(0))).cast("long").alias("sentiment"))
     return base.join(sums, "id", "left").select(
         "id", F.coalesce("sentiment", F.lit(0).cast("long")).alias("sentiment"), "text", *carry
@@ -119,7 +125,7 @@ def lexicon_lookup(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
 
 def hashtag_tokens(posts: DataFrame) -> DataFrame:
     """One row per hashtag occurrence in the distinct posts' texts (entities are not used)."""
-    return unique_posts(posts).select(F.explode(hashtags("text")).alias("hashtag"))
+    return explode_values(unique_posts(posts), hashtags("text"), "hashtag")
 
 
 def hashtag_counts(posts: DataFrame) -> DataFrame:
@@ -154,7 +160,7 @@ def track_filter(posts: DataFrame, keywords: Sequence[str] = TRACKED_KEYWORDS) -
 
 def token_lengths(posts: DataFrame) -> DataFrame:
     """Every space-separated token of the distinct posts with its length in code points."""
-    tokens = unique_posts(posts).select(F.explode(space_tokens("text")).alias("token"))
+    tokens = explode_values(unique_posts(posts), space_tokens("text"), "token")
     return tokens.select("token", F.char_length("token").alias("length"))
 
 

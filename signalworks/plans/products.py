@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalworks.functions.text import whitespace_tokens
+from signalworks.functions.text import explode_values, whitespace_tokens
 from signalworks.sources.delimited import sink_delimited
 from signalworks.sources.tables import read_table
 from signalworks.sources.text import scan_paragraphs
@@ -206,7 +206,7 @@ def word_count_job(lines: DataFrame, out_path: str, line_col: str = "value") ->
 
 def similar_edges(records: DataFrame) -> DataFrame:
     """Undirected product links (both directions) between a record's ASIN and each listed ASIN."""
-    one_way = records.filter(F.col("asin").isNotNull()).select(F.col("asin").alias("src"), F.explode("similar").alias("dst"))
+    one_way = explode_values(records.filter(F.col("asin").isNotNull()), F.col("similar"), "dst", F.col("asin").alias("src"))
     return one_way.unionByName(one_way.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
 
 
@@ -217,7 +217,7 @@ def similar_groups(records: DataFrame, max_rounds: int = 200) -> DataFrame:
     nodes = (
         records.filter(F.col("asin").isNotNull())
         .select(F.col("asin").alias("node"))
-        .unionByName(records.select(F.explode("similar").alias("node")))
+        .unionByName(explode_values(records, F.col("similar"), "node"))
         .distinct()
     )
     groups = min_label_components(nodes, similar_edges(records), max_rounds=max_rounds)

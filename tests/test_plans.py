@@ -63,3 +63,12 @@ def test_per_window_ranks_are_limited_before_the_shuffle(spark, sf_dir):
     df = spark.range(1000).select((F.col("id") % 7).alias("g"), F.col("id").alias("v"))
     plan = plan_of(rank_within(df, ["g"], [F.col("v").desc()], 3))
     assert "WindowGroupLimit" in plan
+
+
+def test_sentiment_shuffles_posts_once(spark, sf_dir):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = plan_of(posts.run_sentiment(spark, sf_dir))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert plan.count("Exchange hashpartitioning") == 2 and "ReusedExchange" in plan
