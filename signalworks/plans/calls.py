@@ -15,6 +15,7 @@ the Parquet scan, so row groups of other periods are skipped.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,12 +27,11 @@ from signalworks.functions.durations import (
     call_seconds,
     format_hms,
     hms_seconds,
-    register_duration_functions,
     wall_clock,
 )
 from signalworks.operators.ranking import top_by
 from signalworks.sources.delimited import scan_delimited
-from signalworks.sources.tables import read_table
+from signalworks.sources.tables import read_table, sql_over_views
 
 # The 16 columns of a call record, in file order, as declared over the delimited export.
 CALL_RECORD_SCHEMA = StructType(
@@ -302,55 +302,52 @@ def load_and_report(spark: SparkSession, raw: DataFrame, typed_path: str, period
     The typed table is partitioned by month, so a period report reads only its months.
     """
     write_typed_calls(raw, typed_path)
-    spark.read.parquet(typed_path).createOrReplaceTempView("typed_calls")
-    register_duration_functions(spark)
-    where = ""
-    args: dict[str, object] = {}
+    view = _view_name("typed_calls")
+    where, args = "", {}
     if period is not None:
-        where = "AND date_format(called_date, 'yyyy-MM-dd') LIKE :prefix"
-        args["prefix"] = period + "%"
-    return spark.sql(
+        where = "AND called_month LIKE :month AND date_format(called_date, 'yyyy-MM-dd') LIKE :prefix"
+        args = {"month": period[:7] + "%", "prefix": period + "%"}
+    return sql_over_views(
+        spark,
         f"""
         SELECT substr(calling, 1, 5) AS provider,
                count(*) AS total_calls,
                coalesce(sum(secs), 0L) AS total_seconds,
                format_hms(coalesce(sum(secs), 0L)) AS total_duration
-        FROM (SELECT calling, called_date,
+        FROM (SELECT calling, called_date, called_month,
                      CASE WHEN timestampdiff(SECOND, start_time, end_time) >= 0
                           THEN timestampdiff(SECOND, start_time, end_time) END AS secs
-              FROM typed_calls) t
+              FROM {view}) t
         WHERE calling IS NOT NULL {where}
         GROUP BY substr(calling, 1, 5)
         """,
-        args=args,
+        {view: spark.read.parquet(typed_path)},
+        args,
     )
 
 
+def _view_name(prefix: str) -> str:
+    """A session-unique view name, so jobs sharing a session never see each other's views."""
+    return f"{prefix}_{uuid.uuid4().hex[:10]}"
+
+
 def sql_reports(spark: SparkSession, raw: DataFrame, provider: str = "55503", year: int = 2024) -> DataFrame:
     """Register the call view and duration functions, then run the call reports as SQL.
 
     Named parameters carry the provider and year.  Returns the reports in long form:
-    report, key, total_calls, total_seconds, total_duration.
+    report, key, total_calls, total_seconds, total_duration.  The distinct calls are one
+    subquery shared by the four reports, so their shuffle is planned once and reused.
     """
-    raw.createOrReplaceTempView("call_records")
-    register_duration_functions(spark)
-    spark.sql(
-        """
-        CREATE OR REPLACE TEMPORARY VIEW calls AS
-        SELECT call_id, calling, substr(calling, 1, 5) AS provider,
-               original_called, final_called,
-               try_to_date(called_date, 'yyyy-MM-dd') AS day,
-               call_seconds(start_time, end_time) AS secs
-        FROM (SELECT * FROM call_records WHERE calling IS NOT NULL) r
-        """
-    )
-    return spark.sql(
-        """
+    view = _view_name("call_records")
+    return sql_over_views(
+        spark,
+        f"""
         WITH d AS (
-          SELECT call_id, first(calling) AS calling, first(provider) AS provider,
-                 first(original_called) AS original_called, first(final_called) AS final_called,
-                 first(day) AS day, first(secs) AS secs
-          FROM calls GROUP BY call_id)
+          SELECT DISTINCT call_id, calling, substr(calling, 1, 5) AS provider,
+                 original_called, final_called,
+                 try_to_date(called_date, 'yyyy-MM-dd') AS day,
+                 call_seconds(start_time, end_time) AS secs
+          FROM {view} WHERE calling IS NOT NULL)
         SELECT 'provider' AS report, provider AS key, count(*) AS total_calls,
                coalesce(sum(secs), 0L) AS total_seconds, format_hms(coalesce(sum(secs), 0L)) AS total_duration
         FROM d GROUP BY provider
@@ -364,7 +361,8 @@ def sql_reports(spark: SparkSession, raw: DataFrame, provider: str = "55503", ye
         SELECT 'forwarded', provider, count(*), coalesce(sum(secs), 0L), format_hms(coalesce(sum(secs), 0L))
         FROM d WHERE original_called <> final_called GROUP BY provider
         """,
-        args={"provider": provider, "year": year},
+        {view: raw},
+        {"provider": provider, "year": year},
     )
 
 

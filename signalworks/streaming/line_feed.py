@@ -126,8 +126,15 @@ class LineFeedSource(DataSource):
         return LineFeedReader(self.options)
 
 
+_REGISTERED: set[str] = set()
+
+
 def register(spark: SparkSession) -> None:
-    spark.dataSource.register(LineFeedSource)
+    """Register the source with the session once (registration starts a Python worker)."""
+    key = spark.sparkContext.applicationId
+    if key not in _REGISTERED:
+        spark.dataSource.register(LineFeedSource)
+        _REGISTERED.add(key)
 
 
 def stream_line_feed(spark: SparkSession, path: str, column: str = "value", glob: str = "*.parquet", rows_per_partition: int = 100000) -> DataFrame:

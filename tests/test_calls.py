@@ -119,3 +119,22 @@ def test_sql_functions_registered(spark):
         "FROM VALUES ('01:00:00'), ('00:30:30'), (NULL), ('bad') AS v(x)"
     ).collect()[0]
     assert r.t == "01:30:30" and r.c == 125
+
+
+def test_sql_reports_agree_with_dataframe_reports(spark, sf_dir):
+    raw = spark.read.parquet(f"{sf_dir}/call_records.parquet")
+    out = calls.sql_reports(spark, raw, provider="55503", year=2024)
+    by = {}
+    for r in out.collect():
+        by.setdefault(r.report, []).append((r.key, r.total_calls, r.total_seconds, r.total_duration))
+    assert sorted(by["provider"]) == sorted(map(tuple, calls.provider_summary(raw).collect()))
+    assert sorted(by["provider_year"]) == sorted(map(tuple, calls.provider_summary(raw, period="2024").collect()))
+    assert sorted(by["forwarded"]) == sorted(map(tuple, calls.forwarded_provider_summary(raw).collect()))
+    consumer = {r.phone_number: (r.total_seconds, r.total_duration) for r in calls.consumer_summary(raw, "55503").collect()}
+    assert {k: (s, d) for k, _, s, d in by["consumer"]} == consumer
+
+
+def test_load_and_report_reads_one_period(spark, sf_dir, tmp_path):
+    raw = spark.read.parquet(f"{sf_dir}/call_records.parquet")
+    got = sorted(map(tuple, calls.load_and_report(spark, raw, str(tmp_path / "typed"), period="2024-03").collect()))
+    assert got == sorted(map(tuple, calls.provider_summary(raw, period="2024-03").collect()))
