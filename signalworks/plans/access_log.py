@@ -66,6 +66,12 @@ def rejects(lines: DataFrame, line_col: str = "value") -> DataFrame:
     return lines.filter(~parses(F.col(line_col))).select(F.col(line_col).alias("value"))
 
 
+def parse_with_quarantine(lines: DataFrame, quarantine_path: str, line_col: str = "value") -> DataFrame:
+    """Write the unparsable lines to ``quarantine_path`` (replacing earlier output), return the parsed table."""
+    rejects(lines, line_col).write.mode("overwrite").text(quarantine_path)
+    return access_log_table(lines, line_col, on_error="drop")
+
+
 def size_stats(log: DataFrame) -> DataFrame:
     """One row: integer mean (sum div count), smallest and largest content size; NULLs when empty."""
     out = log.agg(
@@ -158,7 +164,9 @@ def _parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_access_log_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _parsed(spark, tables_dir)
+    from signalworks.session import scratch_path
+
+    return parse_with_quarantine(_lines(spark, tables_dir), scratch_path(spark, "access-log-rejects"))
 
 
 def run_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:

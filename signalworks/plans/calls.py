@@ -65,6 +65,18 @@ def scan_call_records(spark: SparkSession, path: str, sep: str = "|") -> DataFra
     return scan_delimited(spark, path, CALL_RECORD_SCHEMA, sep=sep)
 
 
+def conform(raw: DataFrame, schema: StructType = CALL_RECORD_SCHEMA) -> DataFrame:
+    """Hold records to the declared columns: each read as its declared type (NULL when it does
+    not read), a missing column NULL, extra columns dropped, every row kept."""
+    present = set(raw.columns)
+    return raw.select(
+        *[
+            (F.col(f.name).try_cast(f.dataType) if f.name in present else F.lit(None).cast(f.dataType)).alias(f.name)
+            for f in schema.fields
+        ]
+    )
+
+
 def provider_of(calling: str | Column = "calling") -> Column:
     """First five characters of the calling number as stored (NULL stays NULL)."""
     c = F.col(calling) if isinstance(calling, str) else calling
@@ -442,7 +454,7 @@ def run_duration_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataF
 def run_load_and_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     from signalworks.session import scratch_path
 
-    return load_and_report(spark, _calls(spark, tables_dir), scratch_path(spark, "typed-calls"))
+    return load_and_report(spark, conform(_calls(spark, tables_dir)), scratch_path(spark, "typed-calls"))
 
 
 def run_sql_reports(spark: SparkSession, tables_dir: str) -> DataFrame:

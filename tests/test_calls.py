@@ -138,3 +138,10 @@ def test_load_and_report_reads_one_period(spark, sf_dir, tmp_path):
     raw = spark.read.parquet(f"{sf_dir}/call_records.parquet")
     got = sorted(map(tuple, calls.load_and_report(spark, raw, str(tmp_path / "typed"), period="2024-03").collect()))
     assert got == sorted(map(tuple, calls.provider_summary(raw, period="2024-03").collect()))
+
+
+def test_conform_keeps_rows_and_nulls_bad_fields(spark):
+    df = spark.createDataFrame([(1, "x", "5550100001"), (2, "7", None)], "call_id bigint, orig_leg_id string, calling string")
+    out = {r.call_id: r for r in calls.conform(df).collect()}
+    assert len(out) == 2 and out[1].orig_leg_id is None and out[2].orig_leg_id == 7
+    assert out[1].dest_bandwidth is None and calls.conform(df).columns == calls.CALL_RECORD_SCHEMA.names

@@ -79,3 +79,10 @@ def test_frequent_ips_threshold_is_strict(spark):
 def test_size_stats_empty_is_nulls(spark):
     log = access_log.access_log_table(_lines(spark, "junk"), on_error="drop")
     assert rows_of(access_log.size_stats(log)) == [(None, None, None)]
+
+
+def test_quarantine_holds_rejects(spark, tmp_path):
+    lines = _lines(spark, LINE, SITE_LINE, "junk", "junk")
+    parsed = access_log.parse_with_quarantine(lines, str(tmp_path / "q"))
+    assert parsed.count() == 1
+    assert sorted(r.value for r in spark.read.text(str(tmp_path / "q")).collect()) == sorted([SITE_LINE, "junk", "junk"])
