@@ -403,6 +403,10 @@ def run_daily_provider_summary(spark: SparkSession, tables_dir: str) -> DataFram
     return period_summary(_calls(spark, tables_dir), "day")
 
 
+def run_yearly_provider_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return period_summary(_calls(spark, tables_dir), "year")
+
+
 def run_consumer_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return consumer_summary(_calls(spark, tables_dir), DEFAULT_PROVIDER)
 

@@ -33,6 +33,7 @@ def _summary(keys: str, where: str = "TRUE", calls: bool = True) -> str:
 PROVIDER_SUMMARY_SQL = _summary("provider")
 PROVIDER_SUMMARY_2024_SQL = _summary("provider", "year(day) = 2024")
 MONTHLY_PROVIDER_SUMMARY_SQL = _summary("strftime(day, '%Y-%m') AS period, provider", "day IS NOT NULL")
+YEARLY_PROVIDER_SUMMARY_SQL = _summary("strftime(day, '%Y') AS period, provider", "day IS NOT NULL")
 DAILY_PROVIDER_SUMMARY_SQL = _summary("strftime(day, '%Y-%m-%d') AS period, provider", "day IS NOT NULL")
 CONSUMER_SUMMARY_SQL = _summary("calling AS phone_number", "provider = '55503'", calls=False)
 FORWARDED_PROVIDER_SUMMARY_SQL = _summary("provider", "fwd")

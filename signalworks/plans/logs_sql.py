@@ -68,6 +68,9 @@ w AS (SELECT split_part(source, '/', 1) AS url,
 """
 
 WEBLOG_TABLE_SQL = _WEBLOG + "SELECT url, status, browser, os, log_date, log_time, keyword, source FROM w"
+WEBLOG_TABLE_WITH_TIME_SQL = _WEBLOG + (
+    "SELECT url, status, browser, os, log_date, log_time, keyword, source, day(ts)::INTEGER AS day, hour(ts)::INTEGER AS hour FROM w"
+)
 
 
 def _top(key: str, where: str, n: int, asc: bool = False) -> str:

@@ -12,6 +12,7 @@ CASES = [
     (calls.run_provider_summary_2024, calls_sql.PROVIDER_SUMMARY_2024_SQL),
     (calls.run_monthly_provider_summary, calls_sql.MONTHLY_PROVIDER_SUMMARY_SQL),
     (calls.run_daily_provider_summary, calls_sql.DAILY_PROVIDER_SUMMARY_SQL),
+    (calls.run_yearly_provider_summary, calls_sql.YEARLY_PROVIDER_SUMMARY_SQL),
     (calls.run_consumer_summary, calls_sql.CONSUMER_SUMMARY_SQL),
     (calls.run_forwarded_provider_summary, calls_sql.FORWARDED_PROVIDER_SUMMARY_SQL),
     (calls.run_forwarded_consumer_summary, calls_sql.FORWARDED_CONSUMER_SUMMARY_SQL),

@@ -21,6 +21,7 @@ CASES = [
     (weblog.run_top_browsers_by_hour, logs_sql.WEBLOG_TOP_BROWSERS_BY_HOUR_SQL),
     (weblog.run_top_error_urls_by_hour, logs_sql.WEBLOG_TOP_ERROR_URLS_BY_HOUR_SQL),
     (weblog.run_extract_and_load, logs_sql.WEBLOG_TABLE_SQL),
+    (weblog.run_weblog_table, logs_sql.WEBLOG_TABLE_WITH_TIME_SQL),
 ]
 
 
