@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the call reports return, used to test them.
+"""Check SQL (DuckDB dialect) stating what the call reports return, used to test them.
 
 Each constant reads the raw ``call_records`` view and is independent of the Spark code.
 """

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the keyword reports return, used by the tests."""
+"""Check SQL (DuckDB dialect) stating what the keyword reports return, used by the tests."""
 
 _COLS = [
     "project_id", "project_name", "base_location", "project_manager", "description",

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the access-log and web-log reports return.
+"""Check SQL (DuckDB dialect) stating what the access-log and web-log reports return.
 
 Used by the tests to check the Spark jobs against an independent engine.
 """

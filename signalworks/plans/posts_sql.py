@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the batch post reports return, used by the tests."""
+"""Check SQL (DuckDB dialect) stating what the batch post reports return, used by the tests."""
 
 _POSTS = "WITH p AS (SELECT DISTINCT ON (id) * FROM posts WHERE text IS NOT NULL)\n"
 

@@ -1,4 +1,4 @@
-"""Table jobs: joins of small reference tables, keyed loads, wide-column cells and put semantics.
+"""Table jobs: joins of small lookup tables, keyed loads, wide-column cells and put semantics.
 
 The keyed store follows the public model of a wide-column store: a row key, cells named
 ``family:qualifier``, and a write that replaces a cell and leaves other keys alone.
@@ -29,7 +29,7 @@ KEYED_MAPPING = ":key,a:b,a:c,d:e"
 def goods_with_company(goods: DataFrame, companies: DataFrame) -> DataFrame:
     """Goods joined to the companies that make them; unmatched goods drop, a repeated company repeats goods.
 
-    The company list is a small reference table, broadcast behind a size check, so the
+    The company list is a small lookup table, broadcast behind a size check, so the
     goods (including a company that makes a large share of them) are never shuffled.  A
     list past the bound is joined with hot companies split over several tasks.
     """

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the table, keyed-store and grid jobs return."""
+"""Check SQL (DuckDB dialect) stating what the table, keyed-store and grid jobs return."""
 
 GOODS_WITH_COMPANY_SQL = """
 SELECT g.id, g.name AS goods_name, g.unit, g.company_id, c.name AS company_name, c.city

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the windowed post reports return, used by the tests.
+"""Check SQL (DuckDB dialect) stating what the windowed post reports return, used by the tests.
 
 Windows are computed arithmetically: a post at ``t`` ms lies in the windows starting at
 ``(t // slide) * slide - k * slide`` for ``k`` below ``length / slide``.
