@@ -26,7 +26,7 @@ def _after(lines, label, keep):
     return tuple(l.strip(" ") for l in lines[idx + 1:] if keep(l))
 
 
-def reference_records(blocks):
+def plain_python_records(blocks):
     """A plain-Python reading of the record rules, used as the brute-force check."""
     out = []
     for block in sorted(set(blocks)):
@@ -55,10 +55,10 @@ def reference_records(blocks):
 
 
 @pytest.mark.parametrize("where", ["sf0.01", "odd"])
-def test_records_match_reference_reading(spark, data_root, where):
+def test_records_match_plain_python_reading(spark, data_root, where):
     d = f"{data_root}/{where}"
     blocks = pd.read_parquet(f"{d}/product_blocks.parquet")["block"].tolist()
-    assert rows_of(products.run_records(spark, d)) == reference_records(blocks)
+    assert rows_of(products.run_records(spark, d)) == plain_python_records(blocks)
 
 
 def test_child_tables(spark, sf_dir):
