@@ -34,10 +34,25 @@ def test_upsert_updates_win_ties_and_nulls_write_nothing(spark):
 def test_store_put_replaces_cells_and_keeps_other_keys(spark, tmp_path):
     root = str(tmp_path / "store")
     first = spark.createDataFrame([("1", "a", "b", "x", 1), ("2", "a", "b", "y", 1)], "row_key string, family string, qualifier string, value string, version bigint")
-    tables.store_put(spark, root, first)
-    second = spark.createDataFrame([("1", "a", "b", "z", 2)], first.schema)
-    out = tables.store_put(spark, root, second)
-    assert rows_of(spark.read.parquet(out).select("row_key", "value")) == [("1", "z"), ("2", "y")]
+    tables.store_put(spark, root, first, buckets=4)
+    second = spark.createDataFrame([("1", "a", "b", "z", 2), ("1", "a", "c", "w", 1)], first.schema)
+    tables.store_put(spark, root, second, buckets=4)
+    got = rows_of(tables.read_store(spark, root).select("row_key", "qualifier", "value"))
+    assert got == [("1", "b", "z"), ("1", "c", "w"), ("2", "b", "y")]
+    older = spark.createDataFrame([("1", "a", "b", "old", 1)], first.schema)
+    tables.store_put(spark, root, older, buckets=4)
+    assert ("1", "b", "z") in rows_of(tables.read_store(spark, root).select("row_key", "qualifier", "value"))
+
+
+def test_store_put_rewrites_only_touched_buckets(spark, tmp_path):
+    root = str(tmp_path / "store")
+    cells = spark.range(200).selectExpr("cast(id as string) as row_key", "'a' as family", "'b' as qualifier", "'x' as value", "1L as version")
+    tables.store_put(spark, root, cells, buckets=8)
+    tables.store_put(spark, root, cells.limit(1).selectExpr("row_key", "family", "qualifier", "'y' as value", "2L as version"), buckets=8)
+    commits = spark.read.parquet(f"{root}/commits").groupBy("v").count().collect()
+    assert sorted(r["count"] for r in commits) == [1, 8]
+    store = tables.read_store(spark, root)
+    assert store.count() == 200 and store.filter("value = 'y'").count() == 1
 
 
 def test_mapping_parse():
