@@ -6,6 +6,11 @@ which shortens long chains geometrically.  Rounds are joins and grouped minima,
 graph stays distributed; labels are checkpointed to the shared checkpoint folder every
 round, which cuts the lineage and lets a lost executor recompute from the last round.
 The loop ends when a round changes no label (a single count per round).
+
+Skew is handled explicitly: products linked to very many others are found once, and the
+labels shared by very many nodes (a giant component converging) are found each round with
+one partial count; both kinds of hot key are joined through a size-bounded broadcast, so no
+task receives a hot key's rows.
 """
 
 from __future__ import annotations
@@ -14,33 +19,53 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def min_label_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def min_label_components(
+    nodes: DataFrame, edges: DataFrame, max_rounds: int = 200, share: float = 0.001, min_rows: int | None = None
+) -> DataFrame:
     """``nodes(node)`` and ``edges(src, dst)`` (both directions) to ``(node, label)``.
 
     ``label`` is the smallest node value in the node's component.  Raises if the labels
     have not settled after ``max_rounds`` rounds rather than returning a partial answer.
     """
+    from signalworks.operators.joins import HOT_MIN_ROWS, hot_keys, hot_threshold, join_unique_side
     from signalworks.session import ensure_checkpoint_dir
 
+    floor = HOT_MIN_ROWS if min_rows is None else min_rows
     ensure_checkpoint_dir(nodes.sparkSession)
     labels = nodes.select("node", F.col("node").alias("label")).distinct().checkpoint()
     edges = edges.select("src", "dst").checkpoint()
+    busy = hot_keys(edges, ["src"], share, floor).checkpoint()
+    busy = None if busy.limit(1).count() == 0 else busy
+    threshold = hot_threshold(labels.count(), share, floor)
+    crowded = None
     for _ in range(max_rounds):
-        offered = (
-            edges.join(labels, edges.src == labels.node)
-            .groupBy(F.col("dst").alias("node"))
-            .agg(F.min("label").alias("offered"))
-        )
+        if busy is None:
+            reached = edges.join(labels, edges.src == labels.node)
+        else:
+            reached = join_unique_side(edges, labels, "src", "node", hot=busy, check_empty=False)
+        offered = reached.groupBy(F.col("dst").alias("node")).agg(F.min("label").alias("offered"))
         step = labels.join(offered, "node", "left").select(
             "node", F.col("label").alias("old"), F.least("label", F.coalesce("offered", "label")).alias("label")
         )
         parent = step.select(F.col("node").alias("p"), F.col("label").alias("plabel"))
-        jumped = step.join(parent, step.label == parent.p, "left").select(
-            "node", "old", F.least("label", F.coalesce("plabel", "label")).alias("label")
-        ).checkpoint()
-        # The checkpoint keeps each node's previous label, so the test is a scan, not a join.
-        changed = jumped.filter(F.col("label") != F.col("old")).limit(1).count()
+        if crowded is None:
+            hopped = step.join(parent, step.label == parent.p, "left")
+        else:
+            hopped = join_unique_side(step, parent, "label", "p", "left", hot=crowded, check_empty=False)
+        jumped = hopped.select("node", "old", F.least("label", F.coalesce("plabel", "label")).alias("label")).checkpoint()
+        # One aggregate over the checkpoint answers both questions of the round: did any
+        # label change, and does some label now cover so many nodes that the next round's
+        # jump should route it through a broadcast.
+        largest, changed = (
+            jumped.groupBy("label")
+            .agg(F.count(F.lit(1)).alias("n"), F.max((F.col("label") != F.col("old")).cast("int")).alias("c"))
+            .agg(F.max("n"), F.max("c"))
+            .first()
+        )
         labels = jumped.select("node", "label")
-        if changed == 0:
+        if not changed:
             return labels
+        crowded = None
+        if largest is not None and largest > threshold:
+            crowded = labels.groupBy("label").count().filter(F.col("count") > threshold).select("label")
     raise RuntimeError(f"components did not settle within {max_rounds} rounds")

@@ -35,16 +35,28 @@ def join_inner(left: DataFrame, right: DataFrame, on: Sequence[str], prefixes: t
     return l.join(r, list(on), "inner")
 
 
-def hot_keys(df: DataFrame, on: Sequence[str], share: float = 0.001) -> DataFrame:
-    """Keys holding more than ``share`` of the rows of ``df``.
+# A key is hot when it holds more than this many rows and more than its share of all rows;
+# below the floor one task handles a key's rows comfortably.
+HOT_MIN_ROWS = 1_000_000
+
+
+def hot_threshold(total: int, share: float, min_rows: int = HOT_MIN_ROWS) -> int:
+    return max(1, min_rows, int(total * share))
+
+
+def hot_keys(df: DataFrame, on: Sequence[str], share: float = 0.001, min_rows: int = HOT_MIN_ROWS) -> DataFrame:
+    """Keys holding more than ``share`` of the rows of ``df`` (and more than ``min_rows``).
 
     There are at most ``1 / share`` of them, a proven bound, so the result is broadcast.
     """
-    total = df.count()
-    threshold = max(1, int(total * share))
+    threshold = hot_threshold(df.count(), share, min_rows)
     return F.broadcast(df.groupBy(*on).count().filter(F.col("count") > threshold).select(*on))
 
 
+def _empty(df: DataFrame) -> bool:
+    return df.limit(1).count() == 0
+
+
 def skew_join(
     left: DataFrame,
     right: DataFrame,
@@ -52,6 +64,7 @@ def skew_join(
     how: str = "inner",
     share: float = 0.001,
     salts: int = 32,
+    min_rows: int = HOT_MIN_ROWS,
 ) -> DataFrame:
     """Equi-join that splits hot keys of the left side over ``salts`` tasks.
 
@@ -63,7 +76,9 @@ def skew_join(
     if how not in ("inner", "left"):
         raise ValueError("skew_join supports inner and left joins")
     on = list(on)
-    hot = hot_keys(left, on, share)
+    hot = hot_keys(left, on, share, min_rows)
+    if _empty(hot):
+        return left.join(right, on, how)
     lcols = [c for c in left.columns if c not in on]
     rcols = [c for c in right.columns if c not in on]
     cold = left.join(hot, on, "left_anti").join(right.join(hot, on, "left_anti"), on, how)
@@ -72,3 +87,34 @@ def skew_join(
     warm = salted_left.join(copies, on + ["_salt"], how).drop("_salt")
     cols = on + lcols + rcols
     return cold.select(*cols).unionByName(warm.select(*cols))
+
+
+def join_unique_side(
+    big: DataFrame,
+    unique: DataFrame,
+    big_key: str,
+    unique_key: str,
+    how: str = "inner",
+    share: float = 0.001,
+    hot: DataFrame | None = None,
+    min_rows: int = HOT_MIN_ROWS,
+    check_empty: bool = True,
+) -> DataFrame:
+    """Join ``big`` to ``unique`` (one row per key) with hot keys of ``big`` served by a broadcast.
+
+    Keys holding more than ``share`` of ``big`` (or the given ``hot`` keys, one column named
+    like ``big_key``) number at most ``1 / share``; the matching rows of ``unique`` are broadcast
+    to the tasks holding those keys, so no single task receives a hot key's rows.  Other keys
+    join through the usual shuffle.  The result equals ``big.join(unique, ...)``.
+    """
+    if hot is None:
+        hot = hot_keys(big, [big_key], share, min_rows)
+    if check_empty and _empty(hot):
+        return big.join(unique, F.col(big_key) == F.col(unique_key), how)
+    hot = F.broadcast(hot.select(F.col(big_key).alias("_hot")))
+    hot_big = big.join(hot, F.col(big_key) == F.col("_hot"), "left_semi")
+    cold_big = big.join(hot, F.col(big_key) == F.col("_hot"), "left_anti")
+    hot_unique = F.broadcast(unique.join(hot, F.col(unique_key) == F.col("_hot"), "left_semi"))
+    warm = hot_big.join(hot_unique, F.col(big_key) == F.col(unique_key), how)
+    cold = cold_big.join(unique, F.col(big_key) == F.col(unique_key), how)
+    return cold.unionByName(warm)

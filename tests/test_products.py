@@ -153,3 +153,25 @@ def test_long_chain_settles(spark):
     recs = spark.createDataFrame(rows, "asin string, similar array<string>")
     got = dict(rows_of(products.similar_groups(recs)))
     assert set(got.values()) == {"A000"} and len(got) == n + 1
+
+
+def test_star_and_giant_component(spark):
+    # One product lists a third of all products, and everything ends in one group.
+    rows = [("H000", [f"S{i:04d}" for i in range(300)])] + [(f"S{i:04d}", [f"S{i + 1:04d}"]) for i in range(600)]
+    recs = spark.createDataFrame(rows, "asin string, similar array<string>")
+    for floor in (None, 1):
+        got = dict(rows_of(products.similar_groups(recs, hot_min_rows=floor)))
+        assert len(got) == 602 and set(got.values()) == {"H000"}
+
+
+def test_join_unique_side_equals_plain_join(spark):
+    from pyspark.sql import functions as F
+
+    from signalworks.operators.joins import join_unique_side
+
+    big = spark.range(2000).select(F.when(F.col("id") % 2 == 0, F.lit(1)).otherwise(F.col("id") % 40).alias("k"), "id")
+    uniq = spark.range(30).select(F.col("id").alias("u"), (F.col("id") * 10).alias("w"))
+    for how in ("inner", "left"):
+        got = rows_of(join_unique_side(big, uniq, "k", "u", how, share=0.01, min_rows=1).select("k", "id", "w"))
+        want = rows_of(big.join(uniq, big.k == uniq.u, how).select("k", "id", "w"))
+        assert got == want

@@ -76,7 +76,7 @@ def test_skew_join_equals_plain_join(spark):
     )
     right = spark.createDataFrame([("hot", 1), ("hot", 2), ("7", 3), ("none", 4), (None, 5)], "k string, b int")
     for how in ("inner", "left"):
-        got = rows_of(skew_join(left, right, ["k"], how=how, share=0.01, salts=8))
+        got = rows_of(skew_join(left, right, ["k"], how=how, share=0.01, salts=8, min_rows=1))
         want = rows_of(left.join(right, ["k"], how).select("k", "a", "b"))
         assert got == want
 
