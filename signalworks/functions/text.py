@@ -40,13 +40,24 @@ def space_tokens(text: str | Column) -> Column:
     return drop_empty(F.split(_col(text), " "))
 
 
-def hashtags(text: str | Column) -> Column:
+def printed_row_tokens(text: str | Column) -> Column:
+    """Tokens of the printed row ``[text]`` split on single spaces, as older reports tokenised posts.
+
+    The first and last words carry a bracket, and words around a line break stay glued.
+    """
+    return F.split(F.concat(F.lit("["), _col(text), F.lit("]")), " ")
+
+
+def hashtags(text: str | Column, compat: bool = False) -> Column:
     """Hashtags of a text: whitespace tokens starting with ``#``, reduced to ASCII letters and digits.
 
     Case is kept, punctuation glued to a tag is removed, and a bare ``#`` or a wholly
-    non-ASCII tag (which reduce to nothing) is dropped.
+    non-ASCII tag (which reduce to nothing) is dropped.  ``compat=True`` takes the tokens
+    of the printed row instead, which loses a tag that opens the post and glues a tag to
+    the first word of the next line.
     """
-    tags = F.filter(whitespace_tokens(text), lambda t: t.startswith("#"))
+    tokens = printed_row_tokens(text) if compat else whitespace_tokens(text)
+    tags = F.filter(tokens, lambda t: t.startswith("#"))
     return drop_empty(F.transform(tags, lambda t: F.regexp_replace(t, "[^A-Za-z0-9]", "")))
 
 

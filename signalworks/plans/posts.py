@@ -23,7 +23,14 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from signalworks.functions.text import explode_values, hashtags, mentions_any, space_tokens, whitespace_tokens
+from signalworks.functions.text import (
+    explode_values,
+    hashtags,
+    mentions_any,
+    printed_row_tokens,
+    space_tokens,
+    whitespace_tokens,
+)
 from signalworks.operators.joins import checked_broadcast
 from signalworks.operators.ranking import top_by
 from signalworks.sources.json import nested_select, scan_json_inferred
@@ -106,7 +113,7 @@ def sentiment(posts: DataFrame, lexicon: DataFrame, compat: bool = False, carry:
     """
     base = unique_posts(posts).select("id", "text", *carry)
     if compat:
-        tokens = F.split(F.concat(F.lit("["), F.col("text"), F.lit("]")), " ")
+        tokens = printed_row_tokens("text")
     else:
         tokens = whitespace_tokens("text")
     exploded = explode_values(base, tokens, "token", "id").select("id", F.lower("token").alias("token"))
@@ -123,13 +130,13 @@ def lexicon_lookup(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
     return words.join(lex, F.col("word") == F.col("w"), "left").select("word", "score")
 
 
-def hashtag_tokens(posts: DataFrame) -> DataFrame:
+def hashtag_tokens(posts: DataFrame, compat: bool = False) -> DataFrame:
     """One row per hashtag occurrence in the distinct posts' texts (entities are not used)."""
-    return explode_values(unique_posts(posts), hashtags("text"), "hashtag")
+    return explode_values(unique_posts(posts), hashtags("text", compat), "hashtag")
 
 
-def hashtag_counts(posts: DataFrame) -> DataFrame:
-    return hashtag_tokens(posts).groupBy("hashtag").agg(F.count(F.lit(1)).alias("occurrences"))
+def hashtag_counts(posts: DataFrame, compat: bool = False) -> DataFrame:
+    return hashtag_tokens(posts, compat).groupBy("hashtag").agg(F.count(F.lit(1)).alias("occurrences"))
 
 
 def hashtags_top(posts: DataFrame, n: int = 5) -> DataFrame:

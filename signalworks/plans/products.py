@@ -178,9 +178,22 @@ def catalog_tables(spark: SparkSession, catalog_path: str, out_dir: str, sep: st
     return spark.read.parquet(f"{out_dir.rstrip('/')}/items")
 
 
-def paragraph_word_count(blocks: DataFrame, block_col: str = "block") -> DataFrame:
-    """Case-sensitive word counts over whole records split on any whitespace; every block counts."""
-    words = blocks.select(F.explode(whitespace_tokens(block_col)).alias("word"))
+# The separator the legacy paragraph reader left at the end of every record.
+LEGACY_RECORD_TAIL = "\n\r\n"
+
+
+def paragraph_word_count(blocks: DataFrame, block_col: str = "block", compat: bool = False) -> DataFrame:
+    """Case-sensitive word counts over whole records split on any whitespace; every block counts.
+
+    ``compat=True`` counts as the legacy job did: the record keeps its separator and is
+    split on spaces only, so line breaks stay inside words.
+    """
+    if compat:
+        text = F.concat(F.col(block_col), F.lit(LEGACY_RECORD_TAIL))
+        tokens = F.filter(F.split(text, " "), lambda t: t != "")
+    else:
+        tokens = whitespace_tokens(block_col)
+    words = explode_values(blocks, tokens, "word")
     return words.groupBy("word").agg(F.count(F.lit(1)).alias("occurrences"))
 
 

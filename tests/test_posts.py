@@ -97,3 +97,8 @@ def test_archive_parses_back_to_same_values(spark, sf_dir):
     want = spark.read.parquet(f"{sf_dir}/posts.parquet").dropDuplicates(["id"])
     assert raw.count() == want.count()
     assert parsed.exceptAll(want.select(*posts.POST_FIELDS)).count() == 0
+
+
+def test_hashtag_compat_reproduces_printed_row_tokens(spark):
+    p = _posts(spark, ["#a x #B! #c", "go\n#one #two\nNow end"])
+    assert dict(rows_of(posts.hashtag_counts(p, compat=True))) == {"B": 1, "c": 1, "twoNow": 1}

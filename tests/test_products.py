@@ -175,3 +175,9 @@ def test_join_unique_side_equals_plain_join(spark):
         got = rows_of(join_unique_side(big, uniq, "k", "u", how, share=0.01, min_rows=1).select("k", "id", "w"))
         want = rows_of(big.join(uniq, big.k == uniq.u, how).select("k", "id", "w"))
         assert got == want
+
+
+def test_paragraph_word_count_compat_keeps_line_breaks(spark):
+    blocks = spark.createDataFrame([("Id:   7\r\nASIN: X1",)], "block string")
+    got = dict(rows_of(products.paragraph_word_count(blocks, compat=True)))
+    assert got == {"Id:": 1, "7\r\nASIN:": 1, "X1\n\r\n": 1}
