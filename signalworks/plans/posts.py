@@ -35,7 +35,7 @@ from signalworks.operators.joins import checked_broadcast
 from signalworks.operators.ranking import top_by
 from signalworks.sources.json import nested_select, scan_json_inferred
 from signalworks.sources.tables import read_table
-from signalworks.sources.versioned import latest_version, version_path
+from signalworks.sources.versioned import put_buckets, read_current
 
 # The declared part of a captured post.
 POST_SCHEMA = StructType(
@@ -182,39 +182,41 @@ def post_json(posts: DataFrame) -> DataFrame:
     return posts.dropDuplicates(["id"]).select("id", F.to_json(F.struct(*present)).alias("json"))
 
 
-def archive_posts(posts: DataFrame, archive_dir: str, version: str) -> str:
+def archive_posts(posts: DataFrame, archive_dir: str, buckets: int = 64) -> str:
     """Add posts to a JSON-lines archive that holds each id once; a re-captured id replaces its line.
 
-    Every run writes a complete new version ``archive_dir/v=<version>`` from the previous
-    version plus the new posts, newest capture first, so a failed run never damages the
-    version readers use.  Returns the new version's path.
+    The archive is kept in id-hash buckets of complete versions: a run rewrites only the
+    buckets its posts fall in, and a failed run is never seen by readers.  Returns the
+    archive folder.
     """
-    spark = posts.sparkSession
-    fresh = post_json(posts).withColumn("_rank", F.lit(0))
-    previous = latest_archive_version(spark, archive_dir)
-    if previous is not None:
-        old = spark.read.text(previous).select(
-            F.get_json_object("value", "$.id").cast("long").alias("id"), F.col("value").alias("json"), F.lit(1).alias("_rank")
-        )
-        fresh = fresh.unionByName(old)
-    # One line per id, the newest capture first; the aggregate runs partially on every task,
-    # so an id captured very many times never gathers all its copies in one place.
-    kept = fresh.groupBy("id").agg(F.min_by("json", "_rank").alias("value"))
-    out = version_path(archive_dir, version)
-    kept.select("value").write.mode("overwrite").text(out)
-    return out
-
-
-def latest_archive_version(spark: SparkSession, archive_dir: str) -> str | None:
-    """Path of the newest complete archive version, or None when there is none yet."""
-    return latest_version(spark, archive_dir)
-
-
-def read_archive(spark: SparkSession, archive_path: str) -> DataFrame:
+
+    def merge(fresh: DataFrame, old: DataFrame | None) -> DataFrame:
+        rows = fresh.select("value", F.lit(0).alias("_rank"))
+        if old is not None:
+            rows = rows.unionByName(old.select("value", F.lit(1).alias("_rank")))
+        # One line per id, the newest capture first; the aggregate runs partially on every
+        # task, so an id captured very many times never gathers its copies in one place.
+        kept = rows.groupBy(_json_id(F.col("value")).alias("_id")).agg(F.min_by("value", "_rank").alias("value"))
+        return kept.select("value")
+
+    fresh = post_json(posts).select(F.col("json").alias("value"))
+    put_buckets(posts.sparkSession, archive_dir, fresh, lambda df: _json_id(F.col("value")), merge, fmt="text", buckets=buckets)
+    return archive_dir.rstrip("/")
+
+
+def _json_id(line):
+    return F.get_json_object(line, "$.id").cast("long")
+
+
+def read_archive(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Archive lines as (id, json)."""
-    return spark.read.text(archive_path).select(
-        F.get_json_object("value", "$.id").cast("long").alias("id"), F.col("value").alias("json")
-    )
+    lines = read_current(spark, archive_dir, fmt="text", empty_schema="value string")
+    return lines.select(_json_id(F.col("value")).alias("id"), F.col("value").alias("json"))
+
+
+def archive_lines_path(archive_dir: str) -> str:
+    """Folder of the archive's JSON-lines text files (all versions; readers use ``read_archive``)."""
+    return f"{archive_dir.rstrip('/')}/rows"
 
 
 def landed_post_fields(landed: DataFrame) -> DataFrame:
@@ -284,13 +286,12 @@ def run_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     from signalworks.session import scratch_path
 
     root = scratch_path(spark, "post-archive")
-    path = archive_posts(_posts(spark, tables_dir), root, "000001")
-    return read_archive(spark, path)
+    return read_archive(spark, archive_posts(_posts(spark, tables_dir), root))
 
 
 def run_json_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     from signalworks.session import scratch_path
 
     root = scratch_path(spark, "post-landing")
-    path = archive_posts(_posts(spark, tables_dir), root, "000001")
-    return landed_post_fields(scan_json_inferred(spark, path))
+    archive_posts(_posts(spark, tables_dir), root)
+    return landed_post_fields(scan_json_inferred(spark, archive_lines_path(root)))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from signalworks.operators.joins import is_small, skew_join
 from signalworks.sources.tables import read_table
-from signalworks.sources.versioned import new_version_name, path_exists
+from signalworks.sources.versioned import new_version_name, put_buckets, read_current
 
 KEYED_COLUMNS = ["key", "value1", "value2", "value3", "version"]
 KEYED_DDL = "key BIGINT, value1 STRING, value2 INT, value3 INT, version BIGINT"
@@ -145,47 +145,29 @@ def cells_to_rows(cells: DataFrame, qualifiers: Sequence[str]) -> DataFrame:
 
 
 STORE_BUCKETS = 64
-
-
-def _bucket(row_key: Column, buckets: int) -> Column:
-    return F.pmod(F.xxhash64(row_key), F.lit(buckets)).cast("int")
+CELL_SCHEMA = "row_key string, family string, qualifier string, value string, version bigint"
 
 
 def read_store(spark: SparkSession, store_root: str) -> DataFrame:
-    """The store's current cells: row_key, family, qualifier, value, version.
-
-    Each bucket is read at its newest committed version; the commit table holds one small
-    row per (version, bucket), so the choice is a broadcast join on partition columns and
-    Spark skips the files of older versions.
-    """
-    root = store_root.rstrip("/")
-    if not path_exists(spark, f"{root}/commits"):
-        return spark.createDataFrame([], "row_key string, family string, qualifier string, value string, version bigint")
-    latest = spark.read.parquet(f"{root}/commits").groupBy("bucket").agg(F.max("v").alias("v"))
-    cells = spark.read.parquet(f"{root}/cells")
-    return cells.join(F.broadcast(latest), ["bucket", "v"], "left_semi").select("row_key", "family", "qualifier", "value", "version")
+    """The store's current cells: row_key, family, qualifier, value, version."""
+    return read_current(spark, store_root, empty_schema=CELL_SCHEMA).select("row_key", "family", "qualifier", "value", "version")
 
 
 def store_put(spark: SparkSession, store_root: str, cells: DataFrame, buckets: int = STORE_BUCKETS) -> str:
     """Write cells into the store: newer versions replace cells, other keys stay.
 
-    Row keys are spread over ``buckets`` hash buckets (like a store's regions).  A put
-    merges the new cells with the current cells of the buckets it touches only, appends
-    those buckets as a new version, then records the version in the commit table; until
-    that record exists readers keep the previous version, so a failed put is invisible.
-    Nothing is deleted.  Returns the store root.
+    Row keys are spread over ``buckets`` hash buckets (like a store's regions); a put
+    rewrites only the buckets it touches and is invisible until its commit record is
+    written.  Nothing is deleted.  Returns the store root.
     """
-    root = store_root.rstrip("/")
-    version = "r" + new_version_name()
-    new = cells.select("row_key", "family", "qualifier", "value", "version").withColumn("bucket", _bucket(F.col("row_key"), buckets))
-    touched = new.select("bucket").distinct()
-    old = read_store(spark, root).withColumn("bucket", _bucket(F.col("row_key"), buckets)).join(
-        F.broadcast(touched), "bucket", "left_semi"
-    )
-    merged = latest_cells(new.drop("bucket").unionByName(old.drop("bucket"))).withColumn("bucket", _bucket(F.col("row_key"), buckets))
-    merged.withColumn("v", F.lit(version)).write.mode("append").partitionBy("bucket", "v").parquet(f"{root}/cells")
-    touched.withColumn("v", F.lit(version)).write.mode("append").parquet(f"{root}/commits")
-    return root
+
+    def merge(fresh: DataFrame, old: DataFrame | None) -> DataFrame:
+        rows = fresh if old is None else fresh.unionByName(old)
+        return latest_cells(rows).select("row_key", "family", "qualifier", "value", "version")
+
+    new = cells.select("row_key", "family", "qualifier", "value", "version")
+    put_buckets(spark, store_root, new, lambda df: F.col("row_key"), merge, buckets=buckets)
+    return store_root.rstrip("/")
 
 
 def keyed_load_job(spark: SparkSession, puts: DataFrame, staging_path: str, store_root: str) -> DataFrame:
@@ -259,4 +241,4 @@ def run_external_table_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     base = scratch_path(spark, "external-store")
     root = store_put(spark, base, wide_column_cells(_t(spark, tables_dir, "keyed_puts"), ["key", "value1", "value2", "value3"]))
-    return scan_external_table(spark, "parquet", path=f"{root}/cells")
+    return scan_external_table(spark, "parquet", path=f"{root}/rows").drop("bucket", "v")

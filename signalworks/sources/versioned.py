@@ -1,14 +1,23 @@
-"""Folders of complete versions: each run writes ``root/v=<version>`` in full, readers take the newest.
+"""Keyed tables kept as hash buckets of complete versions, and folders of complete versions.
 
-A version counts once Spark's ``_SUCCESS`` marker is in it, so a run that fails part-way
-never becomes visible.  Versions are compared as text; callers use fixed-width names.
+A bucketed table stores its rows under ``root/rows/bucket=<b>/v=<version>``.  A write
+merges new rows with the current rows of only the buckets they touch, appends those
+buckets as a new version, and then records (version, bucket) in ``root/commits``.  Readers
+take each bucket at its newest committed version, so a write that fails before its commit
+record is never seen, and nothing is ever deleted.  The commit table holds one small row
+per bucket per write; reading it is a broadcast join on partition columns, which lets
+Spark skip the files of older versions.
 """
 
 from __future__ import annotations
 
 import time
+from collections.abc import Callable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+DEFAULT_BUCKETS = 64
 
 
 def _fs(spark: SparkSession, path: str):
@@ -22,25 +31,51 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def latest_version(spark: SparkSession, root: str) -> str | None:
-    """Path of the newest complete version under ``root``, or None when there is none."""
-    jvm, p, fs = _fs(spark, root)
-    if not fs.exists(p):
-        return None
-    names = [
-        s.getPath().getName()
-        for s in fs.listStatus(p)
-        if s.isDirectory()
-        and s.getPath().getName().startswith("v=")
-        and fs.exists(jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS"))
-    ]
-    return f"{root.rstrip('/')}/{max(names)}" if names else None
-
-
 def new_version_name() -> str:
     """A fixed-width version name that sorts after earlier ones (epoch microseconds)."""
     return f"{time.time_ns() // 1000:020d}"
 
 
-def version_path(root: str, version: str) -> str:
-    return f"{root.rstrip('/')}/v={version}"
+def bucket_of(key: Column, buckets: int = DEFAULT_BUCKETS) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+
+
+def read_current(spark: SparkSession, root: str, fmt: str = "parquet", empty_schema: str | None = None) -> DataFrame | None:
+    """Current rows of a bucketed table (without bucket and version columns); None when empty."""
+    base = root.rstrip("/")
+    if not path_exists(spark, f"{base}/commits"):
+        return spark.createDataFrame([], empty_schema) if empty_schema else None
+    latest = spark.read.parquet(f"{base}/commits").groupBy("bucket").agg(F.max("v").alias("v"))
+    rows = spark.read.format(fmt).load(f"{base}/rows")
+    return rows.join(F.broadcast(latest), ["bucket", "v"], "left_semi").drop("bucket", "v")
+
+
+def put_buckets(
+    spark: SparkSession,
+    root: str,
+    fresh: DataFrame,
+    key: Callable[[DataFrame], Column],
+    merge: Callable[[DataFrame, DataFrame | None], DataFrame],
+    fmt: str = "parquet",
+    buckets: int = DEFAULT_BUCKETS,
+) -> str:
+    """Merge ``fresh`` rows into the table at ``root``, rewriting only the buckets they touch.
+
+    ``key`` gives the column that places a row in a bucket; ``merge(fresh, old)`` returns the
+    new complete rows of the touched buckets (``old`` is None for a new table).  Returns
+    the version written.
+    """
+    base = root.rstrip("/")
+    version = "r" + new_version_name()
+    touched = fresh.select(bucket_of(key(fresh), buckets).alias("bucket")).distinct()
+    current = read_current(spark, base, fmt)
+    old = None
+    if current is not None:
+        old = current.withColumn("_b", bucket_of(key(current), buckets)).join(
+            F.broadcast(touched.withColumnRenamed("bucket", "_b")), "_b", "left_semi"
+        ).drop("_b")
+    merged = merge(fresh, old)
+    out = merged.withColumn("bucket", bucket_of(key(merged), buckets)).withColumn("v", F.lit(version))
+    out.write.mode("append").partitionBy("bucket", "v").format(fmt).save(f"{base}/rows")
+    touched.withColumn("v", F.lit(version)).write.mode("append").parquet(f"{base}/commits")
+    return version

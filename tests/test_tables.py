@@ -86,5 +86,5 @@ def test_archive_keeps_one_line_per_hot_id(spark, tmp_path):
 
     rows = [(1, "same", "c", "1", "en", 0, (1, "u", "u", 1), None, None)] * 50 + [(2, "x", "c", "2", "en", 0, (1, "u", "u", 1), None, None)]
     df = spark.createDataFrame(rows, posts.POST_SCHEMA).repartition(4)
-    out = posts.read_archive(spark, posts.archive_posts(df, str(tmp_path / "a"), "000001"))
+    out = posts.read_archive(spark, posts.archive_posts(df, str(tmp_path / "a")))
     assert sorted(r.id for r in out.collect()) == [1, 2]
