@@ -47,3 +47,23 @@ def rank_within(
     w = Window.partitionBy(*partition_by).orderBy(*order_by)
     ranked = df.withColumn(rank_name, F.row_number().over(w))
     return ranked if n is None else ranked.filter(F.col(rank_name) <= n)
+
+
+def global_row_number(df: DataFrame, order_by: Sequence[Column], name: str = "rank") -> DataFrame:
+    """Number all rows 1.. in a total order without gathering them in one task.
+
+    The sort is range-partitioned over many tasks; each row's number is its position in
+    its sorted partition plus the sizes of all earlier partitions, a prefix sum over one
+    small row per partition.  ``order_by`` must be a total order (end with a unique key).
+    """
+    ordered = df.orderBy(*order_by).withColumn("_part", F.spark_partition_id())
+    inside = Window.partitionBy("_part").orderBy(*order_by)
+    numbered = ordered.withColumn("_pos", F.row_number().over(inside))
+    sizes = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0))).select("_part", "_off")
+    return (
+        numbered.join(F.broadcast(offsets), "_part")
+        .withColumn(name, (F.col("_pos") + F.col("_off")).cast("int"))
+        .drop("_part", "_pos", "_off")
+    )

@@ -72,3 +72,19 @@ def test_sentiment_shuffles_posts_once(spark, sf_dir):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert plan.count("Exchange hashpartitioning") == 2 and "ReusedExchange" in plan
+
+
+def test_global_row_number_matches_single_task_numbering(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from signalworks.operators.ranking import global_row_number
+    from tests.oracle import rows_of
+
+    df = spark.range(5000).select((F.col("id") * 7919 % 101).alias("s"), F.col("id")).repartition(7)
+    order = [F.col("s").desc(), F.col("id").asc()]
+    got = rows_of(global_row_number(df, order))
+    want = rows_of(df.withColumn("rank", F.row_number().over(Window.orderBy(*order))))
+    assert got == want
+    plan = plan_of(global_row_number(df, order))
+    assert "SinglePartition" not in plan.split("BroadcastExchange")[0]
