@@ -75,7 +75,10 @@ def put_buckets(
             F.broadcast(touched.withColumnRenamed("bucket", "_b")), "_b", "left_semi"
         ).drop("_b")
     merged = merge(fresh, old)
+    # Merged rows are unique per key, so buckets are even; one task per bucket keeps the
+    # number of files proportional to the number of buckets.
     out = merged.withColumn("bucket", bucket_of(key(merged), buckets)).withColumn("v", F.lit(version))
+    out = out.repartition(buckets, "bucket")
     out.write.mode("append").partitionBy("bucket", "v").format(fmt).save(f"{base}/rows")
     touched.withColumn("v", F.lit(version)).write.mode("append").parquet(f"{base}/commits")
     return version
