@@ -181,3 +181,21 @@ def test_paragraph_word_count_compat_keeps_line_breaks(spark):
     blocks = spark.createDataFrame([("Id:   7\r\nASIN: X1",)], "block string")
     got = dict(rows_of(products.paragraph_word_count(blocks, compat=True)))
     assert got == {"Id:": 1, "7\r\nASIN:": 1, "X1\n\r\n": 1}
+
+
+@pytest.mark.parametrize(
+    "job,sql_name",
+    [
+        (products.run_items, "PRODUCT_ITEMS_SQL"),
+        (products.run_similar, "PRODUCT_SIMILAR_SQL"),
+        (products.run_paragraph_word_count, "PARAGRAPH_WORD_COUNT_SQL"),
+        (products.run_word_count, "WORD_COUNT_SQL"),
+    ],
+)
+@pytest.mark.parametrize("where", ["sf0.01", "odd"])
+def test_matches_sql(spark, data_root, where, job, sql_name):
+    from signalworks.plans import products_sql
+    from tests.oracle import assert_same
+
+    d = f"{data_root}/{where}"
+    assert_same(job(spark, d), getattr(products_sql, sql_name), d, ["product_blocks"])
