@@ -62,3 +62,20 @@ def test_tokens_and_hashtags_match_python(spark, texts):
         assert out[i].w == words
         tags = [re.sub(r"[^A-Za-z0-9]", "", w) for w in words if w.startswith("#")]
         assert out[i].h == [x for x in tags if x]
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, sf_dir):
+    from signalworks.plans import calls_sql, logs_sql, weblog
+    from signalworks.streaming import posts as sp
+    from signalworks.streaming import posts_sql
+    from tests.oracle import assert_same
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert_same(calls.run_call_durations(spark, sf_dir), calls_sql.CALL_DURATIONS_SQL, sf_dir, ["call_records"])
+        assert_same(calls.run_typed_calls(spark, sf_dir), calls_sql.TYPED_CALLS_SQL, sf_dir, ["call_records"])
+        assert_same(weblog.run_weblog_table(spark, sf_dir), logs_sql.WEBLOG_TABLE_WITH_TIME_SQL, sf_dir, ["log_lines"])
+        assert_same(sp.run_word_count(spark, sf_dir), posts_sql.STREAM_WORD_COUNT_SQL, sf_dir, ["posts"])
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
