@@ -153,16 +153,22 @@ def top_retweets(posts: DataFrame, n: int = 10, count_col: str = "retweeted_stat
     The default count is the reposted original's, because the top-level count of a
     captured post is almost always 0.
     """
-    base = unique_posts(posts)
+    # Copies of a post agree on this filter, so it runs before the copies are removed and
+    # only reposts are shuffled.
     if count_col.startswith("retweeted_status."):
-        base = base.filter(F.col("retweeted_status").isNotNull())
+        posts = posts.filter(F.col("retweeted_status").isNotNull())
+    base = unique_posts(posts)
     ranked = base.select("id", F.col(count_col).alias("retweet_count"), "text")
     return ranked.orderBy(F.col("retweet_count").desc_nulls_last(), F.col("id").asc()).limit(n)
 
 
 def track_filter(posts: DataFrame, keywords: Sequence[str] = TRACKED_KEYWORDS) -> DataFrame:
-    """Distinct posts whose text has a word token equal to a tracked keyword, ignoring case."""
-    return unique_posts(posts).filter(mentions_any("text", keywords)).select("id", "text")
+    """Distinct posts whose text has a word token equal to a tracked keyword, ignoring case.
+
+    The match is a property of the text, the same for every copy, so it filters before
+    the copies are removed and only tracked posts are shuffled.
+    """
+    return unique_posts(posts.filter(mentions_any("text", keywords))).select("id", "text")
 
 
 def token_lengths(posts: DataFrame) -> DataFrame:
@@ -172,8 +178,14 @@ def token_lengths(posts: DataFrame) -> DataFrame:
 
 
 def user_names(posts: DataFrame, n: int = 10) -> DataFrame:
-    """The nested user name of the ``n`` posts with the smallest distinct ids."""
-    return nested_select(posts.select("id", "user").dropDuplicates(["id"]), ["user.name"], n, names=["user_name"])
+    """The nested user name of the ``n`` posts with the smallest distinct ids.
+
+    The ids are found first (a hash aggregate of longs and a bounded top-n), and only
+    those posts, at most ``n`` ids and broadcast, are fetched and de-duplicated.
+    """
+    ids = posts.filter(F.col("id").isNotNull()).select("id").distinct().orderBy("id").limit(n)
+    picked = posts.join(F.broadcast(ids), "id", "left_semi")
+    return nested_select(picked.select("id", "user").dropDuplicates(["id"]), ["user.name"], n, names=["user_name"])
 
 
 def post_json(posts: DataFrame) -> DataFrame:
