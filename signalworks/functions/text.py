@@ -27,7 +27,8 @@ def explode_values(df: DataFrame, array: Column, name: str, *keep: str | Column)
 
 
 def drop_empty(tokens: Column) -> Column:
-    return F.filter(tokens, lambda t: t != "")
+    """Remove empty strings (``array_remove`` runs in generated code, unlike a lambda filter)."""
+    return F.array_remove(tokens, "")
 
 
 def whitespace_tokens(text: str | Column) -> Column:

@@ -190,7 +190,7 @@ def paragraph_word_count(blocks: DataFrame, block_col: str = "block", compat: bo
     """
     if compat:
         text = F.concat(F.col(block_col), F.lit(LEGACY_RECORD_TAIL))
-        tokens = F.filter(F.split(text, " "), lambda t: t != "")
+        tokens = F.array_remove(F.split(text, " "), "")
     else:
         tokens = whitespace_tokens(block_col)
     words = explode_values(blocks, tokens, "word")
@@ -199,7 +199,7 @@ def paragraph_word_count(blocks: DataFrame, block_col: str = "block", compat: bo
 
 def line_word_count(lines: DataFrame, line_col: str = "value") -> DataFrame:
     """Word counts over lines split on the space character, empty tokens dropped."""
-    words = lines.select(F.explode(F.filter(F.split(line_col, " "), lambda t: t != "")).alias("word"))
+    words = explode_values(lines, F.array_remove(F.split(line_col, " "), ""), "word")
     return words.groupBy("word").agg(F.count(F.lit(1)).alias("occurrences"))
 
 
