@@ -56,10 +56,18 @@ def hashtags(text: str | Column, compat: bool = False) -> Column:
     non-ASCII tag (which reduce to nothing) is dropped.  ``compat=True`` takes the tokens
     of the printed row instead, which loses a tag that opens the post and glues a tag to
     the first word of the next line.
+
+    The tags are cut out with one regular expression, then cleaned together: joined on
+    spaces (a tag holds none), stripped of everything but letters, digits and the joining
+    spaces, and split again.  Everything stays in generated code.
     """
-    tokens = printed_row_tokens(text) if compat else whitespace_tokens(text)
-    tags = F.filter(tokens, lambda t: t.startswith("#"))
-    return drop_empty(F.transform(tags, lambda t: F.regexp_replace(t, "[^A-Za-z0-9]", "")))
+    if compat:
+        source = F.concat(F.lit("["), _col(text), F.lit("]"))
+        tags = F.regexp_extract_all(source, F.lit(r"(?<![^ ])#[^ ]*"), 0)
+    else:
+        tags = F.regexp_extract_all(_col(text), F.lit(r"(?<!\S)#\S*"), 0)
+    cleaned = F.regexp_replace(F.array_join(tags, " "), "[^A-Za-z0-9 ]", "")
+    return drop_empty(F.split(cleaned, " "))
 
 
 def word_tokens(text: str | Column) -> Column:
