@@ -16,7 +16,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
+from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, InputPartition
 
 FEED_SCHEMA = "offset BIGINT, value STRING"
 
@@ -112,6 +112,19 @@ class LineFeedReader(DataSourceStreamReader):
         """Nothing to release: the feed files are kept by their owner."""
 
 
+class LineFeedBatchReader(DataSourceReader):
+    """Every line of the feed as one batch, cut into the same partitions as a stream would use."""
+
+    def __init__(self, options: dict[str, str]):
+        self.stream = LineFeedReader(options)
+
+    def partitions(self) -> list[FeedSlice]:
+        return self.stream.partitions(self.stream.initialOffset(), self.stream.latestOffset())
+
+    def read(self, partition: FeedSlice):
+        return self.stream.read(partition)
+
+
 class LineFeedSource(DataSource):
     """``spark.readStream.format("line_feed").option("path", folder)``: lines with their feed offsets."""
 
@@ -125,6 +138,9 @@ class LineFeedSource(DataSource):
     def streamReader(self, schema) -> LineFeedReader:
         return LineFeedReader(self.options)
 
+    def reader(self, schema) -> LineFeedBatchReader:
+        return LineFeedBatchReader(self.options)
+
 
 _REGISTERED: set[str] = set()
 
@@ -150,6 +166,19 @@ def stream_line_feed(spark: SparkSession, path: str, column: str = "value", glob
     )
 
 
+def read_line_feed(spark: SparkSession, path: str, column: str = "value", glob: str = "*.parquet", rows_per_partition: int = 100000) -> DataFrame:
+    """All lines of a spooled feed as a batch of (offset, value), e.g. for a backfill."""
+    register(spark)
+    return (
+        spark.read.format("line_feed")
+        .option("path", path)
+        .option("column", column)
+        .option("glob", glob)
+        .option("rows_per_partition", str(rows_per_partition))
+        .load()
+    )
+
+
 def land_feed(spark: SparkSession, stream: DataFrame, work_dir: str) -> DataFrame:
     """Land the feed's lines exactly once into ``work_dir/stage`` and return every landed line."""
     from signalworks.streaming.staging import run_to_end, stage_batches

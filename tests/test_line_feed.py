@@ -21,3 +21,12 @@ def test_feed_over_log_lines(spark, sf_dir):
     want = spark.read.parquet(f"{sf_dir}/log_lines.parquet")
     assert landed.count() == want.count()
     assert landed.select("value").exceptAll(want.select("line")).count() == 0
+
+
+def test_batch_read_equals_streamed_lines(spark, sf_dir, tmp_path):
+    batch = line_feed.read_line_feed(spark, sf_dir, column="line", glob="log_lines.parquet", rows_per_partition=700)
+    assert batch.rdd.getNumPartitions() > 1
+    streamed = line_feed.land_feed(
+        spark, line_feed.stream_line_feed(spark, sf_dir, column="line", glob="log_lines.parquet", rows_per_partition=700), str(tmp_path / "w")
+    )
+    assert rows_of(batch) == rows_of(streamed)
