@@ -85,7 +85,8 @@ def _explode_list(records: DataFrame, col: str, name: str) -> DataFrame:
 
 
 def is_record(block: Column) -> Column:
-    return F.exists(_lines(block), lambda l: l.startswith("Id:"))
+    """A block is a record when one of its CR LF lines starts with ``Id:``."""
+    return F.coalesce(block.rlike(r"(^|\r\n)Id:"), F.lit(False))
 
 
 def product_records(blocks: DataFrame, block_col: str = "block") -> DataFrame:
