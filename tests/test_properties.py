@@ -79,3 +79,43 @@ def test_results_do_not_depend_on_the_session_time_zone(spark, sf_dir):
         assert_same(sp.run_word_count(spark, sf_dir), posts_sql.STREAM_WORD_COUNT_SQL, sf_dir, ["posts"])
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+WORD = st.text(alphabet=st.sampled_from(list("abcXYZ09-_") + ["é", "ß", "Ж"]), min_size=1, max_size=8)
+
+
+@st.composite
+def log_fields(draw):
+    site = "www." + draw(st.text(alphabet=st.sampled_from(list("abcdef")), min_size=1, max_size=6)) + ".example"
+    keyword = draw(st.one_of(st.none(), st.builds(lambda a, b: a + " " + b, WORD, WORD), WORD))
+    day = draw(st.integers(min_value=1, max_value=31))
+    hour = draw(st.integers(min_value=0, max_value=23))
+    year_first = draw(st.booleans())
+    site_layout = draw(st.booleans()) and (keyword is None or " " not in keyword)
+    browser = draw(st.sampled_from(["Otter", "Heron", "Wren"]))
+    system = draw(st.sampled_from(["X11; U; Linux arm; en", "compatible; MSIE 9.0; Windows 7", "Macintosh; U; PPC"]))
+    status = draw(st.integers(min_value=100, max_value=599))
+    return site, keyword, day, hour, year_first, site_layout, browser, system, status
+
+
+@SLOW
+@given(st.lists(log_fields(), min_size=1, max_size=25))
+def test_rendered_log_lines_extract_to_their_fields(spark, fields):
+    from signalworks.plans import weblog
+
+    lines, want = [], []
+    for site, keyword, day, hour, year_first, site_layout, browser, system, status in fields:
+        date = f"2024/Mar/{day:02d}" if year_first else f"{day:02d}/Mar/2024"
+        if site_layout:
+            source = site + ("/search/keyword=" + keyword if keyword else "/sessionid=1/reset")
+            request, referrer = source, "-"
+        else:
+            source = site + ("/x/search-keyword=" + keyword if keyword else "/mr/")
+            request, referrer = "GET / HTTP/1.1", source
+        agent = f"{browser}/2.0 ({system})"
+        lines.append(f'10.0.0.1 - - [{date}:{hour:02d}:07:09 +2500] "{request}" {status} 10 "{referrer}" "{agent}"')
+        os_name = system.split(";")[2].strip() if system.count(";") >= 2 else None
+        want.append((site, status, browser, os_name, f"2024-03-{day:02d}", f"{hour:02d}:07:09", keyword, source, day, hour))
+    df = spark.createDataFrame([(x,) for x in lines], "value string")
+    got = rows_of(weblog.weblog_table(df, with_time=True))
+    assert got == sorted(want, key=repr)
