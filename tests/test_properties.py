@@ -1,3 +1,4 @@
+import datetime as dt
 import re
 
 from hypothesis import HealthCheck, given, settings
@@ -119,3 +120,32 @@ def test_rendered_log_lines_extract_to_their_fields(spark, fields):
     df = spark.createDataFrame([(x,) for x in lines], "value string")
     got = rows_of(weblog.weblog_table(df, with_time=True))
     assert got == sorted(want, key=repr)
+
+
+@SLOW
+@given(
+    st.lists(
+        st.tuples(
+            st.datetimes(min_value=dt.datetime(1990, 1, 1), max_value=dt.datetime(2040, 1, 1)),
+            st.integers(min_value=-10**6, max_value=10**8),
+        ),
+        min_size=1,
+        max_size=40,
+    )
+)
+def test_call_seconds_match_python(spark, pairs):
+    from signalworks.functions.durations import call_seconds, format_hms
+
+    rows = []
+    for start, delta in pairs:
+        start = start.replace(microsecond=0)
+        end = start + dt.timedelta(seconds=delta)
+        rows.append((start.strftime("%Y-%m-%d %H:%M:%S"), end.strftime("%Y-%m-%d %H:%M:%S"), delta))
+    df = spark.createDataFrame(rows, "s string, e string, want bigint")
+    for r in df.select("want", call_seconds("s", "e").alias("got"), format_hms(call_seconds("s", "e")).alias("txt")).collect():
+        if r.want < 0:
+            assert r.got is None and r.txt is None
+        else:
+            assert r.got == r.want
+            h, m, s = (int(x) for x in r.txt.split(":"))
+            assert h * 3600 + m * 60 + s == r.want
