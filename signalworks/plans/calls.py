@@ -347,8 +347,9 @@ def sql_reports(spark: SparkSession, raw: DataFrame, provider: str = "55503", ye
     """Register the call view and duration functions, then run the call reports as SQL.
 
     Named parameters carry the provider and year.  Returns the reports in long form:
-    report, key, total_calls, total_seconds, total_duration.  The distinct calls are one
-    subquery shared by the four reports, so their shuffle is planned once and reused.
+    report, key, total_calls, total_seconds, total_duration.  The calls are de-duplicated
+    once; each call is then fanned out to the reports it belongs to and one grouped
+    aggregate (combined map-side) computes all four.
     """
     view = _view_name("call_records")
     return sql_over_views(
@@ -359,19 +360,19 @@ def sql_reports(spark: SparkSession, raw: DataFrame, provider: str = "55503", ye
                  original_called, final_called,
                  try_to_date(called_date, 'yyyy-MM-dd') AS day,
                  call_seconds(start_time, end_time) AS secs
-          FROM {view} WHERE calling IS NOT NULL)
-        SELECT 'provider' AS report, provider AS key, count(*) AS total_calls,
+          FROM {view} WHERE calling IS NOT NULL),
+        k AS (
+          SELECT r.report, r.key, secs
+          FROM d LATERAL VIEW explode(array(
+            named_struct('report', 'provider', 'key', provider),
+            IF(year(day) = :year, named_struct('report', 'provider_year', 'key', provider), NULL),
+            IF(provider = :provider, named_struct('report', 'consumer', 'key', calling), NULL),
+            IF(original_called <> final_called, named_struct('report', 'forwarded', 'key', provider), NULL)
+          )) t AS r
+          WHERE r IS NOT NULL)
+        SELECT report, key, count(*) AS total_calls,
                coalesce(sum(secs), 0L) AS total_seconds, format_hms(coalesce(sum(secs), 0L)) AS total_duration
-        FROM d GROUP BY provider
-        UNION ALL
-        SELECT 'provider_year', provider, count(*), coalesce(sum(secs), 0L), format_hms(coalesce(sum(secs), 0L))
-        FROM d WHERE year(day) = :year GROUP BY provider
-        UNION ALL
-        SELECT 'consumer', calling, count(*), coalesce(sum(secs), 0L), format_hms(coalesce(sum(secs), 0L))
-        FROM d WHERE provider = :provider GROUP BY calling
-        UNION ALL
-        SELECT 'forwarded', provider, count(*), coalesce(sum(secs), 0L), format_hms(coalesce(sum(secs), 0L))
-        FROM d WHERE original_called <> final_called GROUP BY provider
+        FROM k GROUP BY report, key
         """,
         {view: raw},
         {"provider": provider, "year": year},

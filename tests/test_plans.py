@@ -88,3 +88,12 @@ def test_global_row_number_matches_single_task_numbering(spark):
     assert got == want
     plan = plan_of(global_row_number(df, order))
     assert "SinglePartition" not in plan.split("BroadcastExchange")[0]
+
+
+def test_sql_reports_deduplicate_calls_once(spark, sf_dir):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = plan_of(calls.run_sql_reports(spark, sf_dir))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert plan.count("Exchange hashpartitioning") == 2
