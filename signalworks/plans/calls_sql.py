@@ -81,3 +81,14 @@ SELECT DISTINCT call_id, orig_leg_id, dest_leg_id, calling, original_called, fin
        last_redirect, orig_cause, dest_cause, orig_payload, orig_bandwidth, dest_payload, dest_bandwidth
 FROM call_records
 """
+
+_TOTALS = "count(*)::BIGINT AS total_calls, coalesce(sum(secs), 0)::BIGINT AS total_seconds, " + _HMS.format(
+    s="coalesce(sum(secs), 0)::BIGINT"
+) + " AS total_duration"
+SQL_REPORTS_SQL = (
+    _CALLS
+    + f"SELECT 'provider' AS report, provider AS key, {_TOTALS} FROM c WHERE calling IS NOT NULL GROUP BY provider "
+    + f"UNION ALL SELECT 'provider_year', provider, {_TOTALS} FROM c WHERE calling IS NOT NULL AND year(day) = 2024 GROUP BY provider "
+    + f"UNION ALL SELECT 'consumer', calling, {_TOTALS} FROM c WHERE provider = '55503' GROUP BY calling "
+    + f"UNION ALL SELECT 'forwarded', provider, {_TOTALS} FROM c WHERE calling IS NOT NULL AND fwd GROUP BY provider"
+)

@@ -24,6 +24,7 @@ CASES = [
     (calls.run_duration_text_sum, calls_sql.DURATION_TEXT_SUM_SQL),
     (calls.run_typed_calls, calls_sql.TYPED_CALLS_SQL),
     (calls.run_load_and_report, calls_sql.PROVIDER_SUMMARY_SQL),
+    (calls.run_sql_reports, calls_sql.SQL_REPORTS_SQL),
 ]
 
 
