@@ -1,16 +1,14 @@
-"""Connected components of an undirected graph by minimum-label propagation.
+"""Connected components of an undirected graph by alternating star steps.
 
-Every node starts labelled with itself.  Each round, a node takes the smallest label
-among itself and its neighbours, then jumps to its label's own label (pointer jumping),
-which shortens long chains geometrically.  Rounds are joins and grouped minima, so the
-graph stays distributed; labels are checkpointed to the shared checkpoint folder every
-round, which cuts the lineage and lets a lost executor recompute from the last round.
-The loop ends when a round changes no label (a single count per round).
+Each round replaces the edges by fewer, shorter ones that connect the same nodes: first every
+node links its larger neighbours to its smallest one, then every node links all its smaller
+neighbours to the smallest of them.  The graph ends as one star per component, centred on the
+component's smallest node.  The number of rounds grows with the logarithm of the longest chain.
 
-Skew is handled explicitly: products linked to very many others are found once, and the
-labels shared by very many nodes (a giant component converging) are found each round with
-one partial count; both kinds of hot key are joined through a size-bounded broadcast, so no
-task receives a hot key's rows.
+A round is two grouped minima, joined back to the edges, so a node with very many neighbours
+costs one partial row per task, and adaptive execution can split its edges.  Every round is
+written to the shared checkpoint folder and read back: a lost executor costs at most one round,
+plans and size estimates do not pile up, and the round before it is removed.
 """
 
 from __future__ import annotations
@@ -18,54 +16,48 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from signalworks.session import remove_scratch, scratch_path
 
-def min_label_components(
-    nodes: DataFrame, edges: DataFrame, max_rounds: int = 200, share: float = 0.001, min_rows: int | None = None
-) -> DataFrame:
-    """``nodes(node)`` and ``edges(src, dst)`` (both directions) to ``(node, label)``.
 
-    ``label`` is the smallest node value in the node's component.  Raises if the labels
-    have not settled after ``max_rounds`` rounds rather than returning a partial answer.
-    """
-    from signalworks.operators.joins import HOT_MIN_ROWS, hot_keys, hot_threshold, join_unique_side
-    from signalworks.session import ensure_checkpoint_dir
+def _link_larger(edges: DataFrame) -> DataFrame:
+    """Every node's larger neighbours, linked to the smallest node among it and its neighbours."""
+    both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    least = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
+    return both.filter("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+
+
+def _link_smaller(edges: DataFrame) -> DataFrame:
+    """Every node and its smaller neighbours, linked to the smallest of them."""
+    least = edges.groupBy("a").agg(F.min("b").alias("low"))
+    moved = edges.join(least, "a").filter("b > low").select(F.col("b").alias("a"), F.col("low").alias("b"))
+    return moved.unionByName(least.select("a", F.col("low").alias("b"))).distinct()
 
-    floor = HOT_MIN_ROWS if min_rows is None else min_rows
-    ensure_checkpoint_dir(nodes.sparkSession)
-    labels = nodes.select("node", F.col("node").alias("label")).distinct().checkpoint()
-    edges = edges.select("src", "dst").checkpoint()
-    busy = hot_keys(edges, ["src"], share, floor).checkpoint()
-    busy = None if busy.limit(1).count() == 0 else busy
-    threshold = hot_threshold(labels.count(), share, floor)
-    crowded = None
-    for _ in range(max_rounds):
-        if busy is None:
-            reached = edges.join(labels, edges.src == labels.node)
-        else:
-            reached = join_unique_side(edges, labels, "src", "node", hot=busy, check_empty=False)
-        offered = reached.groupBy(F.col("dst").alias("node")).agg(F.min("label").alias("offered"))
-        step = labels.join(offered, "node", "left").select(
-            "node", F.col("label").alias("old"), F.least("label", F.coalesce("offered", "label")).alias("label")
-        )
-        parent = step.select(F.col("node").alias("p"), F.col("label").alias("plabel"))
-        if crowded is None:
-            hopped = step.join(parent, step.label == parent.p, "left")
-        else:
-            hopped = join_unique_side(step, parent, "label", "p", "left", hot=crowded, check_empty=False)
-        jumped = hopped.select("node", "old", F.least("label", F.coalesce("plabel", "label")).alias("label")).checkpoint()
-        # One aggregate over the checkpoint answers both questions of the round: did any
-        # label change, and does some label now cover so many nodes that the next round's
-        # jump should route it through a broadcast.
-        largest, changed = (
-            jumped.groupBy("label")
-            .agg(F.count(F.lit(1)).alias("n"), F.max((F.col("label") != F.col("old")).cast("int")).alias("c"))
-            .agg(F.max("n"), F.max("c"))
-            .first()
-        )
-        labels = jumped.select("node", "label")
-        if not changed:
-            return labels
-        crowded = None
-        if largest is not None and largest > threshold:
-            crowded = labels.groupBy("label").count().filter(F.col("count") > threshold).select("label")
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
+
+def star_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """``(node, label)`` for every node that an edge links to a smaller one; others are their own label.
+
+    ``label`` is the smallest node that can be reached.  Edges may be given in either or both
+    directions; loops and edges with a NULL end are ignored.
+    """
+    spark = edges.sparkSession
+    current = edges.select(F.greatest(src, dst).alias("a"), F.least(src, dst).alias("b"))
+    current = current.filter(F.col(src).isNotNull() & F.col(dst).isNotNull() & (F.col("a") > F.col("b"))).distinct()
+    before, folder = None, None
+    while True:
+        target = scratch_path(spark, "components")
+        current.write.parquet(target)
+        stored = spark.read.schema(current.schema).parquet(target)
+        if folder is not None:
+            remove_scratch(spark, folder)
+        folder = target
+        # Order-free digest of the edges: equal digests in two rounds mean that nothing moved.
+        state = stored.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if state == before or state[0] == 0:
+            return stored.select(F.col("a").alias("node"), F.col("b").alias("label"))
+        before, current = state, _link_smaller(_link_larger(stored))
+
+
+def min_label_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """``nodes(node)`` and ``edges(src, dst)`` to ``(node, label)``, the smallest node of each component."""
+    labels = star_components(edges)
+    return nodes.distinct().join(labels, "node", "left").select("node", F.coalesce("label", "node").alias("label"))

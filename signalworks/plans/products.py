@@ -224,7 +224,7 @@ def similar_edges(records: DataFrame) -> DataFrame:
     return one_way.unionByName(one_way.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
 
 
-def similar_groups(records: DataFrame, max_rounds: int = 200, hot_min_rows: int | None = None) -> DataFrame:
+def similar_groups(records: DataFrame) -> DataFrame:
     """Connected groups of products: asin, group_asin (smallest ASIN reachable, itself included)."""
     from signalworks.operators.graph import min_label_components
 
@@ -234,7 +234,7 @@ def similar_groups(records: DataFrame, max_rounds: int = 200, hot_min_rows: int
         .unionByName(explode_values(records, F.col("similar"), "node"))
         .distinct()
     )
-    groups = min_label_components(nodes, similar_edges(records), max_rounds=max_rounds, min_rows=hot_min_rows)
+    groups = min_label_components(nodes, similar_edges(records))
     return groups.select(F.col("node").alias("asin"), F.col("label").alias("group_asin"))
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -63,8 +63,34 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 # Folders made for local sessions that were started without a checkpoint setting.
 _LOCAL_ROOTS: dict[str, str] = {}
 
+# Scratch folders named in this run and not yet removed.
+_SCRATCH: set[str] = set()
+
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder path under the shared checkpoint folder for one run's outputs."""
     root = ensure_checkpoint_dir(spark).rstrip("/")
-    return f"{root}/signalworks/{purpose}-{uuid.uuid4().hex[:12]}"
+    path = f"{root}/signalworks/{purpose}-{uuid.uuid4().hex}"
+    _SCRATCH.add(path)
+    return path
+
+
+def write_scratch(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and read it back.
+
+    Later steps start from the stored rows, so they neither repeat the work nor depend on
+    the executors that did it.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def remove_scratch(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this run made with ``scratch_path`` and no longer reads."""
+    if path not in _SCRATCH:
+        raise ValueError("not a scratch folder of this run")
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
+    _SCRATCH.discard(path)

@@ -1,8 +1,10 @@
+import random
 import re
 
 import pandas as pd
 import pytest
 
+from signalworks.operators import graph
 from signalworks.plans import products
 from tests.oracle import rows_of
 
@@ -147,21 +149,26 @@ def test_similar_groups_match_union_find(spark, sf_dir):
     assert got == want
 
 
-def test_long_chain_settles(spark):
-    n = 64
-    rows = [(f"A{i:03d}", [f"A{i + 1:03d}"]) for i in range(n)]
+def test_long_chain_settles(spark, monkeypatch):
+    # The chain visits its nodes in shuffled order, the hard case for passing labels along.
+    n = 1000
+    order = random.Random(5).sample(range(n), n)
+    rows = [(f"A{a:03d}", [f"A{b:03d}"]) for a, b in zip(order, order[1:])]
     recs = spark.createDataFrame(rows, "asin string, similar array<string>")
+    rounds = []
+    step = graph._link_larger
+    monkeypatch.setattr(graph, "_link_larger", lambda edges: rounds.append(1) or step(edges))
     got = dict(rows_of(products.similar_groups(recs)))
-    assert set(got.values()) == {"A000"} and len(got) == n + 1
+    assert set(got.values()) == {"A000"} and len(got) == n
+    assert len(rounds) <= 12
 
 
 def test_star_and_giant_component(spark):
     # One product lists a third of all products, and everything ends in one group.
     rows = [("H000", [f"S{i:04d}" for i in range(300)])] + [(f"S{i:04d}", [f"S{i + 1:04d}"]) for i in range(600)]
     recs = spark.createDataFrame(rows, "asin string, similar array<string>")
-    for floor in (None, 1):
-        got = dict(rows_of(products.similar_groups(recs, hot_min_rows=floor)))
-        assert len(got) == 602 and set(got.values()) == {"H000"}
+    got = dict(rows_of(products.similar_groups(recs)))
+    assert len(got) == 602 and set(got.values()) == {"H000"}
 
 
 def test_join_unique_side_equals_plain_join(spark):
