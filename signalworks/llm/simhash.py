@@ -156,6 +156,13 @@ def one_per_group(docs: DataFrame, id_col: str = "doc_id", max_bits: int = MAX_B
     return first.dropDuplicates(["_component"]).select(*names)
 
 
+def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One document of each group of near duplicates, with its columns as they were."""
+    wrapped = docs.select(F.struct(*docs.columns).alias("doc"), F.col(id_col).alias("id"), F.col(text_col).alias("words"))
+    marked = write_scratch(with_fingerprint(wrapped, "words").drop("words"), "simhash-documents")
+    return one_per_group(marked, "id").select("doc.*")
+
+
 # ---- jobs over a folder of tables -------------------------------------------------
 
 

@@ -71,7 +71,7 @@ def _letters(value: Column) -> Column:
 
 def _same_form(value: Column, numbers: Column) -> Column:
     """Each letter and digit replaced by another of its alphabet; hexadecimal values stay so."""
-    hexadecimal = value.rlike("^[0-9a-f]{8,}$")
+    hexadecimal = value.rlike("^(?=.*[a-f])[0-9a-f]{8,}$")
 
     def one(letter: Column, i: Column) -> Column:
         number = F.element_at(numbers, i % 64 + 1) + F.floor(i / 64).cast("int")
