@@ -34,7 +34,8 @@ SECRET = ASSIGNED + r"[A-Za-z0-9_+/-]{8,}"
 MALE_TITLES = r"Mr|Herr|Monsieur|Señor|Sr|г-н|Κος"
 FEMALE_TITLES = r"Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|г-жа|Κα"
 PERSON = rf"(?<!\p{{L}})(?:{MALE_TITLES}|{FEMALE_TITLES})\.? \p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?"
-ENTITY = "|".join((SECRET, EMAIL, IP_ADDRESS, PHONE, CARD, ACCESS_KEY, PERSON))
+# Nothing is found inside a word, which also spares most places the seven attempts.
+ENTITY = r"(?<![\p{L}\p{N}])(?:" + "|".join((SECRET, EMAIL, IP_ADDRESS, PHONE, CARD, ACCESS_KEY, PERSON)) + ")"
 
 ALPHABETS = (
     "0123456789",
@@ -55,10 +56,9 @@ MAX_DRAWS = 64
 TRIAL_KEY = "key for trial runs"
 
 
-def _bytes(seed: Column) -> Column:
-    """64 numbers below 256 from a keyed seed."""
-    digest = F.sha2(seed, 512)
-    return F.transform(F.sequence(F.lit(0), F.lit(63)), lambda i: F.conv(F.substr(digest, 2 * i + 1, F.lit(2)), 16, 10).cast("int"))
+def _number(digest: Column, i: Column | int) -> Column:
+    """The ``i``-th of the 64 numbers below 256 in a hexadecimal SHA-512 digest."""
+    return F.conv(F.substr(digest, F.lit(2) * i + 1, F.lit(2)), 16, 10).cast("int")
 
 
 def _pick(letters: str, number: Column) -> Column:
@@ -69,12 +69,12 @@ def _letters(value: Column) -> Column:
     return F.regexp_extract_all(value, F.lit(r"(?s)."), 0)
 
 
-def _same_form(value: Column, numbers: Column) -> Column:
+def _same_form(value: Column, digest: Column) -> Column:
     """Each letter and digit replaced by another of its alphabet; hexadecimal values stay so."""
     hexadecimal = value.rlike("^(?=.*[a-f])[0-9a-f]{8,}$")
 
     def one(letter: Column, i: Column) -> Column:
-        number = F.element_at(numbers, i % 64 + 1) + F.floor(i / 64).cast("int")
+        number = _number(digest, i % 64) + F.floor(i / 64).cast("int")
         new = F.when(hexadecimal, _pick("0123456789abcdef", number))
         for alphabet in ALPHABETS:
             new = new.when(F.instr(F.lit(alphabet), letter) > 0, _pick(alphabet, number))
@@ -94,12 +94,12 @@ def _digits(value: Column) -> Column:
     return F.regexp_replace(value, r"\D", "")
 
 
-def _card(value: Column, numbers: Column) -> Column:
-    new = F.concat(F.substring(value, 1, 1), _same_form(F.substr(value, F.lit(2), F.length(value) - 2), numbers))
+def _card(value: Column, digest: Column) -> Column:
+    new = F.concat(F.substring(value, 1, 1), _same_form(F.substr(value, F.lit(2), F.length(value) - 2), digest))
     return F.concat(new, ((10 - _luhn_sum(F.concat(_digits(new), F.lit("0"))) % 10) % 10).cast("string"))
 
 
-def _person(value: Column, numbers: Column, draw: Column) -> Column:
+def _person(value: Column, digest: Column, draw: Column) -> Column:
     """The title with new names in its script; each further draw makes the surname longer."""
     title = F.regexp_extract(value, r"^(\S+ )", 1)
     female, has_given = value.rlike(rf"^(?:{FEMALE_TITLES})\b"), F.size(F.split(value, " ")) > 2
@@ -107,10 +107,10 @@ def _person(value: Column, numbers: Column, draw: Column) -> Column:
     def named(consonants: str, vowels: str, male_end: str, female_end: str) -> Column:
         def syllables(first: int, count: Column) -> Column:
             places = F.sequence(F.lit(first), F.lit(first - 1) + count)
-            return F.array_join(F.transform(places, lambda i: F.concat(_pick(consonants, F.element_at(numbers, i)), _pick(vowels, F.element_at(numbers, i + 20)))), "")
+            return F.array_join(F.transform(places, lambda i: F.concat(_pick(consonants, _number(digest, i)), _pick(vowels, _number(digest, i + 20)))), "")
 
         surname = F.initcap(syllables(1, F.least(F.lit(4) + draw, F.lit(16))))
-        given = F.initcap(F.concat(syllables(41, F.lit(2)), _pick(consonants, F.element_at(numbers, 63)), F.when(female, female_end).otherwise(vowels[0] + male_end)))
+        given = F.initcap(F.concat(syllables(40, F.lit(2)), _pick(consonants, _number(digest, 63)), F.when(female, female_end).otherwise(vowels[0] + male_end)))
         return F.concat(title, F.when(has_given, F.concat(given, F.lit(" "))).otherwise(""), surname)
 
     new = F.when(F.lit(False), value)
@@ -121,21 +121,26 @@ def _person(value: Column, numbers: Column, draw: Column) -> Column:
 
 def surrogate(value: Column, key: str, draw: Column) -> Column:
     """What to write for a found value at its ``draw``-th draw; a number that is no card stays."""
-    numbers = _bytes(F.concat_ws("|", F.lit(key), value, draw.cast("string")))
+    seed = F.concat_ws("|", F.lit(key), value, draw.cast("string"))
+    # As the element of an array, the digest is made once and not for every letter.
+    return F.transform(F.array(F.sha2(seed, 512)), lambda digest: _drawn(value, digest, draw))[0]
+
+
+def _drawn(value: Column, digest: Column, draw: Column) -> Column:
     at = F.instr(value, "@")
     domain = F.substr(value, at + 1, F.length(value))
     ending = F.regexp_extract(domain, r"\.(com|net|org)$", 1)
-    host = F.concat(F.lit("@"), _same_form(F.regexp_extract(domain, r"^([^.]+)", 1), F.reverse(numbers)), F.lit(".example."), F.when(ending == "", "org").otherwise(ending))
+    host = F.concat(F.lit("@"), _same_form(F.regexp_extract(domain, r"^([^.]+)", 1), F.reverse(digest)), F.lit(".example."), F.when(ending == "", "org").otherwise(ending))
     prefix = F.regexp_extract(value, f"^({ASSIGNED})", 1)
-    octets = F.transform(F.slice(numbers, 2, 3), lambda n: (n % 254 + 1).cast("string"))
+    octets = [(_number(digest, i) % (254 if i else 223) + 1).cast("string") for i in range(4)]
     return (
-        F.when(prefix != "", F.concat(prefix, _same_form(F.substr(value, F.length(prefix) + 1, F.length(value)), numbers)))
-        .when(at > 0, F.concat(_same_form(F.substr(value, F.lit(1), at - 1), numbers), host))
-        .when(value.rlike(f"^{IP_ADDRESS}$"), F.concat_ws(".", (F.element_at(numbers, 1) % 223 + 1).cast("string"), octets))
-        .when(value.startswith("+"), F.concat(F.regexp_extract(value, r"^(\+\d{1,3})", 1), _same_form(F.regexp_replace(value, r"^\+\d{1,3}", ""), numbers)))
-        .when(value.rlike(r"^\d"), F.when(_luhn_sum(_digits(value)) % 10 == 0, _card(value, numbers)).otherwise(value))
-        .when(value.rlike(f"^{ACCESS_KEY}$"), F.concat(F.substring(value, 1, 4), _same_form(F.substring(value, 5, 16), numbers)))
-        .otherwise(_person(value, numbers, draw))
+        F.when(prefix != "", F.concat(prefix, _same_form(F.substr(value, F.length(prefix) + 1, F.length(value)), digest)))
+        .when(at > 0, F.concat(_same_form(F.substr(value, F.lit(1), at - 1), digest), host))
+        .when(value.rlike(f"^{IP_ADDRESS}$"), F.concat_ws(".", *octets))
+        .when(value.startswith("+"), F.concat(F.regexp_extract(value, r"^(\+\d{1,3})", 1), _same_form(F.regexp_replace(value, r"^\+\d{1,3}", ""), digest)))
+        .when(value.rlike(r"^\d"), F.when(_luhn_sum(_digits(value)) % 10 == 0, _card(value, digest)).otherwise(value))
+        .when(value.rlike(f"^{ACCESS_KEY}$"), F.concat(F.substring(value, 1, 4), _same_form(F.substring(value, 5, 16), digest)))
+        .otherwise(_person(value, digest, draw))
     )
 
 
