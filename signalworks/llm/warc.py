@@ -38,8 +38,13 @@ CHUNK_COLUMNS = (
 
 def sha1_base32(value: Column) -> Column:
     """SHA-1 in the upper-case base 32 of WARC digests: five hexadecimal digits give four of base 32."""
-    parts = [F.lpad(F.conv(F.substring(F.sha1(value), i, 5), 16, 32), 4, "0") for i in range(1, 41, 5)]
-    return F.translate(F.concat(*parts), "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
+
+    def encoded(digest: Column) -> Column:
+        parts = [F.lpad(F.conv(F.substring(digest, i, 5), 16, 32), 4, "0") for i in range(1, 41, 5)]
+        return F.translate(F.concat(*parts), "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
+
+    # As the element of an array, the digest is made once and not for every part.
+    return F.transform(F.array(F.sha1(value)), encoded)[0]
 
 
 def _uri(record_id: Column) -> Column:
