@@ -30,8 +30,8 @@ from pyspark.sql import functions as F
 from signalworks.session import write_scratch
 from signalworks.sources.tables import read_table
 
-WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
-ASCII_LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+# Digits, lower-case letters and whatever is not ASCII, in UTF-8.
+WORD = re.compile(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 WINDOW = 10  # words that must agree
 GRAM = 5  # words in a fingerprint
 BITS = 24  # the benchmark's bit map has 2^24 bits, two megabytes
@@ -40,8 +40,8 @@ FOUND = "array<struct<print: long, size: int, at: int, before: int, around: arra
 
 def word_hashes(text: str | None) -> np.ndarray:
     """One 64-bit number for each word."""
-    seen: dict[str, int] = {}
-    words = WORD.findall((text or "").translate(ASCII_LOWER))
+    seen: dict[bytes, int] = {}
+    words = WORD.findall((text or "").encode().lower())  # bytes: lowers ASCII letters only
     for w in words:
         if w not in seen:
             seen[w] = xxhash.xxh64_intdigest(w)
