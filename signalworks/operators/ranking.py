@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from signalworks.session import write_scratch
+
 
 def count_by(df: DataFrame, key: str, count_name: str = "hits") -> DataFrame:
     """Rows per non-NULL key value (partial aggregation runs map-side, so hot keys stay cheap)."""
@@ -54,16 +56,18 @@ def global_row_number(df: DataFrame, order_by: Sequence[Column], name: str = "ra
 
     The sort is range-partitioned over many tasks; each row's number is its position in
     its sorted partition plus the sizes of all earlier partitions, a prefix sum over one
-    small row per partition.  ``order_by`` must be a total order (end with a unique key).
+    small row per partition.  The sorted rows are stored once with their partition, so the
+    positions and the sizes speak of the same partitions.  ``order_by`` must be a total order
+    (end with a unique key).
     """
-    ordered = df.orderBy(*order_by).withColumn("_part", F.spark_partition_id())
+    ordered = write_scratch(df.orderBy(*order_by).withColumn("_part", F.spark_partition_id()), "ranked")
     inside = Window.partitionBy("_part").orderBy(*order_by)
     numbered = ordered.withColumn("_pos", F.row_number().over(inside))
     sizes = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0))).select("_part", "_off")
     return (
-        numbered.join(F.broadcast(offsets), "_part")
+        numbered.join(offsets, "_part")
         .withColumn(name, (F.col("_pos") + F.col("_off")).cast("int"))
         .drop("_part", "_pos", "_off")
     )

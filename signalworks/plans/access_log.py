@@ -80,7 +80,7 @@ def size_stats(log: DataFrame) -> DataFrame:
         F.min("content_size").alias("min_size"),
         F.max("content_size").alias("max_size"),
     )
-    avg = F.when(F.col("n") > 0, F.floor(F.col("s") / F.col("n"))).cast("long")
+    avg = F.when(F.col("n") > 0, F.expr("s div n"))
     return out.select(avg.alias("avg_size"), "min_size", "max_size")
 
 
@@ -135,7 +135,7 @@ def analyzer(
         F.lit("size").alias("report"),
         F.explode(
             F.array(
-                F.struct(F.lit("avg").alias("item"), F.floor(F.col("s") / F.col("n")).cast("long").alias("value")),
+                F.struct(F.lit("avg").alias("item"), F.expr("s div n").alias("value")),
                 F.struct(F.lit("min").alias("item"), F.col("lo").alias("value")),
                 F.struct(F.lit("max").alias("item"), F.col("hi").alias("value")),
             )

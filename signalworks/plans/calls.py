@@ -304,7 +304,8 @@ def duration_quantiles_approx(raw: DataFrame, accuracy: int = 10000) -> DataFram
 def write_typed_calls(raw: DataFrame, path: str) -> str:
     """Write the typed call table partitioned by called month (``called_month=yyyy-MM``)."""
     typed = typed_calls(raw).withColumn("called_month", F.date_format("called_date", "yyyy-MM"))
-    typed.write.mode("overwrite").partitionBy("called_month").parquet(path)
+    # Rows are dealt by month first, large months over several tasks, so months are few files.
+    typed.hint("rebalance", "called_month").write.mode("overwrite").partitionBy("called_month").parquet(path)
     return path
 
 

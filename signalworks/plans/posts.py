@@ -31,7 +31,6 @@ from signalworks.functions.text import (
     space_tokens,
     whitespace_tokens,
 )
-from signalworks.operators.joins import checked_broadcast
 from signalworks.operators.ranking import top_by
 from signalworks.sources.json import nested_select, scan_json_inferred
 from signalworks.sources.tables import read_table
@@ -97,8 +96,8 @@ def unique_posts(posts: DataFrame, with_text: bool = True) -> DataFrame:
 
 
 def score_tokens(tokens: DataFrame, lexicon: DataFrame, token_col: str = "token") -> DataFrame:
-    """Attach each token's lexicon score (NULL when absent) with a size-checked broadcast join."""
-    lex = checked_broadcast(lexicon.select(F.col("word"), F.col("score")))
+    """Attach each token's lexicon score (NULL when absent); Spark broadcasts the lexicon while it is small."""
+    lex = lexicon.select(F.col("word"), F.col("score"))
     return tokens.join(lex, F.col(token_col) == F.col("word"), "left").drop("word")
 
 
@@ -126,7 +125,7 @@ def sentiment(posts: DataFrame, lexicon: DataFrame, compat: bool = False, carry:
 def lexicon_lookup(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Every distinct lower-cased whitespace word of the posts with its score, NULL when unknown."""
     words = posts.select(F.explode(whitespace_tokens(F.lower("text"))).alias("word")).distinct()
-    lex = checked_broadcast(lexicon.select(F.col("word").alias("w"), "score"))
+    lex = lexicon.select(F.col("word").alias("w"), "score")
     return words.join(lex, F.col("word") == F.col("w"), "left").select("word", "score")
 
 

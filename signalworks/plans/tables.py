@@ -15,7 +15,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalworks.operators.joins import is_small, skew_join
 from signalworks.sources.tables import read_table
 from signalworks.sources.versioned import new_version_name, put_buckets, read_current
 
@@ -29,17 +28,12 @@ KEYED_MAPPING = ":key,a:b,a:c,d:e"
 def goods_with_company(goods: DataFrame, companies: DataFrame) -> DataFrame:
     """Goods joined to the companies that make them; unmatched goods drop, a repeated company repeats goods.
 
-    The company list is a small lookup table, broadcast behind a size check, so the
-    goods (including a company that makes a large share of them) are never shuffled.  A
-    list past the bound is joined with hot companies split over several tasks.
+    Spark broadcasts the company list while its files are small, so the goods are not
+    shuffled; a longer list is joined by key, with large companies split by adaptive execution.
     """
     comp = companies.select("company_id", F.col("name").alias("company_name"), "city")
     items = goods.select("id", F.col("name").alias("goods_name"), "unit", "company_id")
-    if is_small(comp):
-        joined = items.join(F.broadcast(comp), "company_id", "inner")
-    else:
-        joined = skew_join(items, comp, ["company_id"])
-    return joined.select("id", "goods_name", "unit", "company_id", "company_name", "city")
+    return items.join(comp, "company_id").select("id", "goods_name", "unit", "company_id", "company_name", "city")
 
 
 def whole_int(text: str | Column) -> Column:
@@ -52,7 +46,7 @@ def member_age_scores(ages: DataFrame, scores: DataFrame) -> DataFrame:
     """Ages and scores joined on exact name; repeated names multiply, unreadable numbers are NULL."""
     a = ages.select("name", whole_int("age").alias("age"))
     s = scores.select("name", whole_int("score").alias("score"))
-    return skew_join(a, s, ["name"]).select("name", "age", "score")
+    return a.join(s, "name").select("name", "age", "score")
 
 
 def read_member_files(spark: SparkSession, path: str, value_col: str, sep: str = ",", header: bool = True) -> DataFrame:
@@ -139,9 +133,10 @@ def keyed_upsert(base: DataFrame | None, updates: DataFrame, keys: Sequence[str]
     return rows.groupBy(*keys).agg(*aggs, F.max(version).alias(version))
 
 
-def cells_to_rows(cells: DataFrame, qualifiers: Sequence[str]) -> DataFrame:
-    """Cells back to one row per row key, one column per qualifier (NULL where no cell)."""
-    return cells.groupBy("row_key").pivot("qualifier", list(qualifiers)).agg(F.first("value"))
+def cells_to_rows(cells: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Cells back to one row per row key, one column per ``family:qualifier`` (NULL where no cell)."""
+    named = cells.withColumn("cell", F.concat_ws(":", "family", "qualifier"))
+    return named.groupBy("row_key").pivot("cell", list(names)).agg(F.first("value"))
 
 
 STORE_BUCKETS = 64
@@ -231,14 +226,14 @@ def run_keyed_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_keyed_store_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     puts = _t(spark, tables_dir, "keyed_puts")
     cells = latest_cells(wide_column_cells(puts, ["key", "value1", "value2", "value3"]))
-    return cells_to_rows(cells, ["b", "c", "e"]).select("row_key", "b", "c", "e")
+    rows = cells_to_rows(cells, KEYED_MAPPING.split(",")[1:])
+    return rows.withColumnsRenamed({"a:b": "b", "a:c": "c", "d:e": "e"}).select("row_key", "b", "c", "e")
 
 
 def run_external_table_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Full scan of the keyed store's cell table through the generic external-source reader."""
+    """Full scan of the keyed store's current cells."""
     from signalworks.session import scratch_path
-    from signalworks.sources.tables import scan_external_table
 
     base = scratch_path(spark, "external-store")
     root = store_put(spark, base, wide_column_cells(_t(spark, tables_dir, "keyed_puts"), ["key", "value1", "value2", "value3"]))
-    return scan_external_table(spark, "parquet", path=f"{root}/rows").drop("bucket", "v")
+    return read_store(spark, root)

@@ -56,8 +56,9 @@ def sink_csv(df: DataFrame, path: str, header: bool = True) -> str:
 
 
 def tuple_text(*cols: str) -> "F.Column":
-    """Render columns as ``(a,b)`` text lines."""
-    return F.concat(F.lit("("), F.concat_ws(",", *[F.col(c).cast("string") for c in cols]), F.lit(")"))
+    """Render columns as ``(a,b)`` text lines; line breaks inside a value become ``\\n`` and ``\\r``."""
+    line = F.concat(F.lit("("), F.concat_ws(",", *[F.col(c).cast("string") for c in cols]), F.lit(")"))
+    return F.replace(F.replace(line, F.lit("\n"), F.lit("\\n")), F.lit("\r"), F.lit("\\r"))
 
 
 def sink_tuple_text(df: DataFrame, path: str, cols: list[str] | None = None) -> str:

@@ -87,3 +87,14 @@ def test_quarantine_holds_rejects(spark, tmp_path):
     parsed = access_log.parse_with_quarantine(lines, str(tmp_path / "q"))
     assert parsed.count() == 1
     assert sorted(r.value for r in spark.read.text(str(tmp_path / "q")).collect()) == sorted([SITE_LINE, "junk", "junk"])
+
+
+def test_mean_size_is_exact_beyond_doubles(spark):
+    log = spark.createDataFrame([(2**53 + 1,)], "content_size long")
+    assert access_log.size_stats(log).first().avg_size == 2**53 + 1
+
+
+def test_second_extract_leaves_the_first(spark, small_dir, sf_dir):
+    first = weblog.run_extract_and_load(spark, small_dir)
+    rows = first.count()
+    assert weblog.run_extract_and_load(spark, sf_dir).count() > rows == first.count()

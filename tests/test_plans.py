@@ -97,3 +97,13 @@ def test_sql_reports_deduplicate_calls_once(spark, sf_dir):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert plan.count("Exchange hashpartitioning") == 2
+
+
+def test_numbering_loses_no_rows_of_a_wide_table(spark):
+    from pyspark.sql import functions as F
+
+    from signalworks.operators.ranking import global_row_number
+
+    rows = spark.range(200_000).select("id", F.repeat(F.sha2(F.col("id").cast("string"), 256), 4).alias("text"))
+    got = global_row_number(rows, [F.xxhash64("id"), F.col("id")]).agg(F.count("rank"), F.countDistinct("rank"), F.min("rank"), F.max("rank"))
+    assert tuple(got.first()) == (200_000, 200_000, 1, 200_000)

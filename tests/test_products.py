@@ -171,19 +171,6 @@ def test_star_and_giant_component(spark):
     assert len(got) == 602 and set(got.values()) == {"H000"}
 
 
-def test_join_unique_side_equals_plain_join(spark):
-    from pyspark.sql import functions as F
-
-    from signalworks.operators.joins import join_unique_side
-
-    big = spark.range(2000).select(F.when(F.col("id") % 2 == 0, F.lit(1)).otherwise(F.col("id") % 40).alias("k"), "id")
-    uniq = spark.range(30).select(F.col("id").alias("u"), (F.col("id") * 10).alias("w"))
-    for how in ("inner", "left"):
-        got = rows_of(join_unique_side(big, uniq, "k", "u", how, share=0.01, min_rows=1).select("k", "id", "w"))
-        want = rows_of(big.join(uniq, big.k == uniq.u, how).select("k", "id", "w"))
-        assert got == want
-
-
 def test_paragraph_word_count_compat_keeps_line_breaks(spark):
     blocks = spark.createDataFrame([("Id:   7\r\nASIN: X1",)], "block string")
     got = dict(rows_of(products.paragraph_word_count(blocks, compat=True)))

@@ -49,3 +49,9 @@ def test_sql_over_views_binds_parameters(spark):
         {"p": "55503"},
     )
     assert rows_of(out) == [("5550300001", "01:00:05")]
+
+
+def test_tuple_lines_stay_whole(spark, tmp_path):
+    rows = spark.createDataFrame([("a\r\nb", 1), ("c", 2)], "x string, n int")
+    delimited.sink_tuple_text(rows, str(tmp_path / "t"))
+    assert sorted(r.value for r in spark.read.text(str(tmp_path / "t")).collect()) == ["(a\\r\\nb,1)", "(c,2)"]

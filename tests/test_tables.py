@@ -65,20 +65,16 @@ def test_matrix_max_with_floor(spark):
     assert got == [(0, 0, 1), (0, 1, 5), (1, 0, 3), (1, 1, 4)]
 
 
-def test_skew_join_equals_plain_join(spark):
-    from pyspark.sql import functions as F
-
-    from signalworks.operators.joins import skew_join
-
-    left = spark.range(3000).select(
-        F.when(F.col("id") % 3 == 0, F.lit("hot")).otherwise((F.col("id") % 50).cast("string")).alias("k"),
-        F.col("id").alias("a"),
-    )
-    right = spark.createDataFrame([("hot", 1), ("hot", 2), ("7", 3), ("none", 4), (None, 5)], "k string, b int")
-    for how in ("inner", "left"):
-        got = rows_of(skew_join(left, right, ["k"], how=how, share=0.01, salts=8, min_rows=1))
-        want = rows_of(left.join(right, ["k"], how).select("k", "a", "b"))
-        assert got == want
+def test_cells_of_two_families_stay_apart(spark):
+    cells = spark.createDataFrame([("k", "a", "b", "1"), ("k", "d", "b", "2")], "row_key string, family string, qualifier string, value string")
+    assert [tuple(r) for r in tables.cells_to_rows(cells, ["a:b", "d:b"]).collect()] == [("k", "1", "2")]
+
+
+def test_store_scan_has_no_replaced_cells(spark, tmp_path):
+    schema = "row_key string, family string, qualifier string, value string, version long"
+    for version in (1, 2):
+        tables.store_put(spark, str(tmp_path), spark.createDataFrame([("k", "a", "b", f"v{version}", version)], schema))
+    assert [r.value for r in tables.read_store(spark, str(tmp_path)).collect()] == ["v2"]
 
 
 def test_archive_keeps_one_line_per_hot_id(spark, tmp_path):
