@@ -22,7 +22,7 @@ SPACE = "▁"  # stands for a blank inside pieces
 # A blank after another character never lies inside a piece, so text can be cut before it.
 CHUNKS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 # The latest short chunks are remembered with their tokens, by each worker process.
-CACHED_CHUNKS = 600_000
+CACHED_CHUNKS = 300_000
 CACHED_CHARS = 32
 
 
