@@ -1,4 +1,4 @@
-"""Connected components of an undirected graph by alternating star steps.
+"""Connected components of an undirected graph by alternating star steps, and PageRank.
 
 Each round replaces the edges by fewer, shorter ones that connect the same nodes: first every
 node links its larger neighbours to its smallest one, then every node links all its smaller
@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from signalworks.session import remove_scratch, scratch_path
+from signalworks.session import remove_scratch, scratch_path, write_scratch
 
 
 def _link_larger(edges: DataFrame) -> DataFrame:
@@ -61,3 +61,35 @@ def min_label_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``nodes(node)`` and ``edges(src, dst)`` to ``(node, label)``, the smallest node of each component."""
     labels = star_components(edges)
     return nodes.distinct().join(labels, "node", "left").select("node", F.coalesce("label", "node").alias("label"))
+
+
+def page_rank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 5e-4) -> DataFrame:
+    """``nodes(node)`` and directed ``links(src, dst)`` to ``(node, rank)``; ranks sum to 1.
+
+    Repeated links count once and loops not at all; nodes without links pass their rank to all nodes
+    alike.  That share is equal for every node, so the weights ``1 + damping * (received)`` are in
+    proportion to the ranks and no total is needed until the end.  From one round to the next, the
+    weights' error shrinks at least by the factor ``1 - 1/largest weight``; rounds end when this
+    bounds every node's relative error by ``tolerance``.
+    """
+    spark = nodes.sparkSession
+    once = links.filter("src <> dst").select("src", "dst").distinct()
+    shares = once.join(once.groupBy("src").agg((damping / F.count(F.lit(1))).alias("share")), "src")
+    shares = write_scratch(shares, "rank-links")
+    nodes = write_scratch(nodes.select("node").distinct(), "rank-nodes")
+    weights, folder = nodes.withColumn("weight", F.lit(1.0)), None
+    while True:
+        received = shares.join(weights.select(F.col("node").alias("src"), "weight"), "src")
+        received = received.groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("share") * F.col("weight")).alias("received"))
+        # The weight before is at least 1 and never above the new one.
+        moved = weights.select("node", F.col("weight").alias("before")).join(received, "node", "left")
+        moved = moved.select("node", "before", (1 + F.coalesce("received", F.lit(0.0))).alias("weight"))
+        target = scratch_path(spark, "rank")
+        moved.write.parquet(target)
+        if folder is not None:
+            remove_scratch(spark, folder)
+        folder = target
+        weights = spark.read.schema(moved.schema).parquet(target)
+        state = weights.agg(F.max(1 - F.col("before") / F.col("weight")), F.max("weight"), F.sum("weight")).first()
+        if state[0] is None or state[0] * state[1] <= tolerance / 2:
+            return weights.select("node", (F.col("weight") / F.lit(state[2])).alias("rank"))

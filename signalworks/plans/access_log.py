@@ -61,6 +61,21 @@ def access_log_table(lines: DataFrame, line_col: str = "value", on_error: str =
     return kept.select(*cols)
 
 
+def whole_access_log_table(lines: DataFrame, line_col: str = "value", order_col: str = "line_no") -> DataFrame:
+    """The access-log table of a log that must be whole.
+
+    Every line is checked first; if any does not parse, or its size does not fit 64 bits, a
+    ``ValueError`` quotes the one that comes first by ``order_col`` and no row is returned.
+    """
+    line = F.col(line_col)
+    size = F.regexp_extract(line, ACCESS_LOG_PATTERN, ACCESS_LOG_FIELDS.index("content_size") + 1)
+    bad = lines.filter(~parses(line) | size.try_cast("long").isNull())
+    first = bad.agg(F.min(F.struct(F.col(order_col), line.alias("line"))).alias("bad")).first()["bad"]
+    if first is not None:
+        raise ValueError(f"unparsable access-log line {first[0]}: {first[1]}")
+    return access_log_table(lines, line_col, on_error="drop")
+
+
 def rejects(lines: DataFrame, line_col: str = "value") -> DataFrame:
     """The lines that do not parse, unchanged, repeats kept (a quarantine output)."""
     return lines.filter(~parses(F.col(line_col))).select(F.col(line_col).alias("value"))
@@ -169,6 +184,10 @@ def run_access_log_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse_with_quarantine(_lines(spark, tables_dir), scratch_path(spark, "access-log-rejects"))
 
 
+def run_whole_access_log_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return whole_access_log_table(read_table(spark, tables_dir, "access_lines"), "line")
+
+
 def run_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rejects(_lines(spark, tables_dir))
 

@@ -15,10 +15,12 @@ the Parquet scan, so row groups of other periods are skipped.
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Sequence
+from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
@@ -32,6 +34,7 @@ from signalworks.functions.durations import (
 from signalworks.operators.ranking import top_by
 from signalworks.sources.delimited import scan_delimited
 from signalworks.sources.tables import read_table, sql_over_views
+from signalworks.sources.text import scan_text_lines
 
 # The 16 columns of a call record, in file order, as declared over the delimited export.
 CALL_RECORD_SCHEMA = StructType(
@@ -190,6 +193,89 @@ def period_summary(raw: DataFrame, grain: str = "month", period: str | None = No
     return _summary(facts, ["period", "provider"]).select("period", "provider", *SUMMARY_COLUMNS)
 
 
+def range_summary(raw: DataFrame, grain: str, first: str, last: str) -> DataFrame:
+    """Provider summary for each day, month or year over the days ``first`` to ``last``, both included.
+
+    Months and years at the edges hold only the days in range, so totals of adjoining ranges
+    add up.  The text bounds hold for every ``yyyy-MM-dd`` day in range and reach the Parquet scan.
+    """
+    lo, hi = date.fromisoformat(first), date.fromisoformat(last)
+    day = F.col("called_date")
+    within = raw.filter(day.between(lo.isoformat(), hi.isoformat()))
+    return period_summary(within, grain)
+
+
+def peak_load(raw: DataFrame) -> DataFrame:
+    """The most calls that each provider had in progress at once on each day, and the first second of it.
+
+    Starts and ends are first added up per provider and second, so a day of the busiest provider
+    is at most 86,400 rows however many calls it has.  Each day opens at midnight with the calls
+    carried over from the days before, also when no call starts or ends on it.
+    """
+    calls = raw.filter(F.col("calling").isNotNull()).select(
+        "call_id", provider_of().alias("provider"), wall_clock("start_time").alias("start"), wall_clock("end_time").alias("end")
+    )
+    edges = F.array(
+        F.struct(F.col("start").alias("second"), F.lit(1).alias("change")),
+        F.struct(F.col("end").alias("second"), F.lit(-1).alias("change")),
+    )
+    changes = (
+        calls.filter("start < end").distinct()
+        .select("provider", F.inline(edges))
+        .groupBy("provider", "second").agg(F.sum("change").alias("change"))
+        .withColumn("day", F.to_date("second"))
+    )
+    by_day = Window.partitionBy("provider").orderBy("day")
+    days = changes.groupBy("provider", "day").agg(F.sum("change").alias("change")).select(
+        "provider", "day", F.sum("change").over(by_day).alias("open"), F.lead("day").over(by_day).alias("next_day")
+    )
+    # The days after this one, up to the next with a start or an end, begin with what is open now.
+    midnights = days.filter("open > 0").select(
+        "provider", F.explode(F.sequence(F.date_add("day", 1), "next_day")).alias("day"), F.col("open").alias("change")
+    )
+    midnights = midnights.select("provider", F.col("day").cast("timestamp_ntz").alias("second"), "change", "day")
+    levels = changes.unionByName(midnights).groupBy("provider", "day", "second").agg(F.sum("change").alias("change"))
+    level = F.sum("change").over(Window.partitionBy("provider", "day").orderBy("second"))
+    peaks = levels.select("day", "provider", "second", level.alias("calls")).groupBy("day", "provider").agg(
+        F.max("calls").alias("peak_calls"), F.min_by("second", F.struct(-F.col("calls"), "second")).alias("peak_time")
+    )
+    return peaks.filter("peak_calls > 0")
+
+
+def scan_call_lines(spark: SparkSession, path: str, sep: str = "|") -> DataFrame:
+    """Every line of delimited call files by the declared columns, with its number of ``fields``.
+
+    Missing, empty and unreadable fields are NULL; quotes are ordinary characters; no line is dropped.
+    """
+    parts = scan_text_lines(spark, path).select(F.split("value", re.escape(sep), -1).alias("parts"))
+    columns = [
+        F.nullif(F.get("parts", i), F.lit("")).try_cast(f.dataType).alias(f.name) for i, f in enumerate(CALL_RECORD_SCHEMA.fields)
+    ]
+    return parts.select(*columns, F.size("parts").alias("fields"))
+
+
+def file_intake(spark: SparkSession, files: str, table_path: str) -> DataFrame:
+    """Whole intake job: load delimited call files into a call table, then reconcile it per called date.
+
+    One row per date (unreadable dates together): lines, lines a field short, distinct calls, calls
+    without a length, and talk time.  The lines of all dates add up to the lines of the files.
+    """
+    scan_call_lines(spark, files).write.mode("overwrite").parquet(table_path)
+    table = spark.read.parquet(table_path)
+    calls = table.groupBy(calendar_day("called_date").alias("called_date"), "call_id").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(F.col("fields") == len(CALL_RECORD_SCHEMA) - 1).alias("short_lines"),
+        F.max(call_seconds("start_time", "end_time")).alias("seconds"),
+    )
+    return calls.groupBy("called_date").agg(
+        F.sum("lines").alias("lines"),
+        F.sum("short_lines").alias("short_lines"),
+        F.count("call_id").alias("calls"),
+        F.count_if(F.col("call_id").isNotNull() & F.col("seconds").isNull()).alias("untimed_calls"),
+        F.coalesce(F.sum("seconds"), F.lit(0).cast("long")).alias("total_seconds"),
+    )
+
+
 def top_callers(raw: DataFrame, provider: str, n: int = 10, forwarded_only: bool = False, period: str | None = None) -> DataFrame:
     """A provider's subscribers with the most distinct calls: phone_number, call_count."""
     facts = call_facts(raw, period=period, provider=provider, forwarded_only=forwarded_only)
@@ -409,6 +495,14 @@ def run_yearly_provider_summary(spark: SparkSession, tables_dir: str) -> DataFra
     return period_summary(_calls(spark, tables_dir), "year")
 
 
+def run_range_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return range_summary(_calls(spark, tables_dir), "month", "2023-02-15", "2024-11-14")
+
+
+def run_peak_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return peak_load(_calls(spark, tables_dir))
+
+
 def run_consumer_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return consumer_summary(_calls(spark, tables_dir), DEFAULT_PROVIDER)
 

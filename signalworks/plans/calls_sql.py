@@ -35,6 +35,7 @@ PROVIDER_SUMMARY_2024_SQL = _summary("provider", "year(day) = 2024")
 MONTHLY_PROVIDER_SUMMARY_SQL = _summary("strftime(day, '%Y-%m') AS period, provider", "day IS NOT NULL")
 YEARLY_PROVIDER_SUMMARY_SQL = _summary("strftime(day, '%Y') AS period, provider", "day IS NOT NULL")
 DAILY_PROVIDER_SUMMARY_SQL = _summary("strftime(day, '%Y-%m-%d') AS period, provider", "day IS NOT NULL")
+RANGE_SUMMARY_SQL = _summary("strftime(day, '%Y-%m') AS period, provider", "day BETWEEN '2023-02-15' AND '2024-11-14'")
 CONSUMER_SUMMARY_SQL = _summary("calling AS phone_number", "provider = '55503'", calls=False)
 FORWARDED_PROVIDER_SUMMARY_SQL = _summary("provider", "fwd")
 FORWARDED_CONSUMER_SUMMARY_SQL = _summary("calling AS phone_number", "provider = '55503' AND fwd")

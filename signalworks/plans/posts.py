@@ -5,8 +5,7 @@ so reports that speak of posts keep one row per id first.  That de-duplication i
 one shuffle of whole posts; the joins and counts that follow run on the same hash
 partitioning of ``id`` or on small partial aggregates.
 
-The sentiment lexicon is a small fixed dictionary.  It is broadcast only after a count
-proves it small, so the token join never shuffles the posts.
+The sentiment lexicon is a small dictionary, which Spark broadcasts while its files are small.
 """
 
 from __future__ import annotations
@@ -31,7 +30,8 @@ from signalworks.functions.text import (
     space_tokens,
     whitespace_tokens,
 )
-from signalworks.operators.ranking import top_by
+from signalworks.operators.ranking import rank_within, top_by
+from signalworks.sources.delimited import scan_lexicon
 from signalworks.sources.json import nested_select, scan_json_inferred
 from signalworks.sources.tables import read_table
 from signalworks.sources.versioned import put_buckets, read_current
@@ -83,16 +83,22 @@ POST_FIELDS = [f.name for f in POST_SCHEMA.fields]
 TRACKED_KEYWORDS = ["topic3", "spark_tips", "dataeng"]
 
 
-def unique_posts(posts: DataFrame, with_text: bool = True) -> DataFrame:
-    """One row per post id (copies are the same post); with_text drops posts without text.
+def newest_copies(posts: DataFrame) -> DataFrame:
+    """One row per post id: the copy with the latest time, on a tie the one with the greatest text.
 
-    Ids are never NULL; saying so up front keeps the plans that join posts back to their
-    own scores identical on both sides, so Spark shuffles the posts only once.
+    Copies that still tie are told apart by their repost, so the same copy stays however the
+    rows are partitioned.  Ids are never NULL; saying so up front keeps the plans that join posts
+    back to their own scores identical on both sides, so Spark shuffles the posts only once.
     """
-    df = posts.filter(F.col("id").isNotNull())
-    if with_text:
-        df = df.filter(F.col("text").isNotNull())
-    return df.dropDuplicates(["id"])
+    order = [F.col("timestamp_ms").try_cast("long").desc_nulls_last(), F.col("text").desc_nulls_last()]
+    if "retweeted_status" in posts.columns:
+        order += [F.col("retweeted_status.retweet_count").desc_nulls_last(), F.col("retweeted_status.id").desc_nulls_last()]
+    return rank_within(posts.filter(F.col("id").isNotNull()), ["id"], order, 1, "_copy").drop("_copy")
+
+
+def unique_posts(posts: DataFrame) -> DataFrame:
+    """One row per post id with a text (copies are the same post)."""
+    return newest_copies(posts.filter(F.col("text").isNotNull()))
 
 
 def score_tokens(tokens: DataFrame, lexicon: DataFrame, token_col: str = "token") -> DataFrame:
@@ -129,6 +135,28 @@ def lexicon_lookup(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
     return words.join(lex, F.col("word") == F.col("w"), "left").select("word", "score")
 
 
+def word_impact(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """How often each lexicon entry occurs in the posts, in how many of them, and its total effect on sentiment.
+
+    Unused entries stay, with zeros; all impacts add up to the sentiment of all posts.
+    """
+    newest = newest_copies(posts).select("id", whitespace_tokens(F.lower("text")).alias("tokens"))
+    found = explode_values(newest, F.col("tokens"), "word", "id").join(lexicon.select("word"), "word")
+    uses = found.groupBy("word", "id").agg(F.count(F.lit(1)).alias("n")).groupBy("word").agg(
+        F.sum("n").alias("occurrences"), F.count(F.lit(1)).alias("posts")
+    )
+    none = F.lit(0).cast("long")
+    out = lexicon.join(uses, "word", "left").select(
+        "word", "score", F.coalesce("occurrences", none).alias("occurrences"), F.coalesce("posts", none).alias("posts")
+    )
+    return out.withColumn("impact", F.col("score") * F.col("occurrences"))
+
+
+def word_impact_of_file(posts: DataFrame, lexicon_path: str) -> DataFrame:
+    """``word_impact`` of the tab-separated lexicon file at ``lexicon_path``."""
+    return word_impact(posts, scan_lexicon(posts.sparkSession, lexicon_path))
+
+
 def hashtag_tokens(posts: DataFrame, compat: bool = False) -> DataFrame:
     """One row per hashtag occurrence in the distinct posts' texts (entities are not used)."""
     return explode_values(unique_posts(posts), hashtags("text", compat), "hashtag")
@@ -184,13 +212,13 @@ def user_names(posts: DataFrame, n: int = 10) -> DataFrame:
     """
     ids = posts.filter(F.col("id").isNotNull()).select("id").distinct().orderBy("id").limit(n)
     picked = posts.join(F.broadcast(ids), "id", "left_semi")
-    return nested_select(picked.select("id", "user").dropDuplicates(["id"]), ["user.name"], n, names=["user_name"])
+    return nested_select(newest_copies(picked), ["user.name"], n, names=["user_name"])
 
 
 def post_json(posts: DataFrame) -> DataFrame:
     """One JSON object per distinct post id holding the declared fields (NULL fields omitted)."""
     present = [c for c in POST_FIELDS if c in posts.columns]
-    return posts.dropDuplicates(["id"]).select("id", F.to_json(F.struct(*present)).alias("json"))
+    return newest_copies(posts).select("id", F.to_json(F.struct(*present)).alias("json"))
 
 
 def archive_posts(posts: DataFrame, archive_dir: str, buckets: int = 64) -> str:

@@ -159,6 +159,35 @@ def product_reviews(records: DataFrame) -> DataFrame:
     return _explode_list(records, "reviews", "review")
 
 
+def category_report(records: DataFrame) -> DataFrame:
+    """Products, reviews and average rating of every category at every level of the category tree.
+
+    A category line ``|A|B|C`` counts for ``|A``, ``|A|B`` and ``|A|B|C``, once per product.  The
+    average is over the whole numbers after ``rating:`` in the products' review lines.
+    """
+    parts = F.transform("categories", lambda c: F.split(c, r"\|", -1))
+    levels = F.transform(
+        parts, lambda p: F.transform(F.sequence(F.lit(2), F.size(p)), lambda n: F.array_join(F.slice(p, 1, n), "|"))
+    )
+    ratings = F.transform("reviews", lambda r: F.regexp_extract(r, r"rating:\s*([0-9]+)", 1).try_cast("long"))
+    rated = records.select(
+        F.array_distinct(F.flatten(levels)).alias("names"),
+        F.size("reviews").cast("long").alias("reviews"),
+        F.array_compact(ratings).alias("ratings"),
+    ).select(
+        "names", "reviews", F.size("ratings").alias("rated"),
+        F.aggregate("ratings", F.lit(0).cast("long"), lambda total, r: total + r).alias("stars"),
+    )
+    named = explode_values(rated, F.col("names"), "category", "reviews", "rated", "stars")
+    totals = named.groupBy("category").agg(
+        F.count(F.lit(1)).alias("products"),
+        F.sum("reviews").alias("reviews"),
+        F.try_divide(F.sum("stars"), F.sum("rated")).alias("avg_rating"),
+    )
+    depth = F.length("category") - F.length(F.replace("category", F.lit("|"), F.lit("")))
+    return totals.select("category", depth.alias("depth"), "products", "reviews", "avg_rating")
+
+
 def catalog_tables(spark: SparkSession, catalog_path: str, out_dir: str, sep: str = CATALOG_RECORD_SEPARATOR) -> DataFrame:
     """Whole catalogue job: read files as blank-line-separated records, write four tables, return items.
 
@@ -238,6 +267,16 @@ def similar_groups(records: DataFrame) -> DataFrame:
     return groups.select(F.col("node").alias("asin"), F.col("label").alias("group_asin"))
 
 
+def link_rank(records: DataFrame, damping: float = 0.85, tolerance: float = 5e-4) -> DataFrame:
+    """PageRank of every product in the network of similar-product lists: asin, rank (summing to 1)."""
+    from signalworks.operators.graph import page_rank
+
+    named = records.filter("asin <> ''")
+    links = explode_values(named, F.col("similar"), "dst", F.col("asin").alias("src"))
+    nodes = named.select(F.col("asin").alias("node")).unionByName(links.select(F.col("dst").alias("node")))
+    return page_rank(nodes, links, damping, tolerance).select(F.col("node").alias("asin"), "rank")
+
+
 # ---- jobs over a folder of tables -------------------------------------------------
 
 
@@ -282,3 +321,11 @@ def run_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_similar_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return similar_groups(_records(spark, tables_dir))
+
+
+def run_category_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return category_report(_records(spark, tables_dir))
+
+
+def run_link_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return link_rank(_records(spark, tables_dir))

@@ -34,3 +34,24 @@ WITH l AS (SELECT unnest(string_split(block, {_CRLF})) AS line FROM product_bloc
 SELECT word, count(*)::BIGINT AS occurrences
 FROM (SELECT unnest(list_filter(string_split(line, ' '), lambda x: x <> '')) AS word FROM l) GROUP BY word
 """
+CATEGORY_REPORT_SQL = f"""
+WITH l AS (
+  SELECT row_number() OVER () AS r, ln
+  FROM (SELECT DISTINCT string_split(block, {_CRLF}) AS ln FROM product_blocks)
+  WHERE len(list_filter(ln, lambda x: starts_with(x, 'Id:'))) > 0),
+s AS (
+  SELECT r, ln, list_position(list_transform(ln, lambda x: starts_with(ltrim(x, ' '), 'categories:')), true) AS c,
+         list_position(list_transform(ln, lambda x: starts_with(ltrim(x, ' '), 'reviews:')), true) AS v FROM l),
+reviews AS (
+  SELECT r, count(*) AS n, sum(TRY_CAST(regexp_extract(x, 'rating:\\s*([0-9]+)', 1) AS BIGINT)) AS stars,
+         count(TRY_CAST(regexp_extract(x, 'rating:\\s*([0-9]+)', 1) AS BIGINT)) AS rated
+  FROM (SELECT r, unnest(ln[v + 1:]) AS x FROM s WHERE v > 0) WHERE contains(x, 'rating:') GROUP BY r),
+parts AS (
+  SELECT r, string_split(trim(x, ' '), '|') AS p
+  FROM (SELECT r, unnest(ln[c + 1:]) AS x FROM s WHERE c > 0) WHERE starts_with(ltrim(x, ' '), '|')),
+named AS (
+  SELECT DISTINCT r, array_to_string(p[:k], '|') AS category, (k - 1)::INT AS depth
+  FROM (SELECT r, p, unnest(range(2, len(p) + 1)) AS k FROM parts))
+SELECT category, depth, count(*) AS products, coalesce(sum(n), 0)::BIGINT AS reviews, sum(stars) / sum(rated) AS avg_rating
+FROM named LEFT JOIN reviews USING (r) GROUP BY category, depth
+"""

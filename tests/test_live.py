@@ -1,23 +1,47 @@
-from pyspark.sql import functions as F
-
 from signalworks.plans.posts import POST_SCHEMA
 from signalworks.streaming import live
-from signalworks.streaming import posts as sp
 from signalworks.streaming.staging import run_to_end
 from tests.oracle import rows_of
 
 
-def test_watermarked_counts_equal_staged_counts_for_in_order_input(spark, small_dir, tmp_path):
-    posts = spark.read.parquet(f"{small_dir}/posts.parquet")
-    landing = tmp_path / "in"
-    ordered = posts.withColumn("_t", F.col("timestamp_ms").cast("long")).orderBy("_t").drop("_t")
-    ordered.coalesce(1).write.parquet(str(landing / "a"))
-    # A row far past the data closes every real window (made up for the test).
-    flush = spark.createDataFrame([(0, "flush", "x", "4102444800000", "en", 0, None, None, None)], POST_SCHEMA)
-    flush.coalesce(1).write.parquet(str(landing / "b"))
-    stream = spark.readStream.schema(POST_SCHEMA).option("recursiveFileLookup", "true").option("maxFilesPerTrigger", "1").parquet(str(landing))
-    out = str(tmp_path / "out")
-    run_to_end(live.write_append(live.live_word_counts(stream), out, str(tmp_path / "ck")))
-    got = rows_of(spark.read.parquet(out))
-    want = rows_of(sp.final_word_counts(sp.word_partials(posts)))
-    assert got == want
+def _land(spark, folder, name, rows):
+    """Land one file of posts made up for the test, given as (epoch second, text)."""
+    posts = [{"id": i, "text": text, "timestamp_ms": str(second * 1000)} for i, (second, text) in enumerate(rows)]
+    spark.createDataFrame(posts, POST_SCHEMA).coalesce(1).write.parquet(str(folder / name))
+
+
+def _stream(spark, folder):
+    reader = spark.readStream.schema(POST_SCHEMA).option("recursiveFileLookup", "true").option("maxFilesPerTrigger", "1")
+    return reader.parquet(str(folder))
+
+
+def _rows(spark, path):
+    return rows_of(spark.read.option("recursiveFileLookup", "true").parquet(str(path)).select("window_start", "word", "occurrences"))
+
+
+def test_closed_seconds_are_emitted_once_and_late_words_kept(spark, tmp_path):
+    landing, work = tmp_path / "in", tmp_path / "work"
+    _land(spark, landing, "a", [(100, "x y x"), (105, None)])
+    run_to_end(live.live_word_counts(_stream(spark, landing), str(work), lateness=10))
+    assert _rows(spark, work / "closed") == []
+
+    _land(spark, landing, "b", [(100, "x"), (111, "z")])  # 111 closes second 100 after this batch
+    run_to_end(live.live_word_counts(_stream(spark, landing), str(work), lateness=10))
+    assert _rows(spark, work / "closed") == [(100, "x", 3), (100, "y", 1)]
+
+    _land(spark, landing, "c", [(100, "x"), (102, "w")])
+    total = live.count_to_end(_stream(spark, landing), str(work), lateness=10)
+    assert _rows(spark, work / "late") == [(100, "x", 1)]
+    assert _rows(spark, work / "closed_at_end") == [(102, "w", 1), (111, "z", 1)]
+    everything = [(100, "x", 4), (100, "y", 1), (102, "w", 1), (111, "z", 1)]
+    assert rows_of(total) == everything
+
+    _land(spark, landing, "d", [(111, "z"), (300, "v")])  # second 111 closed when the input ended
+    total = live.count_to_end(_stream(spark, landing), str(work), lateness=10)
+    assert _rows(spark, work / "late") == [(100, "x", 1), (111, "z", 1)]
+    assert rows_of(total) == [*everything[:3], (111, "z", 2), (300, "v", 1)]
+
+
+def test_no_posts_give_no_counts(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    assert live.count_to_end(_stream(spark, tmp_path / "in"), str(tmp_path / "work")).count() == 0
