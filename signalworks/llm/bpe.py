@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 import struct
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
 from itertools import compress, pairwise
@@ -21,11 +21,26 @@ import sentencepiece
 SPACE = "▁"  # stands for a blank inside pieces
 # A blank after another character never lies inside a piece, so text can be cut before it.
 CHUNKS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-# The latest short chunks are remembered with their tokens, by each worker process.
-CACHED_CHUNKS = 300_000
+# Short chunks are remembered with their tokens, by each worker process.
+CACHED_CHUNKS = 500_000
 CACHED_CHARS = 32
 
 
+class Remembered(dict):
+    """Results of a function of a chunk, kept for short chunks; all are forgotten once there are too many."""
+
+    def __init__(self, function: Callable[[str], int | bytes]):
+        self.function = function
+
+    def __missing__(self, chunk: str) -> int | bytes:
+        result = self.function(chunk)
+        if len(chunk) <= CACHED_CHARS:
+            if len(self) >= CACHED_CHUNKS:
+                self.clear()
+            self[chunk] = result
+        return result
+
+
 def merges(text: str, ranks: dict[str, float]) -> list[int]:
     """Join the adjacent pair of lowest rank, again and again; returns where each joined right part began.
 
@@ -172,10 +187,11 @@ class PieceModel:
             raise ValueError("a BPE model with byte fallback and without user-defined or unused pieces is needed")
         if any(SPACE in p.lstrip(SPACE) or not self.ids.keys() >= set(p) for p in self.ids):
             raise ValueError("a piece holds a blank after another character, or a character that is no piece")
-        self.packed = {p: (struct.pack("<I", i), struct.pack("<I", len(p.encode()))) for p, i in self.ids.items()}
+        self.packed = {p: struct.pack("<I", i) for p, i in self.ids.items()}
+        self.sizes = np.ones(sp.vocab_size(), np.int64)  # bytes that each id stands for
+        self.sizes[list(self.ids.values())] = [len(p.encode()) for p in self.ids]
         self.letters = frozenset(p for p in self.ids if len(p) == 1)
-        self._short_count = lru_cache(CACHED_CHUNKS)(self._count)
-        self._short_encode = lru_cache(CACHED_CHUNKS)(self._encode)
+        self.counts, self.encoded = Remembered(self._count), Remembered(self._encode)
 
     def _count(self, chunk: str) -> int:
         symbols = len(chunk)
@@ -185,30 +201,26 @@ class PieceModel:
 
     def count(self, text: str) -> int:
         """Number of tokens: the symbols at first, less one for each merge.  No ids are looked up."""
-        chunks, short = CHUNKS.findall(self.normaliser(text)[0]), self._short_count
-        return sum([short(c) if len(c) <= CACHED_CHARS else self._count(c) for c in chunks])
+        return sum(map(self.counts.__getitem__, CHUNKS.findall(self.normaliser(text)[0])))
 
-    def _encode(self, chunk: str) -> tuple[bytes, bytes]:
+    def _encode(self, chunk: str) -> bytes:
         begins = bytearray(b"\1") * len(chunk)
         for middle in merges(chunk, self.ranks):
             begins[middle] = 0
         starts = [*compress(range(len(chunk)), begins), len(chunk)]
-        found = [self.packed.get(chunk[a:b]) or self._as_bytes(chunk[a:b]) for a, b in pairwise(starts)]
-        return b"".join([i for i, _ in found]), b"".join([s for _, s in found])
+        return b"".join([self.packed.get(chunk[a:b]) or self._as_bytes(chunk[a:b]) for a, b in pairwise(starts)])
 
-    def _as_bytes(self, letter: str) -> tuple[bytes, bytes]:
+    def _as_bytes(self, letter: str) -> bytes:
         """A character that is no piece, as one id for each of its bytes."""
         raw = letter.encode()
-        return struct.pack(f"<{len(raw)}I", *[self.byte_ids[x] for x in raw]), struct.pack("<I", 1) * len(raw)
+        return struct.pack(f"<{len(raw)}I", *[self.byte_ids[x] for x in raw])
 
     def encode(self, text: str) -> tuple[bytes, np.ndarray]:
         """Ids as little-endian unsigned 32-bit integers, and for each the first byte in ``text`` and that after its last."""
         normal, source = self.normaliser(text)
-        short = self._short_encode
-        found = [short(c) if len(c) <= CACHED_CHARS else self._encode(c) for c in CHUNKS.findall(normal)]
-        ends = np.cumsum(np.frombuffer(b"".join(s for _, s in found), "<u4"), dtype=np.int64)
-        bounds = source[np.concatenate([[0], ends])]
-        return b"".join(i for i, _ in found), np.stack([bounds[:-1], bounds[1:]], axis=1)
+        ids = b"".join(map(self.encoded.__getitem__, CHUNKS.findall(normal)))
+        bounds = source[np.cumsum(np.concatenate([[0], self.sizes[np.frombuffer(ids, "<u4")]]))]
+        return ids, np.stack([bounds[:-1], bounds[1:]], axis=1)
 
 
 @lru_cache(maxsize=2)
