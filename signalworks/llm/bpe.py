@@ -13,6 +13,7 @@ from collections.abc import Callable, Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
 from itertools import compress, pairwise
+from math import inf
 from operator import add
 
 import numpy as np
@@ -72,6 +73,21 @@ def merges(text: str, ranks: dict[str, float]) -> list[int]:
     return joined
 
 
+def short_pieces(chunk: str, ranks: dict[str, float]) -> list[str]:
+    """The pieces that ``merges`` leaves, for a short chunk: looking through all pairs beats a heap there."""
+    parts = list(chunk)
+    found = [ranks.get(pair, inf) for pair in map(add, parts, parts[1:])]
+    while found and (lowest := min(found)) < inf:
+        at = found.index(lowest)
+        del found[at]
+        parts[at] += parts.pop(at + 1)
+        if at:
+            found[at - 1] = ranks.get(parts[at - 1] + parts[at], inf)
+        if at < len(found):
+            found[at] = ranks.get(parts[at] + parts[at + 1], inf)
+    return parts
+
+
 def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
     """Field numbers and values of a protocol buffer message."""
     at = 0
@@ -204,11 +220,14 @@ class PieceModel:
         return sum(map(self.counts.__getitem__, CHUNKS.findall(self.normaliser(text)[0])))
 
     def _encode(self, chunk: str) -> bytes:
-        begins = bytearray(b"\1") * len(chunk)
-        for middle in merges(chunk, self.ranks):
-            begins[middle] = 0
-        starts = [*compress(range(len(chunk)), begins), len(chunk)]
-        return b"".join([self.packed.get(chunk[a:b]) or self._as_bytes(chunk[a:b]) for a, b in pairwise(starts)])
+        if len(chunk) <= CACHED_CHARS:
+            parts = short_pieces(chunk, self.ranks)
+        else:
+            begins = bytearray(b"\1") * len(chunk)
+            for middle in merges(chunk, self.ranks):
+                begins[middle] = 0
+            parts = [chunk[a:b] for a, b in pairwise([*compress(range(len(chunk)), begins), len(chunk)])]
+        return b"".join([self.packed.get(p) or self._as_bytes(p) for p in parts])
 
     def _as_bytes(self, letter: str) -> bytes:
         """A character that is no piece, as one id for each of its bytes."""

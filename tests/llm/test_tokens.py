@@ -6,6 +6,7 @@ import pytest
 import sentencepiece
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from signalworks.llm import bpe, pieces, tokens
 from tests.llm.rows import documents, texts
@@ -71,3 +72,12 @@ def test_odd_rows(spark):
     assert {r.n_tokens for r in counted.filter("text is null or text = ''").collect()} == {0}
     assert {tuple(r.x) for r in encoded.filter("text is null").select(pieces.unpacked(encoded["ids"]).alias("x")).collect()} == {(1, 2)}
     assert pieces.with_ids(docs.limit(0), tokens.tokenizer_path()).count() == 0
+    again = pieces.with_ids(docs, tokens.tokenizer_path(), decoded_col="again").withColumn("apart", pieces.decoded(F.col("ids"), tokens.tokenizer_path()))
+    assert again.filter("again is null or again <> apart").count() == 0
+
+
+def test_remembered_chunks_are_forgotten_when_too_many(monkeypatch):
+    monkeypatch.setattr(bpe, "CACHED_CHUNKS", 3)
+    sizes = bpe.Remembered(len)
+    assert [sizes[c] for c in ("a", "bb", "a", "ccc", "dddd", "x" * 99, "a")] == [1, 2, 1, 3, 4, 99, 1]
+    assert {*sizes} == {"dddd", "a"}
