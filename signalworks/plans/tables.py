@@ -54,6 +54,11 @@ def read_member_files(spark: SparkSession, path: str, value_col: str, sep: str =
     return spark.read.schema(f"name STRING, {value_col} STRING").option("sep", sep).option("header", str(header).lower()).csv(path)
 
 
+def member_file_scores(spark: SparkSession, ages_path: str, scores_path: str) -> DataFrame:
+    """Ages and scores joined from two comma-separated files with a header; a short row has no number."""
+    return member_age_scores(read_member_files(spark, ages_path, "age"), read_member_files(spark, scores_path, "score"))
+
+
 # ---- keyed table loads -------------------------------------------------------------
 
 

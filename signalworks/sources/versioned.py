@@ -67,18 +67,19 @@ def put_buckets(
     """
     base = root.rstrip("/")
     version = "r" + new_version_name()
-    touched = fresh.select(bucket_of(key(fresh), buckets).alias("bucket")).distinct()
     current = read_current(spark, base, fmt)
     old = None
     if current is not None:
-        old = current.withColumn("_b", bucket_of(key(current), buckets)).join(
-            F.broadcast(touched.withColumnRenamed("bucket", "_b")), "_b", "left_semi"
-        ).drop("_b")
+        touched = fresh.select(bucket_of(key(fresh), buckets).alias("_b")).distinct()
+        old = current.withColumn("_b", bucket_of(key(current), buckets)).join(F.broadcast(touched), "_b", "left_semi").drop("_b")
     merged = merge(fresh, old)
-    # Merged rows are unique per key, so buckets are even; one task per bucket keeps the
-    # number of files proportional to the number of buckets.
+    # Tasks follow the size of the data: a large bucket is written by several, small ones share one.
     out = merged.withColumn("bucket", bucket_of(key(merged), buckets)).withColumn("v", F.lit(version))
-    out = out.repartition(buckets, "bucket")
-    out.write.mode("append").partitionBy("bucket", "v").format(fmt).save(f"{base}/rows")
-    touched.withColumn("v", F.lit(version)).write.mode("append").parquet(f"{base}/commits")
+    out.hint("rebalance", "bucket").write.mode("append").partitionBy("bucket", "v").format(fmt).save(f"{base}/rows")
+    _, rows, fs = _fs(spark, f"{base}/rows")
+    if not any(entry.isDirectory() for entry in fs.listStatus(rows)):
+        return version  # no rows yet, so nothing to commit
+    # The written folders name the buckets, so ``fresh`` is not computed again for them.
+    written = spark.read.format(fmt).load(f"{base}/rows").filter(F.col("v") == version).select("bucket", "v").distinct()
+    written.write.mode("append").parquet(f"{base}/commits")
     return version

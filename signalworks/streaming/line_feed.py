@@ -14,6 +14,7 @@ slice, as Arrow record batches.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, InputPartition
@@ -29,21 +30,26 @@ def _filesystem(path: str):
     return fs.LocalFileSystem(), path
 
 
+@lru_cache(maxsize=100_000)
+def _row_count(root: str, file: str, size: int, changed: int | None) -> int:
+    """Rows of a feed file, from its footer; remembered while the file keeps its size and time."""
+    import pyarrow.parquet as pq
+
+    filesystem, _ = _filesystem(root)
+    with filesystem.open_input_file(file) as handle:
+        return pq.ParquetFile(handle).metadata.num_rows
+
+
 def _feed_files(path: str, glob: str) -> list[tuple[str, int]]:
-    """(file, row count) of the feed's Parquet files in name order, from footers only."""
+    """(file, row count) of the feed's Parquet files in name order; only new files are opened."""
     import fnmatch
 
-    import pyarrow.parquet as pq
     from pyarrow import fs as pafs
 
     filesystem, root = _filesystem(path)
     infos = filesystem.get_file_info(pafs.FileSelector(root, recursive=True))
-    files = sorted(i.path for i in infos if i.type == pafs.FileType.File and fnmatch.fnmatch(i.base_name, glob))
-    out = []
-    for f in files:
-        with filesystem.open_input_file(f) as handle:
-            out.append((f, pq.ParquetFile(handle).metadata.num_rows))
-    return out
+    files = sorted((i for i in infos if i.type == pafs.FileType.File and fnmatch.fnmatch(i.base_name, glob)), key=lambda i: i.path)
+    return [(i.path, _row_count(path, i.path, i.size, i.mtime_ns)) for i in files]
 
 
 @dataclass

@@ -30,3 +30,13 @@ def test_batch_read_equals_streamed_lines(spark, sf_dir, tmp_path):
         spark, line_feed.stream_line_feed(spark, sf_dir, column="line", glob="log_lines.parquet", rows_per_partition=700), str(tmp_path / "w")
     )
     assert rows_of(batch) == rows_of(streamed)
+
+
+def test_only_new_feed_files_are_opened(spark, tmp_path):
+    feed = str(tmp_path / "feed")
+    spark.range(10).selectExpr("'x' value").coalesce(1).write.parquet(f"{feed}/f1")
+    line_feed._feed_files(feed, "*.parquet")
+    before = line_feed._row_count.cache_info().misses
+    spark.range(5).selectExpr("'y' value").coalesce(1).write.parquet(f"{feed}/f2")
+    assert [n for _, n in line_feed._feed_files(feed, "*.parquet")] == [10, 5]
+    assert line_feed._row_count.cache_info().misses == before + 1

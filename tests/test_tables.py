@@ -84,3 +84,33 @@ def test_archive_keeps_one_line_per_hot_id(spark, tmp_path):
     df = spark.createDataFrame(rows, posts.POST_SCHEMA).repartition(4)
     out = posts.read_archive(spark, posts.archive_posts(df, str(tmp_path / "a")))
     assert sorted(r.id for r in out.collect()) == [1, 2]
+
+
+def test_member_files_with_short_rows_and_bad_numbers(spark, tmp_path):
+    # Names and numbers are made up for this test.
+    (tmp_path / "ages.csv").write_text('name,age\nann,31\nbob\n"lee, jo",x7\nann,40\n')
+    (tmp_path / "scores.csv").write_text('name,score\nann,5\nbob,n/a\n"lee, jo",9\nzoe,1\n')
+    got = tables.member_file_scores(spark, str(tmp_path / "ages.csv"), str(tmp_path / "scores.csv"))
+    assert {tuple(r) for r in got.collect()} == {("ann", 31, 5), ("ann", 40, 5), ("bob", None, None), ("lee, jo", None, 9)}
+
+
+def test_large_buckets_are_written_by_several_tasks(spark, tmp_path):
+    root, key = str(tmp_path / "store"), "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    cells = spark.range(40_000).selectExpr("cast(id as string) row_key", "'a' family", "'b' qualifier", "sha2(cast(id as string), 512) value", "1L version")
+    spark.conf.set(key, "256k")
+    try:
+        tables.store_put(spark, root, cells, buckets=1)
+    finally:
+        spark.conf.unset(key)
+    assert len(list((tmp_path / "store" / "rows").rglob("*.parquet"))) > 1
+    assert tables.read_store(spark, root).exceptAll(cells).count() == 0 and tables.read_store(spark, root).count() == 40_000
+
+
+def test_an_empty_put_leaves_a_readable_store(spark, tmp_path):
+    root, none = str(tmp_path / "store"), spark.createDataFrame([], tables.CELL_SCHEMA)
+    tables.store_put(spark, root, none)
+    assert tables.read_store(spark, root).count() == 0
+    one = spark.createDataFrame([("1", "a", "b", "x", 1)], tables.CELL_SCHEMA)
+    for cells in (one, none):
+        tables.store_put(spark, root, cells)
+        assert rows_of(tables.read_store(spark, root)) == [("1", "a", "b", "x", 1)]
