@@ -44,5 +44,6 @@ TOKEN_LENGTHS_SQL = _POSTS + (
 POST_USER_NAMES_SQL = "SELECT DISTINCT ON (id) id, \"user\".name AS user_name FROM posts ORDER BY id LIMIT 10"
 POSTS_JSON_SCAN_SQL = (
     "SELECT DISTINCT ON (id) id, text, timestamp_ms, \"user\".screen_name AS screen_name, "
-    "retweeted_status.id AS retweeted_id FROM posts"
+    "retweeted_status.id AS retweeted_id FROM posts "
+    "ORDER BY id, timestamp_ms::BIGINT DESC, posts.text DESC NULLS LAST"
 )
