@@ -150,12 +150,19 @@ SITE_RULES = (
     Rule("block", "net", "/es/"),
     Rule("block", "net", "/fr/"),
 )
-# Hosts that sell pills, bets or adult content, or only farm links.
-BLOCKED_HOSTS = ("adult-x.example.net", "cheap-pills.example.com", "free-bets.example.com", "spam-farm.example.org")
+# What the names of sites that advertise, sell pills, bets or adult content, or only farm links
+# give away: some words anywhere in a name, others only as a word of their own.
+UNWANTED_NAME = r"casino|porn|viagra|(?<![a-z0-9])(?:ads|adult|bets?|betting|pills|poker|sex|spam|xxx)(?![a-z0-9])"
+
+
+def unwanted_hosts(pages: DataFrame, url_col: str = "url") -> DataFrame:
+    """``key``: every domain of the pages whose own label, the part before its first dot, has an unwanted name."""
+    hosts = pages.select(url_host(F.col(url_col)).alias("host")).distinct()
+    domains = hosts.select(F.explode(host_and_parents(F.col("host"))).alias("key")).distinct()
+    return domains.filter(F.substring_index("key", ".", 1).rlike(UNWANTED_NAME))
 
 
 def run_url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every page with its host, path, the rule that fits it and whether it may be used."""
     pages = read_table(spark, tables_dir, "pages").select("page_id", "url")
-    hosts = spark.createDataFrame([(h,) for h in BLOCKED_HOSTS], "key string")
-    return with_verdict(pages, SITE_RULES, hosts).select("page_id", "host", "path", "rule", "verdict")
+    return with_verdict(pages, SITE_RULES, unwanted_hosts(pages)).select("page_id", "host", "path", "rule", "verdict")

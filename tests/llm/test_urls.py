@@ -17,14 +17,26 @@ def expected(url, rules, blocked):
     return host, path, None, "block" if parents & set(blocked) else "allow"
 
 
-@pytest.mark.parametrize("where", ["sf0.01", "odd"])
+# The sites of the tables that no page should come from; they stand under several endings.
+SITES = ("ads-track", "adult-x", "casino-win", "cheap-pills", "free-bets", "spam-farm")
+BLOCKED = [f"{site}.example.{end}" for site in SITES for end in ("com", "net", "org")]
+
+
+@pytest.mark.parametrize("where", ["sf0.001", "sf0.01", "sf0.1", "odd"])
 def test_pages(spark, data_root, where):
     pages = spark.read.parquet(f"{data_root}/{where}/pages.parquet").collect()
     got = {r.page_id: tuple(r)[1:] for r in urls.run_url_verdicts(spark, f"{data_root}/{where}").collect()}
-    assert got == {r.page_id: expected(r.url, urls.SITE_RULES, urls.BLOCKED_HOSTS) for r in pages}
+    assert got == {r.page_id: expected(r.url, urls.SITE_RULES, BLOCKED) for r in pages}
     assert {v[3] for v in got.values()} == {"allow", "block"}
 
 
+def test_unwanted_hosts_come_from_the_pages(spark):
+    # Made up for the test.
+    hosts = ["m.Free-Bets.example.net", "www.free-bets.example.net", "onlinecasino.example", "a.b.xxx", "betsy.example", "roads.example", "spamalot.example", ""]
+    pages = spark.createDataFrame([(f"http://{h}/p",) for h in hosts] + [(None,)], "url string")
+    assert sorted(r.key for r in urls.unwanted_hosts(pages).collect()) == ["free-bets.example.net", "onlinecasino.example", "xxx"]
+
+
 def test_cascade_is_exact_over_its_universe(spark, monkeypatch):
     # Small filters make many mistakes, so that every level has some to pass on.
     monkeypatch.setattr(urls, "BITS_PER_KEY", 3)
