@@ -29,13 +29,15 @@ IP_ADDRESS = rf"(?<![\d.])(?:{OCTET}\.){{3}}{OCTET}(?!\d|\.\d)"
 PHONE = r"(?<![\d+])\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,3}(?!\d)"
 CARD = r"(?<![\d.])\d(?:[ -]?\d){12,18}(?![\d.]\d|\d)"
 ACCESS_KEY = r"\bA(?:KI|SI)A[A-Z0-9]{16}\b"
-ASSIGNED = r"\b(?:password|passwd|secret|token|api_key)\s{0,2}[=:]\s{0,2}[\"']?"
+# Also at the end of a longer name, such as ``DB_PASSWORD`` or ``accessToken``, and of a quoted one.
+ASSIGNED = r"(?i:password|passwd|secret|token|api[_-]?key)[\"']?\s{0,2}[=:]\s{0,2}[\"']?"
 SECRET = ASSIGNED + r"[A-Za-z0-9_+/-]{8,}"
 MALE_TITLES = r"Mr|Herr|Monsieur|Señor|Sr|г-н|Κος"
 FEMALE_TITLES = r"Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|г-жа|Κα"
 PERSON = rf"(?<!\p{{L}})(?:{MALE_TITLES}|{FEMALE_TITLES})\.? \p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?"
-# Nothing is found inside a word, which also spares most places the seven attempts.
-ENTITY = r"(?<![\p{L}\p{N}])(?:" + "|".join((SECRET, EMAIL, IP_ADDRESS, PHONE, CARD, ACCESS_KEY, PERSON)) + ")"
+# Most places are told apart by their first character, which spares them the longer attempts.
+NUMBER = rf"(?=[\d+])(?:{IP_ADDRESS}|{PHONE}|{CARD})"
+ENTITY = "|".join((r"(?=[PpSsTtAa])" + SECRET, EMAIL, NUMBER, ACCESS_KEY, PERSON))
 
 ALPHABETS = (
     "0123456789",
