@@ -7,8 +7,13 @@ text and nobody without the key can tell which.  It keeps the form: letters stay
 their case and alphabet, digits stay digits, separators stay; card numbers keep a right check
 digit; a person's given name keeps the gender that the title tells.
 
-All distinct values are then checked together: where two have the same surrogate, or one equals
-a value that the texts hold, another is drawn, until all differ.  Only values drawn more than
+What counts as the same value does not depend on how it is written.  Each found place is taken
+apart into identities: a surname and a given name, the digits of a number, an address in lower
+case, a credential without the name it is assigned to.  Surrogates are drawn for these and then
+written in the form of the place, so "Mr John Smith" and a later "Mr. Smith" stay one family.
+
+All distinct identities are checked together: where two have the same surrogate, or one equals
+an identity that the texts hold, another is drawn, until all differ.  Only those drawn more than
 once travel back to the texts, so texts are normally not moved at all.
 
 Defined cases: a NULL text stays NULL; repeated rows are treated alike and all returned; an
@@ -39,6 +44,9 @@ PERSON = rf"(?<!\p{{L}})(?:{MALE_TITLES}|{FEMALE_TITLES})\.? \p{{Lu}}\p{{Ll}}+(?
 NUMBER = rf"(?=[\d+])(?:{IP_ADDRESS}|{PHONE}|{CARD})"
 ENTITY = "|".join((r"(?=[PpSsTtAa])" + SECRET, EMAIL, NUMBER, ACCESS_KEY, PERSON))
 
+# Country codes have one to three digits, and none is the start of another.
+COUNTRY_CODE = r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{1,3})"
+
 ALPHABETS = (
     "0123456789",
     "abcdefghijklmnopqrstuvwxyz",
@@ -101,19 +109,15 @@ def _card(value: Column, digest: Column) -> Column:
     return F.concat(new, ((10 - _luhn_sum(F.concat(_digits(new), F.lit("0"))) % 10) % 10).cast("string"))
 
 
-def _person(value: Column, digest: Column, draw: Column) -> Column:
-    """The title with new names in its script; each further draw makes the surname longer."""
-    title = F.regexp_extract(value, r"^(\S+ )", 1)
-    female, has_given = value.rlike(rf"^(?:{FEMALE_TITLES})\b"), F.size(F.split(value, " ")) > 2
+def _name(value: Column, digest: Column, draw: Column) -> Column:
+    """A new surname, or a given name of the same gender, in the script of ``value``; further draws are longer."""
+    surname, female = value.startswith("surname "), value.startswith("woman ")
 
     def named(consonants: str, vowels: str, male_end: str, female_end: str) -> Column:
-        def syllables(first: int, count: Column) -> Column:
-            places = F.sequence(F.lit(first), F.lit(first - 1) + count)
-            return F.array_join(F.transform(places, lambda i: F.concat(_pick(consonants, _number(digest, i)), _pick(vowels, _number(digest, i + 20)))), "")
-
-        surname = F.initcap(syllables(1, F.least(F.lit(4) + draw, F.lit(16))))
-        given = F.initcap(F.concat(syllables(40, F.lit(2)), _pick(consonants, _number(digest, 63)), F.when(female, female_end).otherwise(vowels[0] + male_end)))
-        return F.concat(title, F.when(has_given, F.concat(given, F.lit(" "))).otherwise(""), surname)
+        places = F.sequence(F.lit(1), F.least(F.when(surname, 4).otherwise(2) + draw, F.lit(16)))
+        syllables = F.array_join(F.transform(places, lambda i: F.concat(_pick(consonants, _number(digest, i)), _pick(vowels, _number(digest, i + 20)))), "")
+        given_end = F.concat(_pick(consonants, _number(digest, 63)), F.when(female, female_end).otherwise(vowels[0] + male_end))
+        return F.initcap(F.concat(syllables, F.when(surname, "").otherwise(given_end)))
 
     new = F.when(F.lit(False), value)
     for script, parts in NAME_PARTS.items():
@@ -121,28 +125,73 @@ def _person(value: Column, digest: Column, draw: Column) -> Column:
     return new.otherwise(named(*NAME_PARTS[r"\p{IsLatin}"]))
 
 
-def surrogate(value: Column, key: str, draw: Column) -> Column:
-    """What to write for a found value at its ``draw``-th draw; a number that is no card stays."""
-    seed = F.concat_ws("|", F.lit(key), value, draw.cast("string"))
+def _assignment(place: Column) -> Column:
+    """What stands before an assigned credential; empty for all other places."""
+    return F.regexp_extract(place, f"^({ASSIGNED})", 1)
+
+
+def identities(place: Column) -> Column:
+    """Whom or what a found place names, as an array of ``kind value``, the same for every way to write it."""
+    prefix = _assignment(place)
+    names = F.split(place, " ")
+    gender = F.when(place.rlike(rf"^(?:{FEMALE_TITLES})\b"), "woman ").otherwise("man ")
+    surname = F.concat(F.lit("surname "), F.element_at(names, -1))
+    return (
+        F.when(prefix != "", F.array(F.concat(F.lit("secret "), F.substr(place, F.length(prefix) + 1, F.length(place)))))
+        .when(F.instr(place, "@") > 0, F.array(F.concat(F.lit("mail "), F.lower(place))))
+        .when(place.rlike(f"^{IP_ADDRESS}$"), F.array(F.concat(F.lit("ip "), place)))
+        .when(place.startswith("+"), F.array(F.concat(F.lit("phone +"), _digits(place))))
+        .when(place.rlike(r"^\d"), F.array(F.concat(F.lit("card "), _digits(place))))
+        .when(place.rlike(f"^{ACCESS_KEY}$"), F.array(F.concat(F.lit("secret "), place)))
+        .when(F.size(names) > 2, F.array(surname, F.concat(gender, names[1])))
+        .otherwise(F.array(surname))
+    )
+
+
+def surrogate(identity: Column, key: str, draw: Column) -> Column:
+    """The identity that stands for another at its ``draw``-th draw; a number that is no card stays."""
+    seed = F.concat_ws("|", F.lit(key), identity, draw.cast("string"))
     # As the element of an array, the digest is made once and not for every letter.
-    return F.transform(F.array(F.sha2(seed, 512)), lambda digest: _drawn(value, digest, draw))[0]
+    return F.transform(F.array(F.sha2(seed, 512)), lambda digest: _drawn(identity, digest, draw))[0]
 
 
-def _drawn(value: Column, digest: Column, draw: Column) -> Column:
+def _drawn(identity: Column, digest: Column, draw: Column) -> Column:
+    kind = F.substring_index(identity, " ", 1)
+    value = F.substr(identity, F.length(kind) + 2, F.length(identity))
     at = F.instr(value, "@")
     domain = F.substr(value, at + 1, F.length(value))
     ending = F.regexp_extract(domain, r"\.(com|net|org)$", 1)
     host = F.concat(F.lit("@"), _same_form(F.regexp_extract(domain, r"^([^.]+)", 1), F.reverse(digest)), F.lit(".example."), F.when(ending == "", "org").otherwise(ending))
-    prefix = F.regexp_extract(value, f"^({ASSIGNED})", 1)
     octets = [(_number(digest, i) % (254 if i else 223) + 1).cast("string") for i in range(4)]
+    code = F.regexp_extract(value, f"^({COUNTRY_CODE})", 1)
+    new = (
+        F.when((kind == "secret") & value.rlike(f"^{ACCESS_KEY}$"), F.concat(F.substring(value, 1, 4), _same_form(F.substring(value, 5, 16), digest)))
+        .when(kind == "secret", _same_form(value, digest))
+        .when(kind == "mail", F.concat(_same_form(F.substr(value, F.lit(1), at - 1), digest), host))
+        .when(kind == "ip", F.concat_ws(".", *octets))
+        .when(kind == "phone", F.concat(code, _same_form(F.substr(value, F.length(code) + 1, F.length(value)), digest)))
+        .when(kind == "card", F.when(_luhn_sum(value) % 10 == 0, _card(value, digest)).otherwise(value))
+        .otherwise(_name(identity, digest, draw))
+    )
+    return F.concat(kind, F.lit(" "), new)
+
+
+def written_like(place: Column, new: Column) -> Column:
+    """The new identities of a place in its own form: assignment, title, separators and capitals stay."""
+    value = F.regexp_replace(new[0], r"^\S+ ", "")
+    prefix = _assignment(place)
+    # The address up to its first dot after the @ is as long as before.
+    capitals = F.transform(_letters(F.regexp_extract(place, r"^[^@]*@[^.]+", 0)), lambda x: x.rlike(r"\p{Lu}"))
+    mail = F.array_join(F.zip_with(_letters(value), capitals, lambda x, capital: F.when(capital, F.upper(x)).otherwise(x)), "")
+    gaps = F.split(place, r"\d", -1)
+    digits = F.array_join(F.zip_with(gaps, _letters(_digits(value)), lambda gap, digit: F.concat(gap, F.coalesce(digit, F.lit("")))), "")
+    given = F.when(F.size(new) > 1, F.concat(F.regexp_replace(new[1], r"^\S+ ", ""), F.lit(" "))).otherwise("")
     return (
-        F.when(prefix != "", F.concat(prefix, _same_form(F.substr(value, F.length(prefix) + 1, F.length(value)), digest)))
-        .when(at > 0, F.concat(_same_form(F.substr(value, F.lit(1), at - 1), digest), host))
-        .when(value.rlike(f"^{IP_ADDRESS}$"), F.concat_ws(".", *octets))
-        .when(value.startswith("+"), F.concat(F.regexp_extract(value, r"^(\+\d{1,3})", 1), _same_form(F.regexp_replace(value, r"^\+\d{1,3}", ""), digest)))
-        .when(value.rlike(r"^\d"), F.when(_luhn_sum(_digits(value)) % 10 == 0, _card(value, digest)).otherwise(value))
-        .when(value.rlike(f"^{ACCESS_KEY}$"), F.concat(F.substring(value, 1, 4), _same_form(F.substring(value, 5, 16), digest)))
-        .otherwise(_person(value, digest, draw))
+        F.when(prefix != "", F.concat(prefix, value))
+        .when(F.instr(place, "@") > 0, F.when(place.rlike(r"\p{Lu}"), mail).otherwise(value))
+        .when(new[0].startswith("phone ") | new[0].startswith("card "), digits)
+        .when(new[0].startswith("surname "), F.concat(F.regexp_extract(place, r"^(\S+ )", 1), given, value))
+        .otherwise(value)
     )
 
 
@@ -167,16 +216,18 @@ def redrawn_values(values: DataFrame, key: str) -> DataFrame:
 def with_surrogates(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame:
     """``docs`` with found values in the text replaced, and their number in ``n_replaced``."""
     found = F.regexp_extract_all(text_col, F.lit(ENTITY), 0)
-    places = docs.select(F.xxhash64(text_col).alias("_of"), F.explode(found).alias("value")).distinct()
+    named = docs.select(F.xxhash64(text_col).alias("_of"), F.explode(found).alias("place")).distinct()
+    places = named.select("_of", F.explode(identities(F.col("place"))).alias("value")).distinct()
     places = write_scratch(places, "surrogate-places")
     redrawn = redrawn_values(places.select("value").distinct(), key)
     redrawn = places.join(redrawn, "value").groupBy("_of").agg(F.map_from_entries(F.collect_list(F.struct("value", "draw"))).alias("_draws"))
     marked = docs.withColumn("_key", F.xxhash64(text_col)).join(write_scratch(redrawn, "surrogate-draws"), F.col("_key") == F.col("_of"), "left")
 
-    def replaced(value: Column) -> Column:
-        return surrogate(value, key, F.coalesce(F.element_at("_draws", value), F.lit(0)))
+    def replaced(identity: Column) -> Column:
+        return surrogate(identity, key, F.coalesce(F.element_at("_draws", identity), F.lit(0)))
 
-    marked = marked.withColumn("_found", found).withColumn("_new", F.transform("_found", replaced))
+    new = F.transform("_found", lambda place: F.transform(identities(place), replaced))
+    marked = marked.withColumn("_found", found).withColumn("_new", F.zip_with("_found", new, written_like))
     gaps = F.split(F.col(text_col), ENTITY, -1)
     text = F.concat(F.array_join(F.zip_with(F.slice(gaps, 1, F.size("_new")), "_new", lambda gap, new: F.concat(gap, new)), ""), F.element_at(gaps, -1))
     changed = F.size(F.filter(F.zip_with("_found", "_new", lambda a, b: a != b), lambda x: x)).cast("long")
