@@ -17,12 +17,12 @@ class Best:
     def __init__(self, queries: int, k: int):
         self.k = k
         self.query, self.ids, self.scores = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int64)
-        self.least = np.full(queries, -np.inf)  # lower scores can't enter any more
+        self.least = np.full(queries, -NO_ID - 1)  # lower scores can't enter any more
 
     def add(self, query: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
         """Take in rows, each with the number of its query, its id and its score."""
         query, ids, scores = (np.concatenate(x) for x in ((self.query, query), (self.ids, ids), (self.scores, scores)))
-        order = np.lexsort((ids, -scores, query))
+        order = np.lexsort((ids, ~scores, query))
         query = query[order]
         starts = np.flatnonzero(np.r_[True, query[1:] != query[:-1]]) if query.size else np.empty(0, np.int64)
         rank = np.arange(query.size) - np.repeat(starts, np.diff(np.r_[starts, query.size]))
