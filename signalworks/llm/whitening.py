@@ -17,11 +17,13 @@ deviation beyond 64 bits is NULL.  Of further columns none is read.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
-from pyspark.ml.functions import array_to_vector, vector_to_array
+import pandas as pd
+from pyspark import StorageLevel
 from pyspark.mllib.linalg import DenseMatrix
-from pyspark.mllib.linalg.distributed import BlockMatrix, IndexedRowMatrix
-from pyspark.mllib.util import MLUtils
+from pyspark.mllib.linalg.distributed import BlockMatrix
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,10 +59,31 @@ def _numbered(rows: DataFrame, size: int) -> tuple[DataFrame, int]:
     return placed.join(offsets, "part").select("id", "x", index.alias("index")), first
 
 
-def _blocks(rows: DataFrame, means: Column, n_rows: int, size: int) -> BlockMatrix:
-    """The centred rows of ``(index, x)`` as a matrix; rows that aren't given are zero."""
-    centred = rows.select("index", array_to_vector(F.zip_with("x", means, lambda x, mean: x - mean)).alias("vector"))
-    return IndexedRowMatrix(MLUtils.convertVectorColumnsFromML(centred, "vector"), n_rows, size).toBlockMatrix(BLOCK_ROWS, size)
+def _blocks(rows: DataFrame, means: np.ndarray) -> BlockMatrix:
+    """The centred rows of ``(index, x)`` as a matrix; rows that aren't given are zero.
+
+    Each block is filled at once from its rows, which costs far less than Spark's conversion of single rows.
+    """
+    size = means.size
+
+    def fill(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
+        table = np.zeros((BLOCK_ROWS, size))
+        table[group["index"].to_numpy() % BLOCK_ROWS] = np.stack([*group["x"]]) - means
+        return pd.DataFrame({"block": [key[0]], "cells": [table.ravel("F")]})
+
+    filled = rows.groupBy((F.col("index") / BLOCK_ROWS).cast("int").alias("block")).applyInPandas(fill, "block int, cells array<double>")
+    matrix = BlockMatrix(filled.rdd.map(lambda r: ((r.block, 0), DenseMatrix(BLOCK_ROWS, size, r.cells))), BLOCK_ROWS, size)
+    return matrix.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def _rows(matrix: BlockMatrix) -> DataFrame:
+    """``(index, places)`` of a matrix that is one block wide."""
+
+    def cut(block: tuple) -> Iterator[tuple[int, list[float]]]:
+        (number, _), cells = block
+        return ((number * BLOCK_ROWS + i, places) for i, places in enumerate(cells.toArray().tolist()))
+
+    return matrix.blocks.flatMap(cut).toDF("index long, places array<double>")
 
 
 def _scatter(rows: BlockMatrix) -> np.ndarray:
@@ -90,9 +113,9 @@ def whitened(vectors: DataFrame, components: int = COMPONENTS, id_col: str = "ve
     sums = [0] * size
     for place, total in distinct.select(F.posexplode("x")).groupBy("pos").agg(F.sum("col")).collect():
         sums[place] = total
-    means = F.lit([s / n for s in sums]).cast("array<double>")
+    means = np.array([s / n for s in sums])
 
-    values, directions = np.linalg.eigh(_scatter(_blocks(distinct, means, n_rows, size)) / n)
+    values, directions = np.linalg.eigh(_scatter(_blocks(distinct, means)) / n)
     order = np.argsort(-values)[:components]
     order = order[values[order] > FLAT * values.sum()]
     if not order.size:
@@ -100,8 +123,7 @@ def whitened(vectors: DataFrame, components: int = COMPONENTS, id_col: str = "ve
     scale = DenseMatrix(size, order.size, (directions[:, order] / np.sqrt(values[order])).ravel("F").tolist())
     # As many parts as keep a task's share of the rows small.
     scale = BlockMatrix(spark.sparkContext.parallelize([((0, 0), scale)], -(-n_rows // (BLOCK_ROWS * GROUP_BLOCKS))), size, order.size)
-    placed = _blocks(rows, means, n_rows, size).multiply(scale).toIndexedRowMatrix().rows
-    placed = write_scratch(placed.map(lambda r: (r.index, r.vector.toArray().tolist())).toDF("index long, places array<double>"), "whitening-places")
+    placed = write_scratch(_rows(_blocks(rows, means).multiply(scale)), "whitening-places")
 
     pairs = [(i, j) for i in range(order.size) for j in range(i + 1)]
     products = [F.covar_pop(F.col("places")[i], F.col("places")[j]) for i, j in pairs]
