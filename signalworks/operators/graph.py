@@ -1,4 +1,4 @@
-"""Connected components of an undirected graph by alternating star steps, and PageRank.
+"""Connected components of an undirected graph by alternating star steps, PageRank, and core numbers.
 
 Each round replaces the edges by fewer, shorter ones that connect the same nodes: first every
 node links its larger neighbours to its smallest one, then every node links all its smaller
@@ -13,10 +13,10 @@ plans and size estimates do not pile up, and the round before it is removed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from signalworks.session import remove_scratch, scratch_path, write_scratch
+from signalworks.session import remove_scratch, scratch_path, write_keyed, write_scratch
 
 
 def _link_larger(edges: DataFrame) -> DataFrame:
@@ -75,7 +75,7 @@ def page_rank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, toleran
     spark = nodes.sparkSession
     once = links.filter("src <> dst").select("src", "dst").distinct()
     shares = once.join(once.groupBy("src").agg((damping / F.count(F.lit(1))).alias("share")), "src")
-    shares = write_scratch(shares, "rank-links")
+    shares = write_keyed(shares, "rank-links", "src")  # a round moves the weights to the links, not the links
     nodes = write_scratch(nodes.select("node").distinct(), "rank-nodes")
     weights, folder = nodes.withColumn("weight", F.lit(1.0)), None
     while True:
@@ -93,3 +93,32 @@ def page_rank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, toleran
         state = weights.agg(F.max(1 - F.col("before") / F.col("weight")), F.max("weight"), F.sum("weight")).first()
         if state[0] is None or state[0] * state[1] <= tolerance / 2:
             return weights.select("node", (F.col("weight") / F.lit(state[2])).alias("rank"))
+
+
+def core_numbers(edges: DataFrame) -> DataFrame:
+    """``edges(src, dst)``, each in both directions, to ``(node, links, core)``.
+
+    ``core`` is the largest k for which the node belongs to some nodes that are each linked to at
+    least k others of them.  Every node starts with its number of links and takes, round by round,
+    the largest k that k of its neighbours still hold, until nothing changes.  Neighbours are
+    counted by what they hold before they are looked at, so a node with very many costs few rows.
+    Edges must not repeat; a node takes part through its edges only.
+    """
+    spark = edges.sparkSession
+    links = write_keyed(edges.filter("src <> dst").select("src", "dst"), "core-links", "src")
+    cores = links.groupBy(F.col("src").alias("node")).agg(F.count(F.lit(1)).alias("links")).withColumn("core", F.col("links"))
+    from_top = Window.partitionBy("dst").orderBy(F.col("core").desc())
+    before, folder = None, None
+    while True:
+        target = scratch_path(spark, "cores")
+        cores.write.parquet(target)
+        if folder is not None:
+            remove_scratch(spark, folder)
+        folder = target
+        stored = spark.read.schema(cores.schema).parquet(target)
+        total = stored.agg(F.sum("core")).first()[0]  # cores only ever fall, so an equal sum means that none did
+        if total == before or total is None:
+            return stored.select("node", "links", F.col("core").cast("int").alias("core"))
+        held = links.join(stored.select(F.col("node").alias("src"), "core"), "src").groupBy("dst", "core").agg(F.count(F.lit(1)).alias("n"))
+        reached = held.select("dst", F.least("core", F.sum("n").over(from_top)).alias("core")).groupBy(F.col("dst").alias("node")).agg(F.max("core").alias("core"))
+        before, cores = total, stored.drop("core").join(reached, "node")

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from signalworks.operators.ranking import global_row_number
 from signalworks.sources.tables import read_table
 
 
@@ -38,6 +39,20 @@ def matrix_max(df: DataFrame, col: str = "matrix", keys: Sequence[str] = (), flo
     return out
 
 
+def matrices_of_rows(df: DataFrame, height: int, keys: Sequence[str] = ("grid",), order: str = "row_id", col: str = "cells") -> DataFrame:
+    """Rows of one-dimensional cells joined to matrices of ``height`` rows, by ``order`` within the keys: keys, matrix.
+
+    The rows are numbered over all tasks, so a key that holds most of them isn't sorted by one.
+    """
+    numbered = global_row_number(df.select(*keys, order, col), [*[F.col(k) for k in keys], F.col(order)], "_at")
+    first = numbered.groupBy(*keys).agg(F.min("_at").alias("_first"))
+    place = F.col("_at") - F.col("_first")
+    rows = numbered.join(first, [*keys]).withColumns({"_matrix": F.floor(place / height), "_row": place % height})
+    # A NULL row keeps its place as an empty one.
+    row = F.struct("_row", F.coalesce(col, F.array().cast(df.schema[col].dataType)).alias("cells"))
+    return rows.groupBy(*keys, "_matrix").agg(F.sort_array(F.collect_list(row)).getField("cells").alias("matrix")).drop("_matrix")
+
+
 def run_elementwise_max(spark: SparkSession, tables_dir: str) -> DataFrame:
     return elementwise_max(read_table(spark, tables_dir, "matrix_rows"))
 

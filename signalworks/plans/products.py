@@ -277,6 +277,19 @@ def link_rank(records: DataFrame, damping: float = 0.85, tolerance: float = 5e-4
     return page_rank(nodes, links, damping, tolerance).select(F.col("node").alias("asin"), "rank")
 
 
+def product_cores(records: DataFrame) -> DataFrame:
+    """How densely each product is tied into the network of similar products: asin, links, core."""
+    from signalworks.operators.graph import core_numbers
+
+    named = records.filter("asin <> ''")
+    nodes = named.select(F.col("asin").alias("node")).unionByName(explode_values(named, F.col("similar"), "node")).distinct()
+    cores = core_numbers(similar_edges(named).filter("src <> dst"))
+    none = F.lit(0)
+    return nodes.join(cores, "node", "left").select(
+        F.col("node").alias("asin"), F.coalesce("links", none.cast("long")).alias("links"), F.coalesce("core", none).alias("core")
+    )
+
+
 # ---- jobs over a folder of tables -------------------------------------------------
 
 
@@ -329,3 +342,7 @@ def run_category_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_link_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     return link_rank(_records(spark, tables_dir))
+
+
+def run_cores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return product_cores(_records(spark, tables_dir))

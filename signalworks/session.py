@@ -87,6 +87,19 @@ def write_scratch(df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def write_keyed(df: DataFrame, purpose: str, column: str) -> DataFrame:
+    """Write ``df`` once, dealt by ``column``, and read it back as a table that Spark joins by it without moving it.
+
+    For rows that many rounds join with others; the table is external, and its folder is a scratch folder.
+    """
+    spark = df.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    name = f"{purpose.replace('-', '_')}_{uuid.uuid4().hex}"
+    dealt = df.repartition(parts, column).write.bucketBy(parts, column).sortBy(column)
+    dealt.option("path", scratch_path(spark, purpose)).saveAsTable(name)
+    return spark.table(name)
+
+
 def remove_scratch(spark: SparkSession, path: str) -> None:
     """Remove a folder that this run made with ``scratch_path`` and no longer reads."""
     if path not in _SCRATCH:
