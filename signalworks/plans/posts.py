@@ -180,22 +180,21 @@ def top_retweets(posts: DataFrame, n: int = 10, count_col: str = "retweeted_stat
     The default count is the reposted original's, because the top-level count of a
     captured post is almost always 0.
     """
-    # Copies of a post agree on this filter, so it runs before the copies are removed and
-    # only reposts are shuffled.
+    # Copies may differ in whether they are reposts, so the newest is chosen first.
+    base = unique_posts(posts.select("id", "timestamp_ms", "text", "retweeted_status", F.col(count_col).alias("retweet_count")))
     if count_col.startswith("retweeted_status."):
-        posts = posts.filter(F.col("retweeted_status").isNotNull())
-    base = unique_posts(posts)
-    ranked = base.select("id", F.col(count_col).alias("retweet_count"), "text")
+        base = base.filter(F.col("retweeted_status").isNotNull())
+    ranked = base.select("id", "retweet_count", "text")
     return ranked.orderBy(F.col("retweet_count").desc_nulls_last(), F.col("id").asc()).limit(n)
 
 
 def track_filter(posts: DataFrame, keywords: Sequence[str] = TRACKED_KEYWORDS) -> DataFrame:
-    """Distinct posts whose text has a word token equal to a tracked keyword, ignoring case.
+    """Posts whose text has a word token equal to a tracked keyword, ignoring case.
 
-    The match is a property of the text, the same for every copy, so it filters before
-    the copies are removed and only tracked posts are shuffled.
+    Copies of a post may differ in their text, so the newest is chosen first and then tested.
     """
-    return unique_posts(posts.filter(mentions_any("text", keywords))).select("id", "text")
+    newest = unique_posts(posts.select("id", "timestamp_ms", "text", "retweeted_status"))
+    return newest.filter(mentions_any("text", keywords)).select("id", "text")
 
 
 def token_lengths(posts: DataFrame) -> DataFrame:

@@ -103,3 +103,18 @@ def test_archive_parses_back_to_same_values(spark, sf_dir):
 def test_hashtag_compat_reproduces_printed_row_tokens(spark):
     p = _posts(spark, ["#a x #B! #c", "go\n#one #two\nNow end"])
     assert dict(rows_of(posts.hashtag_counts(p, compat=True))) == {"B": 1, "c": 1, "twoNow": 1}
+
+
+def test_newest_copy_is_chosen_before_it_is_tested(spark):
+    from signalworks.plans.posts import POST_SCHEMA
+
+    repost = (9, "original", 50)
+    rows = [
+        (1, "about topic3", "x", "1000", "en", 0, None, None, repost),
+        (1, "about nothing", "x", "2000", "en", 0, None, None, None),
+        (2, "nothing", "x", "1000", "en", 0, None, None, None),
+        (2, "Topic3!", "x", "2000", "en", 0, None, None, repost),
+    ]
+    table = spark.createDataFrame(rows, POST_SCHEMA)
+    assert [tuple(r) for r in posts.track_filter(table).collect()] == [(2, "Topic3!")]
+    assert [tuple(r) for r in posts.top_retweets(table).collect()] == [(2, 50, "Topic3!")]
