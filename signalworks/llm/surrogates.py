@@ -13,8 +13,10 @@ case, a credential without the name it is assigned to.  Surrogates are drawn for
 written in the form of the place, so "Mr John Smith" and a later "Mr. Smith" stay one family.
 
 All distinct identities are checked together: where two have the same surrogate, or one equals
-an identity that the texts hold, another is drawn, until all differ.  Only those drawn more than
-once travel back to the texts, so texts are normally not moved at all.
+an identity that the texts hold, itself included, another is drawn, until all differ.  After a
+few draws surrogates get longer (and IP addresses those of version 6), so a kind of value has
+surrogates left even if the texts hold all of it.  Only identities drawn more than once travel
+back to the texts, so texts are normally not moved at all.
 
 Defined cases: a NULL text stays NULL; repeated rows are treated alike and all returned; an
 empty table gives an empty result; an existing column ``n_replaced`` is replaced.
@@ -62,7 +64,7 @@ NAME_PARTS = {
     r"\p{IsGreek}": ("βγδκλμνπρστφχ", "αειου", "ς", "α"),
     r"\p{IsLatin}": ("bdfgklmnprstv", "aeiou", "n", "a"),
 }
-MAX_DRAWS = 64
+PLAIN_DRAWS = 3  # after these, surrogates grow, so that no kind of value runs out of them
 TRIAL_KEY = "key for trial runs"
 
 
@@ -155,6 +157,16 @@ def surrogate(identity: Column, key: str, draw: Column) -> Column:
     return F.transform(F.array(F.sha2(seed, 512)), lambda digest: _drawn(identity, digest, draw))[0]
 
 
+def _longer(value: Column, draw: Column, letter: str) -> Column:
+    """A value with one more letter for each draw after the first few."""
+    return F.concat(value, F.repeat(F.lit(letter), F.greatest(F.lit(0), draw - PLAIN_DRAWS)))
+
+
+def _no_card(identity: Column) -> Column:
+    """Whether a long number has no right check digit and so is no card number."""
+    return F.when(identity.startswith("card "), _luhn_sum(F.substr(identity, F.lit(6), F.length(identity))) % 10 != 0).otherwise(False)
+
+
 def _drawn(identity: Column, digest: Column, draw: Column) -> Column:
     kind = F.substring_index(identity, " ", 1)
     value = F.substr(identity, F.length(kind) + 2, F.length(identity))
@@ -166,11 +178,12 @@ def _drawn(identity: Column, digest: Column, draw: Column) -> Column:
     code = F.regexp_extract(value, f"^({COUNTRY_CODE})", 1)
     new = (
         F.when((kind == "secret") & value.rlike(f"^{ACCESS_KEY}$"), F.concat(F.substring(value, 1, 4), _same_form(F.substring(value, 5, 16), digest)))
-        .when(kind == "secret", _same_form(value, digest))
-        .when(kind == "mail", F.concat(_same_form(F.substr(value, F.lit(1), at - 1), digest), host))
+        .when(kind == "secret", _same_form(_longer(value, draw, "0"), digest))
+        .when(kind == "mail", F.concat(_same_form(_longer(F.substr(value, F.lit(1), at - 1), draw, "a"), digest), host))
+        .when((kind == "ip") & (draw > PLAIN_DRAWS), F.concat(F.lit("2001:db8:"), F.regexp_replace(F.substring(digest, 1, 24), r"(.{4})(?=.)", "$1:")))
         .when(kind == "ip", F.concat_ws(".", *octets))
-        .when(kind == "phone", F.concat(code, _same_form(F.substr(value, F.length(code) + 1, F.length(value)), digest)))
-        .when(kind == "card", F.when(_luhn_sum(value) % 10 == 0, _card(value, digest)).otherwise(value))
+        .when(kind == "phone", F.concat(code, _same_form(_longer(F.substr(value, F.length(code) + 1, F.length(value)), draw, "0"), digest)))
+        .when(kind == "card", F.when(_no_card(identity), value).otherwise(_card(_longer(value, draw, "0"), digest)))
         .otherwise(_name(identity, digest, draw))
     )
     return F.concat(kind, F.lit(" "), new)
@@ -184,7 +197,7 @@ def written_like(place: Column, new: Column) -> Column:
     capitals = F.transform(_letters(F.regexp_extract(place, r"^[^@]*@[^.]+", 0)), lambda x: x.rlike(r"\p{Lu}"))
     mail = F.array_join(F.zip_with(_letters(value), capitals, lambda x, capital: F.when(capital, F.upper(x)).otherwise(x)), "")
     gaps = F.split(place, r"\d", -1)
-    digits = F.array_join(F.zip_with(gaps, _letters(_digits(value)), lambda gap, digit: F.concat(gap, F.coalesce(digit, F.lit("")))), "")
+    digits = F.array_join(F.zip_with(gaps, _letters(_digits(value)), lambda gap, digit: F.concat(F.coalesce(gap, F.lit("")), F.coalesce(digit, F.lit("")))), "")
     given = F.when(F.size(new) > 1, F.concat(F.regexp_replace(new[1], r"^\S+ ", ""), F.lit(" "))).otherwise("")
     return (
         F.when(prefix != "", F.concat(prefix, value))
@@ -197,9 +210,9 @@ def written_like(place: Column, new: Column) -> Column:
 
 def redrawn_values(values: DataFrame, key: str) -> DataFrame:
     """``(value, draw)`` for the distinct ``values(value)`` whose first surrogate was not free."""
-    drawn = values.select("value", F.lit(0).alias("draw"), surrogate(F.col("value"), key, F.lit(0)).alias("new"))
-    drawn = write_scratch(drawn.filter("new != value"), "surrogates")
-    for _ in range(MAX_DRAWS):
+    drawn = values.filter(~_no_card(F.col("value"))).select("value", F.lit(0).alias("draw"), surrogate(F.col("value"), key, F.lit(0)).alias("new"))
+    drawn = write_scratch(drawn, "surrogates")
+    while True:
         # A surrogate that several values share stays with the least drawn and smallest of them.
         owners = drawn.groupBy("new").agg(F.min(F.struct("draw", "value")).alias("owner"), F.count(F.lit(1)).alias("n"))
         shared = owners.filter("n > 1").join(drawn, "new").filter("value != owner.value").select("value")
@@ -210,7 +223,6 @@ def redrawn_values(values: DataFrame, key: str) -> DataFrame:
         moved = drawn.join(again.withColumn("again", F.lit(1)), "value", "left").withColumn("next", F.col("draw") + F.coalesce("again", F.lit(0)))
         new = F.when(F.col("again").isNull(), F.col("new")).otherwise(surrogate(F.col("value"), key, F.col("next")))
         drawn = write_scratch(moved.select("value", F.col("next").alias("draw"), new.alias("new")), "surrogates")
-    raise RuntimeError("a kind of value has no free surrogates left")
 
 
 def with_surrogates(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame:
