@@ -31,10 +31,11 @@ from signalworks.functions.text import (
     whitespace_tokens,
 )
 from signalworks.operators.ranking import rank_within, top_by
+from signalworks.session import write_scratch
 from signalworks.sources.delimited import scan_lexicon
+from signalworks.sources.files import path_exists
 from signalworks.sources.json import nested_select, scan_json_inferred
 from signalworks.sources.tables import read_table
-from signalworks.sources.versioned import put_buckets, read_current
 
 # The declared part of a captured post.
 POST_SCHEMA = StructType(
@@ -220,25 +221,28 @@ def post_json(posts: DataFrame) -> DataFrame:
     return newest_copies(posts).select("id", F.to_json(F.struct(*present)).alias("json"))
 
 
-def archive_posts(posts: DataFrame, archive_dir: str, buckets: int = 64) -> str:
+ARCHIVE_PARTS = 64
+
+
+def archive_posts(posts: DataFrame, archive_dir: str, parts: int = ARCHIVE_PARTS) -> str:
     """Add posts to a JSON-lines archive that holds each id once; a re-captured id replaces its line.
 
-    The archive is kept in id-hash buckets of complete versions: a run rewrites only the
-    buckets its posts fall in, and a failed run is never seen by readers.  Returns the
-    archive folder.
+    Ids are dealt to ``parts`` partitions of the archive, and a run replaces only those that its
+    posts fall in.  The number of parts is a property of the archive and must stay the same.
+    Returns the archive folder.
     """
-
-    def merge(fresh: DataFrame, old: DataFrame | None) -> DataFrame:
-        rows = fresh.select("value", F.lit(0).alias("_rank"))
-        if old is not None:
-            rows = rows.unionByName(old.select("value", F.lit(1).alias("_rank")))
-        # One line per id, the newest capture first; the aggregate runs partially on every
-        # task, so an id captured very many times never gathers its copies in one place.
-        kept = rows.groupBy(_json_id(F.col("value")).alias("_id")).agg(F.min_by("value", "_rank").alias("value"))
-        return kept.select("value")
-
-    fresh = post_json(posts).select(F.col("json").alias("value"))
-    put_buckets(posts.sparkSession, archive_dir, fresh, lambda df: _json_id(F.col("value")), merge, fmt="text", buckets=buckets)
+    spark = posts.sparkSession
+    part = F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int").alias("part")
+    lines = post_json(posts).select(F.col("json").alias("value"), part, "id", F.lit(0).alias("age"))
+    if path_exists(spark, archive_dir):
+        lines = write_scratch(lines, "archive-new")
+        old = spark.read.schema("value string, part int").text(archive_dir).join(lines.select("part").distinct(), "part", "left_semi")
+        lines = lines.unionByName(old.select("value", "part", _json_id(F.col("value")).alias("id"), F.lit(1).alias("age")))
+        # One line per id, the new one first.  Stored before the partitions that it comes from are replaced.
+        lines = write_scratch(lines.groupBy("part", "id").agg(F.min_by("value", "age").alias("value")), "archive-merged")
+    # Tasks follow the size of the data: a large partition is written by several, small ones share one.
+    out = lines.select("value", "part").hint("rebalance", "part").write.partitionBy("part").mode("overwrite")
+    out.option("partitionOverwriteMode", "dynamic").text(archive_dir)
     return archive_dir.rstrip("/")
 
 
@@ -248,15 +252,10 @@ def _json_id(line):
 
 def read_archive(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Archive lines as (id, json)."""
-    lines = read_current(spark, archive_dir, fmt="text", empty_schema="value string")
+    lines = spark.read.schema("value string, part int").text(archive_dir)
     return lines.select(_json_id(F.col("value")).alias("id"), F.col("value").alias("json"))
 
 
-def archive_lines_path(archive_dir: str) -> str:
-    """Folder of the archive's JSON-lines text files (all versions; readers use ``read_archive``)."""
-    return f"{archive_dir.rstrip('/')}/rows"
-
-
 def landed_post_fields(landed: DataFrame) -> DataFrame:
     """Fields of posts read back from JSON lines with an inferred schema."""
     rt_id = F.col("retweeted_status.id") if "retweeted_status" in landed.columns else F.lit(None).cast("long")
@@ -332,4 +331,4 @@ def run_json_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     root = scratch_path(spark, "post-landing")
     archive_posts(_posts(spark, tables_dir), root)
-    return landed_post_fields(scan_json_inferred(spark, archive_lines_path(root)))
+    return landed_post_fields(scan_json_inferred(spark, root))

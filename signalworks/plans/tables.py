@@ -10,13 +10,14 @@ keys that receive a large share of the writes cost one partial row per task.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from signalworks.sources.files import path_exists
 from signalworks.sources.tables import read_table
-from signalworks.sources.versioned import new_version_name, put_buckets, read_current
 
 KEYED_COLUMNS = ["key", "value1", "value2", "value3", "version"]
 KEYED_DDL = "key BIGINT, value1 STRING, value2 INT, value3 INT, version BIGINT"
@@ -144,29 +145,23 @@ def cells_to_rows(cells: DataFrame, names: Sequence[str]) -> DataFrame:
     return named.groupBy("row_key").pivot("cell", list(names)).agg(F.first("value"))
 
 
-STORE_BUCKETS = 64
 CELL_SCHEMA = "row_key string, family string, qualifier string, value string, version bigint"
 
 
 def read_store(spark: SparkSession, store_root: str) -> DataFrame:
     """The store's current cells: row_key, family, qualifier, value, version."""
-    return read_current(spark, store_root, empty_schema=CELL_SCHEMA).select("row_key", "family", "qualifier", "value", "version")
+    if not path_exists(spark, store_root):
+        return spark.createDataFrame([], CELL_SCHEMA)
+    return latest_cells(spark.read.schema(CELL_SCHEMA).parquet(store_root))
 
 
-def store_put(spark: SparkSession, store_root: str, cells: DataFrame, buckets: int = STORE_BUCKETS) -> str:
+def store_put(spark: SparkSession, store_root: str, cells: DataFrame) -> str:
     """Write cells into the store: newer versions replace cells, other keys stay.
 
-    Row keys are spread over ``buckets`` hash buckets (like a store's regions); a put
-    rewrites only the buckets it touches and is invisible until its commit record is
-    written.  Nothing is deleted.  Returns the store root.
+    The store is an ordinary table to which a put adds its cells and nothing else; readers take
+    the newest version of each cell.  Returns the store's folder.
     """
-
-    def merge(fresh: DataFrame, old: DataFrame | None) -> DataFrame:
-        rows = fresh if old is None else fresh.unionByName(old)
-        return latest_cells(rows).select("row_key", "family", "qualifier", "value", "version")
-
-    new = cells.select("row_key", "family", "qualifier", "value", "version")
-    put_buckets(spark, store_root, new, lambda df: F.col("row_key"), merge, buckets=buckets)
+    cells.select("row_key", "family", "qualifier", "value", "version").write.mode("append").parquet(store_root)
     return store_root.rstrip("/")
 
 
@@ -194,7 +189,7 @@ def run_member_age_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _table_name(prefix: str) -> str:
-    return f"{prefix}_{new_version_name()}"
+    return f"{prefix}_{uuid.uuid4().hex}"
 
 
 def run_keyed_table_load(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,207 +1,45 @@
-"""A user-defined streaming source: a line feed spooled as Parquet files in a folder.
+"""A line feed spooled as Parquet files, landed exactly once.
 
-The feed is append-only: new files arrive with names that sort after earlier ones.  A
-line's offset is its position in the whole feed (files in name order, rows in file
-order), and the stream's offset is the number of lines available.  Spark stores the
-offsets of every micro-batch in the query checkpoint, so after a stop or failure the
-stream resumes from the last committed offset: no line is lost or read twice.
-
-Each micro-batch's range of lines is cut into partitions of at most
-``rows_per_partition`` lines; an executor reads only the row groups that hold its
-slice, as Arrow record batches.
+Spark's file stream remembers in its checkpoint which files it has read, and its file sink which
+files belong to finished batches, so a job that stops anywhere resumes without loss or repeats.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from functools import lru_cache
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, InputPartition
-
-FEED_SCHEMA = "offset BIGINT, value STRING"
-
-
-def _filesystem(path: str):
-    from pyarrow import fs
-
-    if "://" in path:
-        return fs.FileSystem.from_uri(path)
-    return fs.LocalFileSystem(), path
-
-
-@lru_cache(maxsize=100_000)
-def _row_count(root: str, file: str, size: int, changed: int | None) -> int:
-    """Rows of a feed file, from its footer; remembered while the file keeps its size and time."""
-    import pyarrow.parquet as pq
-
-    filesystem, _ = _filesystem(root)
-    with filesystem.open_input_file(file) as handle:
-        return pq.ParquetFile(handle).metadata.num_rows
-
-
-def _feed_files(path: str, glob: str) -> list[tuple[str, int]]:
-    """(file, row count) of the feed's Parquet files in name order; only new files are opened."""
-    import fnmatch
-
-    from pyarrow import fs as pafs
-
-    filesystem, root = _filesystem(path)
-    infos = filesystem.get_file_info(pafs.FileSelector(root, recursive=True))
-    files = sorted((i for i in infos if i.type == pafs.FileType.File and fnmatch.fnmatch(i.base_name, glob)), key=lambda i: i.path)
-    return [(i.path, _row_count(path, i.path, i.size, i.mtime_ns)) for i in files]
-
-
-@dataclass
-class FeedSlice(InputPartition):
-    """Lines ``[first, last)`` of the feed, with the files that hold them."""
-
-    first: int
-    last: int
-    pieces: list  # (file, file_start_offset, row_from, row_to)
-
-
-class LineFeedReader(DataSourceStreamReader):
-    def __init__(self, options: dict[str, str]):
-        self.path = options["path"]
-        self.glob = options.get("glob", "*.parquet")
-        self.column = options.get("column", "value")
-        self.rows_per_partition = int(options.get("rows_per_partition", "100000"))
-
-    def initialOffset(self) -> dict:
-        return {"lines": 0}
+from pyspark.sql import functions as F
 
-    def latestOffset(self) -> dict:
-        return {"lines": sum(n for _, n in _feed_files(self.path, self.glob))}
+from signalworks.session import scratch_path
+from signalworks.streaming.staging import run_to_end
 
-    def partitions(self, start: dict, end: dict) -> list[FeedSlice]:
-        lo, hi = int(start["lines"]), int(end["lines"])
-        files, base = [], 0
-        for f, n in _feed_files(self.path, self.glob):
-            files.append((f, base, n))
-            base += n
-        parts = []
-        for first in range(lo, hi, self.rows_per_partition):
-            last = min(hi, first + self.rows_per_partition)
-            pieces = [
-                (f, b, max(first, b) - b, min(last, b + n) - b)
-                for f, b, n in files
-                if b < last and b + n > first
-            ]
-            parts.append(FeedSlice(first, last, pieces))
-        return parts
 
-    def read(self, partition: FeedSlice):
-        import pyarrow as pa
-        import pyarrow.parquet as pq
+def _lines(reader, path: str, column: str, glob: str) -> DataFrame:
+    files = reader.schema(f"{column} string").option("recursiveFileLookup", "true").option("pathGlobFilter", glob).parquet(path)
+    return files.select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("offset"), F.col(column).alias("value"))
 
-        for f, base, row_from, row_to in partition.pieces:
-            filesystem, _ = _filesystem(self.path)
-            with filesystem.open_input_file(f) as handle:
-                pf = pq.ParquetFile(handle)
-                groups, seen = [], 0
-                for g in range(pf.metadata.num_row_groups):
-                    n = pf.metadata.row_group(g).num_rows
-                    if seen < row_to and seen + n > row_from:
-                        groups.append((g, seen))
-                    seen += n
-                if not groups:
-                    continue
-                table = pf.read_row_groups([g for g, _ in groups], columns=[self.column])
-                start = groups[0][1]
-                piece = table.slice(row_from - start, row_to - row_from)
-                offsets = pa.array(range(base + row_from, base + row_to), type=pa.int64())
-                values = piece.column(0).combine_chunks().cast(pa.string())
-                yield pa.RecordBatch.from_arrays([offsets, values], names=["offset", "value"])
 
-    def commit(self, end: dict) -> None:
-        """Nothing to release: the feed files are kept by their owner."""
+def stream_line_feed(spark: SparkSession, path: str, column: str = "value", glob: str = "*.parquet", max_files: int | None = None) -> DataFrame:
+    """Lines of a feed as a stream: the file and the place in it that each comes from, and its value."""
+    reader = spark.readStream
+    return _lines(reader.option("maxFilesPerTrigger", str(max_files)) if max_files else reader, path, column, glob)
 
 
-class LineFeedBatchReader(DataSourceReader):
-    """Every line of the feed as one batch, cut into the same partitions as a stream would use."""
+def read_line_feed(spark: SparkSession, path: str, column: str = "value", glob: str = "*.parquet") -> DataFrame:
+    """All lines of a feed as a batch, e.g. for a backfill."""
+    return _lines(spark.read, path, column, glob)
 
-    def __init__(self, options: dict[str, str]):
-        self.stream = LineFeedReader(options)
 
-    def partitions(self) -> list[FeedSlice]:
-        return self.stream.partitions(self.stream.initialOffset(), self.stream.latestOffset())
-
-    def read(self, partition: FeedSlice):
-        return self.stream.read(partition)
-
-
-class LineFeedSource(DataSource):
-    """``spark.readStream.format("line_feed").option("path", folder)``: lines with their feed offsets."""
-
-    @classmethod
-    def name(cls) -> str:
-        return "line_feed"
-
-    def schema(self) -> str:
-        return FEED_SCHEMA
-
-    def streamReader(self, schema) -> LineFeedReader:
-        return LineFeedReader(self.options)
-
-    def reader(self, schema) -> LineFeedBatchReader:
-        return LineFeedBatchReader(self.options)
-
-
-_REGISTERED: set[str] = set()
-
-
-def register(spark: SparkSession) -> None:
-    """Register the source with the session once (registration starts a Python worker)."""
-    key = spark.sparkContext.applicationId
-    if key not in _REGISTERED:
-        spark.dataSource.register(LineFeedSource)
-        _REGISTERED.add(key)
-
-
-def stream_line_feed(spark: SparkSession, path: str, column: str = "value", glob: str = "*.parquet", rows_per_partition: int = 100000) -> DataFrame:
-    """Lines of a spooled feed as a stream of (offset, value)."""
-    register(spark)
-    return (
-        spark.readStream.format("line_feed")
-        .option("path", path)
-        .option("column", column)
-        .option("glob", glob)
-        .option("rows_per_partition", str(rows_per_partition))
-        .load()
-    )
-
-
-def read_line_feed(spark: SparkSession, path: str, column: str = "value", glob: str = "*.parquet", rows_per_partition: int = 100000) -> DataFrame:
-    """All lines of a spooled feed as a batch of (offset, value), e.g. for a backfill."""
-    register(spark)
-    return (
-        spark.read.format("line_feed")
-        .option("path", path)
-        .option("column", column)
-        .option("glob", glob)
-        .option("rows_per_partition", str(rows_per_partition))
-        .load()
-    )
-
-
-def land_feed(spark: SparkSession, stream: DataFrame, work_dir: str) -> DataFrame:
-    """Land the feed's lines exactly once into ``work_dir/stage`` and return every landed line."""
-    from signalworks.streaming.staging import run_to_end, stage_batches
-    from signalworks.sources.versioned import path_exists
-
-    stage = f"{work_dir.rstrip('/')}/stage"
-    run_to_end(stage_batches(stream, {stage: lambda b: b}, f"{work_dir.rstrip('/')}/checkpoint"))
-    if not path_exists(spark, stage):
-        return spark.createDataFrame([], FEED_SCHEMA)
-    return spark.read.parquet(stage).select("offset", "value")
+def land_feed(stream: DataFrame, work_dir: str) -> DataFrame:
+    """Land what is new in the feed in ``work_dir/lines`` and return every line landed so far."""
+    base = work_dir.rstrip("/")
+    writer = stream.writeStream.format("parquet").option("checkpointLocation", f"{base}/checkpoint").trigger(availableNow=True)
+    run_to_end(writer.start(f"{base}/lines"))
+    return stream.sparkSession.read.schema(stream.schema).parquet(f"{base}/lines")
 
 
 def run_line_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The web-log lines served through the line feed, landed twice; the second run resumes and adds nothing."""
-    from signalworks.session import scratch_path
-
+    """The web-log lines served as a feed, landed twice; the second run resumes and adds nothing."""
     work = scratch_path(spark, "line-feed")
     for _ in range(2):
-        landed = land_feed(spark, stream_line_feed(spark, tables_dir, column="line", glob="log_lines.parquet", rows_per_partition=20000), work)
+        landed = land_feed(stream_line_feed(spark, tables_dir, column="line", glob="log_lines.parquet"), work)
     return landed

@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from signalworks.functions.text import explode_values, whitespace_tokens
 from signalworks.session import scratch_path
-from signalworks.sources.versioned import path_exists
+from signalworks.sources.files import path_exists
 from signalworks.streaming.sources import event_time, stream_posts
 from signalworks.streaming.staging import batch_folder, run_to_end
 

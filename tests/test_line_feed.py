@@ -3,17 +3,20 @@ from tests.oracle import rows_of
 
 
 def test_feed_resumes_without_loss_or_repeats(spark, tmp_path):
-    feed = tmp_path / "feed"
-    work = str(tmp_path / "work")
+    feed, work = tmp_path / "feed", str(tmp_path / "work")
     lines = [f"line {i}" for i in range(2500)]
-    spark.createDataFrame([(x,) for x in lines[:1000]], "value string").coalesce(1).write.parquet(str(feed / "f0001"))
-    stream = line_feed.stream_line_feed(spark, str(feed), rows_per_partition=300)
-    first = line_feed.land_feed(spark, stream, work).count()
-    assert first == 1000
-    spark.createDataFrame([(x,) for x in lines[1000:]], "value string").coalesce(1).write.parquet(str(feed / "f0002"))
-    landed = rows_of(line_feed.land_feed(spark, line_feed.stream_line_feed(spark, str(feed), rows_per_partition=300), work))
-    assert [v for _, v in sorted(landed)] == lines
-    assert sorted(o for o, _ in landed) == list(range(2500))
+
+    def land():
+        return line_feed.land_feed(line_feed.stream_line_feed(spark, str(feed), max_files=1), work)
+
+    for name, part in (("f1", lines[:1000]), ("f2", lines[1000:1700])):
+        spark.createDataFrame([(x,) for x in part], "value string").coalesce(1).write.parquet(str(feed / name))
+    assert land().count() == 1700
+    spark.createDataFrame([(x,) for x in lines[1700:]], "value string").coalesce(1).write.parquet(str(feed / "f3"))
+    landed = land().collect()
+    assert sorted(r.value for r in landed) == sorted(lines)
+    assert len({(r.file, r.offset) for r in landed}) == 2500
+    assert land().count() == 2500
 
 
 def test_feed_over_log_lines(spark, sf_dir):
@@ -24,19 +27,6 @@ def test_feed_over_log_lines(spark, sf_dir):
 
 
 def test_batch_read_equals_streamed_lines(spark, sf_dir, tmp_path):
-    batch = line_feed.read_line_feed(spark, sf_dir, column="line", glob="log_lines.parquet", rows_per_partition=700)
-    assert batch.rdd.getNumPartitions() > 1
-    streamed = line_feed.land_feed(
-        spark, line_feed.stream_line_feed(spark, sf_dir, column="line", glob="log_lines.parquet", rows_per_partition=700), str(tmp_path / "w")
-    )
-    assert rows_of(batch) == rows_of(streamed)
-
-
-def test_only_new_feed_files_are_opened(spark, tmp_path):
-    feed = str(tmp_path / "feed")
-    spark.range(10).selectExpr("'x' value").coalesce(1).write.parquet(f"{feed}/f1")
-    line_feed._feed_files(feed, "*.parquet")
-    before = line_feed._row_count.cache_info().misses
-    spark.range(5).selectExpr("'y' value").coalesce(1).write.parquet(f"{feed}/f2")
-    assert [n for _, n in line_feed._feed_files(feed, "*.parquet")] == [10, 5]
-    assert line_feed._row_count.cache_info().misses == before + 1
+    where = {"column": "line", "glob": "log_lines.parquet"}
+    streamed = line_feed.land_feed(line_feed.stream_line_feed(spark, sf_dir, **where), str(tmp_path / "w"))
+    assert rows_of(line_feed.read_line_feed(spark, sf_dir, **where)) == rows_of(streamed)

@@ -81,11 +81,11 @@ def test_archive_round_trip_and_replace(spark, tmp_path):
     # Texts with quotes, a backslash, an emoji and a line break are made up for the test.
     p = _posts(spark, ['quote " and \\ and emoji 🙂\nnew line', "plain"])
     root = str(tmp_path / "archive")
-    posts.archive_posts(p, root, buckets=4)
+    posts.archive_posts(p, root, parts=4)
     got = {r.id: json.loads(r.json) for r in posts.read_archive(spark, root).collect()}
     assert got[0]["text"] == 'quote " and \\ and emoji 🙂\nnew line'
     again = p.withColumn("text", F.when(F.col("id") == 1, F.lit("edited")).otherwise(F.col("text"))).filter("id = 1")
-    posts.archive_posts(again, root, buckets=4)
+    posts.archive_posts(again, root, parts=4)
     rows = posts.read_archive(spark, root).collect()
     assert sorted(r.id for r in rows) == [0, 1]
     assert {r.id: json.loads(r.json)["text"] for r in rows}[1] == "edited"

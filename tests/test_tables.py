@@ -34,24 +34,25 @@ def test_upsert_updates_win_ties_and_nulls_write_nothing(spark):
 def test_store_put_replaces_cells_and_keeps_other_keys(spark, tmp_path):
     root = str(tmp_path / "store")
     first = spark.createDataFrame([("1", "a", "b", "x", 1), ("2", "a", "b", "y", 1)], "row_key string, family string, qualifier string, value string, version bigint")
-    tables.store_put(spark, root, first, buckets=4)
+    tables.store_put(spark, root, first)
     second = spark.createDataFrame([("1", "a", "b", "z", 2), ("1", "a", "c", "w", 1)], first.schema)
-    tables.store_put(spark, root, second, buckets=4)
+    tables.store_put(spark, root, second)
     got = rows_of(tables.read_store(spark, root).select("row_key", "qualifier", "value"))
     assert got == [("1", "b", "z"), ("1", "c", "w"), ("2", "b", "y")]
     older = spark.createDataFrame([("1", "a", "b", "old", 1)], first.schema)
-    tables.store_put(spark, root, older, buckets=4)
+    tables.store_put(spark, root, older)
     assert ("1", "b", "z") in rows_of(tables.read_store(spark, root).select("row_key", "qualifier", "value"))
 
 
-def test_store_put_rewrites_only_touched_buckets(spark, tmp_path):
-    root = str(tmp_path / "store")
+def test_store_put_leaves_earlier_files_alone(spark, tmp_path):
+    root = tmp_path / "store"
     cells = spark.range(200).selectExpr("cast(id as string) as row_key", "'a' as family", "'b' as qualifier", "'x' as value", "1L as version")
-    tables.store_put(spark, root, cells, buckets=8)
-    tables.store_put(spark, root, cells.limit(1).selectExpr("row_key", "family", "qualifier", "'y' as value", "2L as version"), buckets=8)
-    commits = spark.read.parquet(f"{root}/commits").groupBy("v").count().collect()
-    assert sorted(r["count"] for r in commits) == [1, 8]
-    store = tables.read_store(spark, root)
+    tables.store_put(spark, str(root), cells)
+    before = {f: f.stat().st_mtime_ns for f in root.glob("*.parquet")}
+    tables.store_put(spark, str(root), cells.limit(1).selectExpr("row_key", "family", "qualifier", "'y' as value", "2L as version"))
+    after = {f: f.stat().st_mtime_ns for f in root.glob("*.parquet")}
+    assert before.items() < after.items()
+    store = tables.read_store(spark, str(root))
     assert store.count() == 200 and store.filter("value = 'y'").count() == 1
 
 
@@ -94,16 +95,18 @@ def test_member_files_with_short_rows_and_bad_numbers(spark, tmp_path):
     assert {tuple(r) for r in got.collect()} == {("ann", 31, 5), ("ann", 40, 5), ("bob", None, None), ("lee, jo", None, 9)}
 
 
-def test_large_buckets_are_written_by_several_tasks(spark, tmp_path):
-    root, key = str(tmp_path / "store"), "spark.sql.adaptive.advisoryPartitionSizeInBytes"
-    cells = spark.range(40_000).selectExpr("cast(id as string) row_key", "'a' family", "'b' qualifier", "sha2(cast(id as string), 512) value", "1L version")
-    spark.conf.set(key, "256k")
-    try:
-        tables.store_put(spark, root, cells, buckets=1)
-    finally:
-        spark.conf.unset(key)
-    assert len(list((tmp_path / "store" / "rows").rglob("*.parquet"))) > 1
-    assert tables.read_store(spark, root).exceptAll(cells).count() == 0 and tables.read_store(spark, root).count() == 40_000
+def test_archive_replaces_only_partitions_with_new_posts(spark, tmp_path):
+    from signalworks.plans import posts
+
+    rows = [(i, "old", "c", "1", "en", 0, (1, "u", "u", 1), None, None) for i in range(200)]
+    table = spark.createDataFrame(rows, posts.POST_SCHEMA)
+    posts.archive_posts(table, str(tmp_path / "a"), parts=8)
+    before = {f: f.stat().st_mtime_ns for f in (tmp_path / "a").rglob("part-*.txt")}
+    posts.archive_posts(table.filter("id = 7").withColumn("text", posts.F.lit("new")), str(tmp_path / "a"), parts=8)
+    same = [f for f, t in before.items() if f.exists() and f.stat().st_mtime_ns == t]
+    assert len({f.parent for f in same}) == 7
+    texts = {r.id: r.json for r in posts.read_archive(spark, str(tmp_path / "a")).collect()}
+    assert len(texts) == 200 and [i for i, t in texts.items() if '"text":"new"' in t] == [7]
 
 
 def test_an_empty_put_leaves_a_readable_store(spark, tmp_path):
