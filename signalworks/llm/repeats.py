@@ -228,7 +228,11 @@ def without_repeats(docs: DataFrame, text_col: str = "text", min_bytes: int = MI
 
 
 def run_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document's size, what repeated passages take of it, and a digest of what is left."""
+    """Every document's size, what repeated passages take of it, and what is left: a digest of its bytes, and its text.
+
+    Where a passage began or ended inside a character, the text has a replacement character.
+    """
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     sized = docs.withColumn("n_bytes", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long"))
-    return without_repeats(sized).select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    text = F.make_valid_utf8(F.col("kept").cast("string"))
+    return without_repeats(sized).select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"), text.alias("text"))
