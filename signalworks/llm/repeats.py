@@ -7,13 +7,13 @@ send one row for each anchor, with a hash of the text its windows cover.  Anchor
 occurs as a whole elsewhere, or whose run occurs nowhere else, are settled by these counts,
 which are combined before they are moved.
 
-The rest share a run with other text but differ somewhere around it.  Their suffixes from the
-anchor on are sorted, and the intervals of that order are extended backwards, breadth first,
-by the bytes before the suffixes - the column that a Burrows-Wheeler transform lists.  Each
-step adds to the common prefix of an interval; bytes on which all its suffixes agree are taken
-at once, and it is split where they differ.  Windows are repeated where the bytes gained to the
-left and the prefix shared with a neighbour to the right reach ``min_bytes``; an interval of one
-suffix is not followed further.
+The rest share a run with other text but differ somewhere around it.  Read from the anchor on, their
+texts form one interval.  It is extended breadth first by the byte that comes next - the column that a
+Burrows-Wheeler transform of the reversed texts lists - so common prefixes are found by increasing
+length, up to ``min_bytes``.  Then the same is done with the bytes before the anchor: each step adds
+to what an interval shares on the left, and it is split where the texts differ.  Windows are repeated
+where the bytes gained to the left and the prefix shared with a neighbour to the right reach
+``min_bytes``; an interval of one text is not followed further.
 
 Defined cases: a NULL text counts as empty; repeated rows are separate documents, so their long
 texts are removed whole; an empty table gives an empty result; existing columns with the names
@@ -24,6 +24,7 @@ from __future__ import annotations
 
 from collections import deque
 from collections.abc import Iterator
+from heapq import heappop, heappush
 
 import numpy as np
 import pandas as pd
@@ -108,14 +109,43 @@ def _common(a: bytes, b: bytes, order: str) -> int:
     return n - ((int.from_bytes(a, order) ^ int.from_bytes(b, order)).bit_length() + 7) // 8
 
 
+def shared_prefixes(texts: list[bytes], limit: int) -> tuple[np.ndarray, np.ndarray]:
+    """The order of texts by their bytes, and the prefix that each shares with the one before it, up to ``limit`` bytes.
+
+    The interval of all texts is extended byte by byte, the shortest prefixes first.  Where the
+    next bytes differ it falls apart, and the length reached is what its parts share.  Intervals that
+    reach ``limit`` are not extended further.
+    """
+    order, shared = np.arange(len(texts)), np.zeros(len(texts), np.int64)
+    intervals = [(0, 0, len(texts))]  # length reached, and the places in the order
+    while intervals:
+        length, begin, end = heappop(intervals)
+        rows = order[begin:end].tolist()
+        reach = min((_common(texts[rows[0]], texts[r], "big") for r in rows[1:]), default=limit)
+        if reach >= limit:
+            shared[begin + 1 : end] = limit
+            continue
+        following = np.array([texts[r][reach] if len(texts[r]) > reach else -1 for r in rows])
+        sorted_ = np.argsort(following, kind="stable")
+        order[begin:end], following = order[begin:end][sorted_], following[sorted_]
+        cuts = [0, *(np.flatnonzero(np.diff(following)) + 1).tolist(), end - begin]
+        for a, b in zip(cuts, cuts[1:]):
+            if a:
+                shared[begin + a] = reach
+            if following[a] < 0:  # texts that end here
+                shared[begin + a + 1 : begin + b] = reach
+            elif b - a > 1:
+                heappush(intervals, (reach + 1, begin + a, begin + b))
+    return order, shared
+
+
 def repeated_levels(before: list[bytes], after: list[bytes], min_bytes: int) -> list[list[tuple[int, int]]]:
     """For texts around one anchor: how far before it repeated windows begin, as inclusive ranges.
 
     ``before`` and ``after`` are the texts up to the anchor and from it on.
     """
     found: list[list[tuple[int, int]]] = [[] for _ in before]
-    order = np.array(sorted(range(len(after)), key=after.__getitem__))
-    shared = np.array([0, *(_common(after[a], after[b], "big") for a, b in zip(order, order[1:]))])
+    order, shared = shared_prefixes(after, min_bytes)
     intervals = deque([(0, order, shared)])  # bytes gained, suffixes, prefix shared with the suffix before
     while intervals:
         gained, rows, shared = intervals.popleft()

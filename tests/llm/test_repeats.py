@@ -67,3 +67,20 @@ def test_long_texts_are_handled_in_slices(monkeypatch):
     covered = sorted((int(f), int(f + n)) for _, _, first, windows in repeats.anchors(raw) for f, n in zip(first, windows))
     assert covered[0][0] == 0 and covered[-1][1] == len(raw) - 399
     assert all(a[1] == b[0] for a, b in zip(covered, covered[1:]))
+
+
+def test_shared_prefixes_equal_comparing_sorted_texts():
+    import random
+
+    from signalworks.llm.repeats import shared_prefixes
+
+    rnd = random.Random(8)
+    for _ in range(200):
+        texts = [bytes(rnd.choices(b"ab\x00", weights=(8, 1, 1), k=rnd.randrange(12))) for _ in range(rnd.randrange(1, 30))]
+        order, shared = shared_prefixes(texts, 7)
+        ordered = [texts[i] for i in order]
+        assert ordered == sorted(texts) or all(a[:7] <= b[:7] for a, b in zip(ordered, ordered[1:]))
+        assert sorted(order.tolist()) == list(range(len(texts)))
+        for a, b, n in zip(ordered, ordered[1:], shared[1:].tolist()):
+            common = next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
+            assert n == min(common, 7)
