@@ -124,28 +124,38 @@ def _blocks(lines: Iterator[bytes]) -> Iterator[tuple[dict[bytes, bytes], bytes]
 
 
 def _name(uri: bytes | None) -> str | None:
-    return (unquote_plus(uri.decode()[len("<urn:page:") : -1]) or None) if uri else None
+    """The id in a record's name, or the whole name if it comes from elsewhere."""
+    if not uri or not uri.startswith(b"<urn:page:"):
+        return uri.decode() if uri else None
+    return unquote_plus(uri.decode()[len("<urn:page:") : -1]) or None
 
 
 def _chunks(lines: Iterator[bytes], with_payload: bool) -> Iterator[tuple]:
-    """A row for each segment, with the digest carried from one to the next."""
+    """A row for each segment, with the digest carried from one to the next.
+
+    Records of other types, such as the usual opening one about the archive, hold no page and give no row.
+    """
     for head, block in _blocks(lines):
+        if head[b"warc-type"] not in (b"response", b"revisit", b"continuation"):
+            continue
         kind, number = head[b"warc-type"], int(head.get(b"warc-segment-number", 1))
         complete = b"warc-segment-number" not in head or b"warc-segment-total-length" in head
         if kind != b"continuation":
             http, _, block = block.partition(b"\r\n\r\n")
             record = (_name(head[b"warc-record-id"]), kind.decode(), _name(head.get(b"warc-refers-to")))
-            expected, sha, size, before = head[b"warc-payload-digest"].decode()[5:], hashlib.sha1(), 0, 0
+            # Without a SHA-1 digest, there is nothing to hold the payload against.
+            given = head.get(b"warc-payload-digest", b"").decode()
+            expected, sha, size, before = given[5:] if given.startswith("sha1:") else None, hashlib.sha1(), 0, 0
         elif number != before + 1 or _name(head[b"warc-segment-origin-id"]) != record[0]:
             raise ValueError(f"segment {number} of {head[b'warc-segment-origin-id'].decode()} is out of order")
         before = number
         if kind == b"revisit":  # has no payload of its own
-            size = int(next(x for x in http.lower().split(b"\r\n") if x.startswith(b"content-length:"))[15:])
+            size = int(next((x for x in http.lower().split(b"\r\n") if x.startswith(b"content-length:")), b"content-length:0")[15:])
             digest = expected
         else:
             sha.update(block)
             size, digest = size + len(block), b32encode(sha.digest()).decode()
-            if complete and digest != expected:
+            if complete and expected is not None and digest != expected:
                 raise ValueError(f"the payload of record {record[0]} does not match its digest")
         yield (record[0], number, *record[1:], block if with_payload else None, size, digest, complete)
 

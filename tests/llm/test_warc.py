@@ -74,3 +74,18 @@ def test_empty_table(spark):
     path = scratch_path(spark, "warc-test")
     warc.write_warc(warc.warc_records(spark.createDataFrame([], "page_id long, url string, html string"), "2024-03-01T00:00:00Z"), path)
     assert warc.read_warc(spark, path).count() == 0
+
+
+def test_records_from_elsewhere(spark, tmp_path):
+    # Made up for the test: an opening record, a page without a payload digest, and a revisit without a length.
+    def record(kind, block, **more):
+        head = {"WARC-Type": kind, "WARC-Record-ID": f"<urn:uuid:{kind}>", **more, "Content-Length": len(block)}
+        return "WARC/1.0\r\n" + "".join(f"{k}: {v}\r\n" for k, v in head.items()) + "\r\n" + block + "\r\n\r\n"
+
+    http = "HTTP/1.1 200 OK\r\n\r\n"
+    text = record("warcinfo", "software: x\r\n") + record("response", http + "<p>\n</p>") + record("revisit", http, **{"WARC-Refers-To": "<urn:uuid:response>"})
+    (tmp_path / "a.warc").write_bytes(text.encode())
+    page, again = warc.read_warc(spark, str(tmp_path)).orderBy("record_id").collect()
+    assert (page.record_id, page.payload_bytes, page.payload, page.record_type) == ("<urn:uuid:response>", 8, b"<p>\n</p>", "response")
+    assert page.payload_digest == b32encode(hashlib.sha1(b"<p>\n</p>").digest()).decode()
+    assert (again.record_id, again.payload_bytes, again.payload_digest, again.refers_to) == ("<urn:uuid:revisit>", 0, None, "<urn:uuid:response>")
