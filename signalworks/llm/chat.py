@@ -5,6 +5,10 @@ turn's window, so no window waits for the one before it.  Every window starts wi
 turn and the last few turns before it, up to a number of tokens; these are repeated only for
 context, and the loss mask covers each assistant turn once, in the window where it is new.
 
+A window never has more tokens than its budget.  Turn sizes come from a column of token counts, if
+there is one.  Without it, every byte is taken for a token: a tokenizer that falls back to bytes
+makes no more than that, but full windows then hold fewer tokens than the budget allows.
+
 Turns are marked by control strings.  Where a text itself holds such a string, or one that
 common chat models use, a backslash is put inside it, which ``unguarded`` takes out again.
 
@@ -19,8 +23,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BUDGET = 4096
-HISTORY = 256
-MARK_TOKENS = 4
+HISTORY = 1024
+MARK_TOKENS = 3  # a turn's control strings, one token each
 TURN, TEXT, END = "<|turn|>", "<|text|>", "<|end|>"
 # What follows the first character of a control string.
 CONTROL_TAIL = r"(?=\||/?s>|/?INST\]|</?SYS>)"
@@ -36,9 +40,9 @@ def unguarded(text: Column) -> Column:
     return F.regexp_replace(text, r"([<\[])\\(\\*)" + CONTROL_TAIL, "$1$2")
 
 
-def estimated_tokens(text: Column) -> Column:
-    """One token for every four bytes, rounded up."""
-    return F.ceil(F.octet_length(text) / 4)
+def most_tokens(text: Column) -> Column:
+    """An upper bound of the tokens of a text as it is written into a window."""
+    return F.octet_length(guarded(text))
 
 
 def _marked(turn: Column) -> Column:
@@ -64,7 +68,7 @@ def chat_windows(
     conversations: DataFrame,
     budget: int = BUDGET,
     history: int = HISTORY,
-    tokens=estimated_tokens,
+    tokens_col: str | None = None,
     id_col: str = "conv_id",
     turn_col: str = "turn",
     role_col: str = "role",
@@ -73,12 +77,14 @@ def chat_windows(
     """``(conv_id, window, text, loss_spans, repeated)``: the training texts of each conversation.
 
     ``repeated`` is the number of turns at the start of ``text`` that an earlier window has.
+    ``tokens_col`` names a column with the number of tokens of each ``guarded`` text.
     """
     role, text = F.coalesce(F.col(role_col), F.lit("")), F.coalesce(F.col(text_col), F.lit(""))
-    turns = conversations.select(F.col(id_col).alias("id"), F.col(turn_col).alias("number"), role.alias("role"), text.alias("text"))
+    size = most_tokens(text) if tokens_col is None else F.coalesce(F.col(tokens_col), most_tokens(text))
+    size = (size + most_tokens(role) + MARK_TOKENS).cast("long").alias("size")
+    turns = conversations.select(F.col(id_col).alias("id"), F.col(turn_col).alias("number"), role.alias("role"), text.alias("text"), size)
     talk = Window.partitionBy("id")
     ordered = talk.orderBy("number", "role", "text")
-    turns = turns.withColumn("size", (tokens(F.col("text")) + MARK_TOKENS).cast("long"))
     turns = turns.withColumn("place", F.row_number().over(ordered))
     turns = turns.withColumn("after", F.sum("size").over(ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
 

@@ -2,12 +2,16 @@
 
 A passage counts as repeated if its first ``min_bytes`` bytes also start anywhere else, in the
 same document or another.  Every window of that length is assigned to an anchor inside it, the
-place whose 64-byte run has the smallest hash, so equal windows have equal anchors.  Documents
-send one row for each anchor, with a hash of the text its windows cover.  Anchors whose text
-occurs as a whole elsewhere, or whose run occurs nowhere else, are settled by these counts,
-which are combined before they are moved.
+place whose 64-byte run has the smallest hash, so equal windows have equal anchors.  An anchor's
+windows are dealt to two parts by how far before the anchor they begin.  All windows of a part
+cover one core, more than half a window long, so equal windows also have equal cores, and a short line that
+very many documents hold does not bring all of them together.
 
-The rest share a run with other text but differ somewhere around it.  Read from the anchor on, their
+Documents send one row for each part, with hashes of its core and of all text its windows cover.
+Parts whose text occurs as a whole elsewhere, or whose core occurs nowhere else, are settled by these
+counts, which are combined before they are moved.
+
+The rest share a core with other text but differ somewhere around it.  Read from the anchor on, their
 texts form one interval.  It is extended breadth first by the byte that comes next - the column that a
 Burrows-Wheeler transform of the reversed texts lists - so common prefixes are found by increasing
 length, up to ``min_bytes``.  Then the same is done with the bytes before the anchor: each step adds
@@ -38,6 +42,7 @@ from signalworks.sources.tables import read_table
 
 MIN_BYTES = 400
 RUN = 64  # bytes that are hashed at each place
+PARTS = 2  # of an anchor's windows; more of them make longer cores, but more rows
 SLICE = 1 << 19  # windows handled at once, which bounds memory for long texts
 BASE = 0x9E3779B97F4A7C15  # odd, so that it has an inverse modulo 2^64
 INVERSE = pow(BASE, -1, 1 << 64)
@@ -72,30 +77,44 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def anchors(raw: bytes, min_bytes: int = MIN_BYTES) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """``(hash, anchor, first window, number of windows)`` of a text's anchors."""
+    """``(part, anchor, first window, number of windows)`` for the parts of a text's anchors that have windows."""
+    parts, reach = np.arange(PARTS), part_reach(min_bytes)
     for begin in range(0, len(raw) - min_bytes + 1, SLICE):
         data = np.frombuffer(raw, np.uint8)[begin : begin + SLICE + min_bytes - 1]
         runs = _run_hashes(data)
         order = runs & ~POSITION_BITS | np.arange(runs.size, dtype=np.uint64)  # of equal hashes, the first place wins
         chosen = (_sliding_minimum(order, min_bytes - RUN + 1) & POSITION_BITS).astype(np.int64)
         first = np.flatnonzero(np.r_[True, chosen[1:] != chosen[:-1]])
-        places = chosen[first]
-        yield runs[places], places + begin, first + begin, np.diff(np.r_[first, chosen.size])
+        places, last = chosen[first, None], np.r_[first[1:], chosen.size][:, None] - 1
+        low = np.maximum(first[:, None], places - (parts + 1) * reach + 1)
+        windows = np.minimum(last, places - parts * reach) - low + 1
+        anchor, part = np.nonzero(windows > 0)
+        yield part, places[anchor, 0] + begin, low[anchor, part] + begin, windows[anchor, part]
+
+
+def part_reach(min_bytes: int) -> int:
+    """The number of window starts that one part of an anchor takes."""
+    return -(-(min_bytes - RUN + 1) // PARTS)
 
 
 def _anchor_rows(min_bytes: int):
-    """Rows ``(run, around, text, anchor, first, windows)`` for batches of ``(text, raw)``."""
+    """Rows ``(core, around, text, anchor, first, windows)`` for batches of ``(text, raw)``."""
+    reach = part_reach(min_bytes)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            parts = []
+            rows = []
             for text, raw in zip(batch["text"], batch["raw"]):
-                for runs, places, first, windows in anchors(raw, min_bytes):
+                for parts, places, first, windows in anchors(raw, min_bytes):
+                    # From the last window's start to the first one's end.
+                    begins = (places - parts * reach).tolist()
+                    cores = [xxhash.xxh3_64_intdigest(raw[a : a + min_bytes - reach + 1], k) for a, k in zip(begins, parts.tolist())]
                     spans = zip(places.tolist(), first.tolist(), (first + windows + min_bytes - 1).tolist())
                     around = [xxhash.xxh3_64_intdigest(raw[a:b], p - a) for p, a, b in spans]
-                    parts.append((runs.view(np.int64), np.array(around, np.uint64).view(np.int64), np.full(runs.size, text), places, first, windows))
-            if parts:
-                yield pd.DataFrame(dict(zip(("run", "around", "text", "anchor", "first", "windows"), map(np.concatenate, zip(*parts)))))
+                    hashes = [np.array(x, np.uint64).view(np.int64) for x in (cores, around)]
+                    rows.append((*hashes, np.full(parts.size, text), places, first, windows))
+            if rows:
+                yield pd.DataFrame(dict(zip(("core", "around", "text", "anchor", "first", "windows"), map(np.concatenate, zip(*rows)))))
 
     return run
 
@@ -167,7 +186,7 @@ def repeated_levels(before: list[bytes], after: list[bytes], min_bytes: int) ->
 
 
 def _expand(min_bytes: int):
-    """Windows that are not repeated, ``(text, first, windows)``, of anchors whose run has several texts around it."""
+    """Windows that are not repeated, ``(text, first, windows)``, of anchors whose core has several texts around it."""
 
     def single(rows: list[tuple]) -> Iterator[tuple[int, int, int]]:
         before, after = ([r[-1][: r[2] - r[3]] for r in rows], [r[-1][r[2] - r[3] :] for r in rows])
@@ -180,9 +199,9 @@ def _expand(min_bytes: int):
                 yield from ((text, first + a, b - a) for a, b in edges.tolist())
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for group in whole_keys(batches, "run"):
+        for group in whole_keys(batches, "core"):
             rows = list(zip(*(group[c].tolist() for c in ("text", "copies", "anchor", "first", "windows", "bytes"))))
-            found = [x for a, b in key_ranges(group["run"].to_numpy()) for x in single(rows[a:b])]
+            found = [x for a, b in key_ranges(group["core"].to_numpy()) for x in single(rows[a:b])]
             yield pd.DataFrame(found, columns=["text", "first", "windows"], dtype="int64")
 
     return run
@@ -204,20 +223,20 @@ def single_windows(texts: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     ``text`` is a hash of the whole text.
     """
     rows = texts.filter(F.octet_length("raw") >= min_bytes).mapInPandas(
-        _anchor_rows(min_bytes), "run long, around long, text long, anchor long, first long, windows long"
+        _anchor_rows(min_bytes), "core long, around long, text long, anchor long, first long, windows long"
     )
     place = F.struct("text", "anchor", "first", "windows")
-    kinds = rows.groupBy("run", "around").agg(F.count(F.lit(1)).alias("copies"), F.min(place).alias("place"))
-    kinds = kinds.select("run", "copies", "place.*").withColumn("kinds", F.count(F.lit(1)).over(Window.partitionBy("run")))
+    kinds = rows.groupBy("core", "around").agg(F.count(F.lit(1)).alias("copies"), F.min(place).alias("place"))
+    kinds = kinds.select("core", "copies", "place.*").withColumn("kinds", F.count(F.lit(1)).over(Window.partitionBy("core")))
     kinds = write_scratch(kinds.filter("kinds > 1 or copies = 1"), "repeat-anchors")
     settled = kinds.filter("kinds = 1").select("text", "first", "windows")
 
     end = (F.col("first") + F.col("windows") + min_bytes - 1).alias("end")
-    wanted = kinds.filter("kinds > 1").groupBy("text").agg(F.collect_list(F.struct("run", "copies", "anchor", "first", "windows", end)).alias("spans"))
+    wanted = kinds.filter("kinds > 1").groupBy("text").agg(F.collect_list(F.struct("core", "copies", "anchor", "first", "windows", end)).alias("spans"))
     # One copy of each text is enough to cut from.
     sources = texts.groupBy("text").agg(F.first("raw").alias("raw")).join(wanted, "text")
     pieces = sources.select("text", F.explode(F.arrays_zip("spans", _cut("raw", "spans").alias("bytes"))).alias("x"))
-    pieces = pieces.select("text", "x.spans.*", F.col("x.bytes").alias("bytes")).repartition("run").sortWithinPartitions("run")
+    pieces = pieces.select("text", "x.spans.*", F.col("x.bytes").alias("bytes")).repartition("core").sortWithinPartitions("core")
     return settled.unionByName(pieces.mapInPandas(_expand(min_bytes), "text long, first long, windows long"))
 
 

@@ -12,6 +12,10 @@ Fingerprints are compared once each, however many documents share them.  At an a
 fingerprint that is found near another leaves the list, so a cluster of near copies yields a
 chain of links, never all its pairs, and takes little more than one look per member.
 
+Where an anchor has very many fingerprints, they are dealt on by the 33 bits outside the anchor's
+group.  These are cut into four blocks; a near pair differs in three bits at most, so it agrees in at
+least one block and meets there.  That shares a crowded anchor among many tasks and loses no link.
+
 Defined cases: a NULL text counts as empty; a document without words has the fingerprint zero;
 a NULL id takes part, and a component's id is its smallest id that is not NULL (NULL if none);
 repeated rows are returned as often as they are given; an empty table gives an empty result;
@@ -25,7 +29,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
@@ -39,6 +43,8 @@ MAX_BITS = 3
 HASH_SEED = 42
 GROUP_BITS = 31
 GROUP_STARTS = (0, 33)
+CROWD = 20_000  # fingerprints that one task compares at an anchor before they are dealt on
+BLOCKS = ((0, 8), (8, 8), (16, 8), (24, 9))  # first bit and width, of the 33 bits outside a group
 
 
 def simhash(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -103,29 +109,48 @@ def _chain(found: np.ndarray, max_bits: int) -> Iterator[tuple[np.ndarray, np.nd
 
 
 def _compare(max_bits: int):
-    """Links between the fingerprints of each anchor; rows come sorted by anchor."""
+    """Links between the fingerprints of each meeting place; rows come sorted by place."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in whole_keys(batches, "anchor"):
+        for rows in whole_keys(batches, "place"):
             prints = rows["fingerprint"].to_numpy().view(np.uint64)
-            pairs = [p for a, b in key_ranges(rows["anchor"].to_numpy()) for p in _chain(prints[a:b], max_bits)]
+            pairs = [p for a, b in key_ranges(rows["place"].to_numpy()) for p in _chain(prints[a:b], max_bits)]
             if pairs:
                 yield pd.DataFrame({c: np.concatenate(x).view(np.int64) for c, x in zip(("src", "dst"), zip(*pairs))})
 
     return run
 
 
-def near_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
-    """``(src, dst)``: links between distinct fingerprints that connect all that near pairs connect."""
+def _blocks(other_bits: Column) -> Column:
+    """A number for each block of the bits outside a group, which tells the block and its bits."""
+    return F.array(*[F.shiftright(other_bits, at).bitwiseAND(F.lit((1 << width) - 1)) + F.lit(i << 9) for i, (at, width) in enumerate(BLOCKS)])
+
+
+def near_links(prints: DataFrame, max_bits: int = MAX_BITS, crowd: int = CROWD) -> DataFrame:
+    """``(src, dst)``: links between distinct fingerprints that connect all that near pairs connect.
+
+    Anchors with more than ``crowd`` fingerprints are shared among tasks.
+    """
     if not 0 <= max_bits <= 3:
         raise ValueError("anchors cover up to three differing bits")
     sent = None
     for k, start in enumerate(GROUP_STARTS):
         word = F.shiftrightunsigned("fingerprint", start).bitwiseAND(F.lit((1 << GROUP_BITS) - 1))
-        rows = prints.select("fingerprint", F.explode(_anchors(word)).alias("anchor"))
-        rows = rows.withColumn("anchor", F.col("anchor") + F.lit(k << GROUP_BITS))
+        rows = prints.select("fingerprint", F.explode(_anchors(word)).alias("place"))
+        rows = rows.withColumn("place", F.col("place") + F.lit(k << GROUP_BITS))
         sent = rows if sent is None else sent.unionByName(rows)
-    return sent.repartition("anchor").sortWithinPartitions("anchor").mapInPandas(_compare(max_bits), "src long, dst long")
+    met = sent.withColumn("met", F.count(F.lit(1)).over(Window.partitionBy("place")))
+    links = "src long, dst long"
+    # The count has brought each place's rows together, in order.
+    quiet = met.filter(F.col("met") <= crowd).select("fingerprint", "place").sortWithinPartitions("place")
+
+    # The first group leaves the upper 33 bits, the second the lower ones.
+    second = F.col("place") >= 1 << GROUP_BITS
+    others = F.when(second, F.col("fingerprint").bitwiseAND(F.lit((1 << 33) - 1))).otherwise(F.shiftrightunsigned("fingerprint", GROUP_BITS))
+    crowded = met.filter(F.col("met") > crowd).select("fingerprint", "place", F.explode(_blocks(others)).alias("block"))
+    crowded = crowded.select("fingerprint", (F.col("place") * (1 << 11) + F.col("block")).alias("place"))
+    crowded = crowded.repartition("place").sortWithinPartitions("place")
+    return quiet.mapInPandas(_compare(max_bits), links).unionByName(crowded.mapInPandas(_compare(max_bits), links))
 
 
 def _components(docs: DataFrame, id_col: str, max_bits: int) -> DataFrame:

@@ -4,7 +4,8 @@ A page becomes one record; of pages with equal content, one is a ``response`` an
 are ``revisit`` records that refer to it.  A long payload is cut into segments, each a record
 of its own as the format provides, so neither writing nor reading needs a whole payload at
 once.  Reading gives one row for each segment, with its number and the size and SHA-1 digest of
-the payload so far; a record's last row thus has those of the whole payload.
+the payload so far; a record's last row thus has those of the whole payload.  Long payloads that
+other programs wrote in one record are cut while they are read; only a line has to fit in memory.
 
 Archives are compressed text files written and read through Spark, so they may lie in any store
 that Spark reaches.  A file is read by one task, in order.
@@ -29,6 +30,7 @@ from signalworks.session import scratch_path
 from signalworks.sources.tables import read_table
 
 CHUNK_CHARS = 1 << 16
+CHUNK_BYTES = 1 << 20  # more than any segment written here has
 LINE = "\r\n"
 CHUNK_COLUMNS = (
     "record_id string, chunk_no int, record_type string, refers_to string, payload binary,"
@@ -104,8 +106,8 @@ def write_warc(records: DataFrame, path: str) -> None:
     records.write.option("lineSep", LINE * 2).option("compression", "gzip").text(path)
 
 
-def _blocks(lines: Iterator[bytes]) -> Iterator[tuple[dict[bytes, bytes], bytes]]:
-    """Headers and block of each record, from the lines of archive files."""
+def _heads(lines: Iterator[bytes]) -> Iterator[dict[bytes, bytes]]:
+    """Header fields of each record, from the lines of archive files; the caller reads the record's block."""
     for line in lines:
         if not line.strip():
             continue  # between records
@@ -115,12 +117,26 @@ def _blocks(lines: Iterator[bytes]) -> Iterator[tuple[dict[bytes, bytes], bytes]
         for field in iter(lambda: next(lines).rstrip(b"\r"), b""):
             name, _, value = field.partition(b":")
             head[name.lower()] = value.strip()
-        length, parts = int(head[b"content-length"]), []
-        missing = length
-        while missing > 0:
-            parts.append(next(lines) + b"\n")
-            missing -= len(parts[-1])
-        yield head, b"".join(parts)[:length]
+        yield head
+
+
+def _block(lines: Iterator[bytes], length: int) -> Iterator[bytes]:
+    """The lines of a block of ``length`` bytes, with their ends."""
+    while length > 0:
+        line = (next(lines) + b"\n")[:length]
+        length -= len(line)
+        yield line
+
+
+def _pieces(lines: Iterator[bytes], most: int) -> Iterator[tuple[bytes, bool]]:
+    """Lines joined to pieces of ``most`` bytes, each with whether it is the last, which may be shorter."""
+    held = bytearray()
+    for line in lines:
+        held += line
+        while len(held) > most:
+            yield bytes(held[:most]), False
+            del held[:most]
+    yield bytes(held), True
 
 
 def _name(uri: bytes | None) -> str | None:
@@ -130,43 +146,51 @@ def _name(uri: bytes | None) -> str | None:
     return unquote_plus(uri.decode()[len("<urn:page:") : -1]) or None
 
 
-def _chunks(lines: Iterator[bytes], with_payload: bool) -> Iterator[tuple]:
-    """A row for each segment, with the digest carried from one to the next.
+def _chunks(lines: Iterator[bytes], with_payload: bool, most: int) -> Iterator[tuple]:
+    """A row for each segment, or piece of a longer one, with the digest carried from one to the next.
 
     Records of other types, such as the usual opening one about the archive, hold no page and give no row.
     """
-    for head, block in _blocks(lines):
-        if head[b"warc-type"] not in (b"response", b"revisit", b"continuation"):
-            continue
+    for head in _heads(lines):
         kind, number = head[b"warc-type"], int(head.get(b"warc-segment-number", 1))
-        complete = b"warc-segment-number" not in head or b"warc-segment-total-length" in head
+        block = _block(lines, int(head[b"content-length"]))
+        if kind not in (b"response", b"revisit", b"continuation"):
+            for _ in block:
+                pass
+            continue
+        ends = b"warc-segment-number" not in head or b"warc-segment-total-length" in head
         if kind != b"continuation":
-            http, _, block = block.partition(b"\r\n\r\n")
+            http = list(iter(lambda: next(block, b"\r\n"), b"\r\n"))
             record = (_name(head[b"warc-record-id"]), kind.decode(), _name(head.get(b"warc-refers-to")))
             # Without a SHA-1 digest, there is nothing to hold the payload against.
             given = head.get(b"warc-payload-digest", b"").decode()
-            expected, sha, size, before = given[5:] if given.startswith("sha1:") else None, hashlib.sha1(), 0, 0
+            expected, sha, size, before, chunk = given[5:] if given.startswith("sha1:") else None, hashlib.sha1(), 0, 0, 0
         elif number != before + 1 or _name(head[b"warc-segment-origin-id"]) != record[0]:
             raise ValueError(f"segment {number} of {head[b'warc-segment-origin-id'].decode()} is out of order")
         before = number
-        if kind == b"revisit":  # has no payload of its own
-            size = int(next((x for x in http.lower().split(b"\r\n") if x.startswith(b"content-length:")), b"content-length:0")[15:])
-            digest = expected
-        else:
-            sha.update(block)
-            size, digest = size + len(block), b32encode(sha.digest()).decode()
-            if complete and expected is not None and digest != expected:
-                raise ValueError(f"the payload of record {record[0]} does not match its digest")
-        yield (record[0], number, *record[1:], block if with_payload else None, size, digest, complete)
-
-
-def read_warc(spark: SparkSession, path: str, with_payload: bool = True) -> DataFrame:
-    """The archives in ``path`` as chunks: record, chunk number, payload, and its size and digest so far."""
+        for piece, last in _pieces(block, most):
+            chunk, complete = chunk + 1, ends and last
+            if kind == b"revisit":  # has no payload of its own
+                size = int(next((x for x in map(bytes.lower, http) if x.startswith(b"content-length:")), b"content-length:0")[15:])
+                digest = expected
+            else:
+                sha.update(piece)
+                size, digest = size + len(piece), b32encode(sha.digest()).decode()
+                if complete and expected is not None and digest != expected:
+                    raise ValueError(f"the payload of record {record[0]} does not match its digest")
+            yield (record[0], chunk, *record[1:], piece if with_payload else None, size, digest, complete)
+
+
+def read_warc(spark: SparkSession, path: str, with_payload: bool = True, most_bytes: int = CHUNK_BYTES) -> DataFrame:
+    """The archives in ``path`` as chunks: record, chunk number, payload, and its size and digest so far.
+
+    A chunk has ``most_bytes`` bytes at most, also where the archive holds a long payload in one record.
+    """
     names = [c.split()[0] for c in CHUNK_COLUMNS.split(",")]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows, held = [], 0
-        for row in _chunks((line for batch in batches for line in batch["value"]), with_payload):
+        for row in _chunks((line for batch in batches for line in batch["value"]), with_payload, most_bytes):
             rows.append(row)
             held += len(row[4] or b"")
             if len(rows) == 5000 or held > 16 << 20:

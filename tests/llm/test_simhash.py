@@ -6,6 +6,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from signalworks.llm import simhash
+from signalworks.operators.graph import star_components
 from tests.llm.rows import documents
 
 
@@ -66,6 +67,23 @@ def test_a_cluster_of_near_copies_is_linked_without_all_pairs(spark):
     assert {r.component_id for r in groups.collect()} == {0}
 
 
+@pytest.mark.parametrize("crowd", [0, 3])
+def test_shared_anchors_lose_no_link(spark, crowd):
+    # Most fingerprints agree in one group of bits, so they meet at the same anchors.
+    rnd = np.random.default_rng(5)
+    made = {0}
+    for shift in (0, 33):
+        for one in rnd.integers(0, 1 << 31, 60).tolist():
+            made |= {one << shift, (one ^ 1 << int(rnd.integers(31)) ^ 1 << int(rnd.integers(31))) << shift ^ 1 << int(rnd.integers(64))}
+    made = sorted(made)
+    signed = [p - (1 << 64) if p >> 63 else p for p in made]
+    links = simhash.near_links(spark.createDataFrame([(p,) for p in signed], "fingerprint long"), crowd=crowd)
+    labels = {r.node: r.label for r in star_components(links).collect()}
+    group = components(made, signed)
+    assert {p: labels.get(p, p) for p in signed} == dict(zip(signed, group))
+    assert len(set(group)) < len(made)
+
+
 def test_odd_rows(spark):
     docs = documents(spark, extra=True)
     marked = simhash.with_fingerprint(docs).cache()

@@ -89,3 +89,19 @@ def test_records_from_elsewhere(spark, tmp_path):
     assert (page.record_id, page.payload_bytes, page.payload, page.record_type) == ("<urn:uuid:response>", 8, b"<p>\n</p>", "response")
     assert page.payload_digest == b32encode(hashlib.sha1(b"<p>\n</p>").digest()).decode()
     assert (again.record_id, again.payload_bytes, again.payload_digest, again.refers_to) == ("<urn:uuid:revisit>", 0, None, "<urn:uuid:response>")
+
+
+def test_a_long_record_from_elsewhere_is_cut(spark, tmp_path):
+    # Made up for the test: one record with many lines and one very long line, followed by a short record.
+    payload = b"".join(b"line %d\r\n" % i for i in range(9000)) + b"x" * 50_000 + b"\r\n\r\nend"
+    text = b""
+    for name, body in (("a", payload), ("b", b""), ("c", b"short")):
+        block = b"HTTP/1.1 200 OK\r\nServer: x\r\n\r\n" + body
+        text += f"WARC/1.0\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:uuid:{name}>\r\nContent-Length: {len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n"
+    (tmp_path / "a.warc").write_bytes(text)
+    rows = warc.read_warc(spark, str(tmp_path), most_bytes=10_000).collect()
+    long = [r for r in rows if r.record_id == "<urn:uuid:a>"]
+    assert b"".join(r.payload for r in long) == payload and max(len(r.payload) for r in long) == 10_000
+    assert [r.chunk_no for r in long] == list(range(1, len(long) + 1)) and [r.complete for r in long] == [False] * (len(long) - 1) + [True]
+    assert (long[-1].payload_bytes, long[-1].payload_digest) == (len(payload), b32encode(hashlib.sha1(payload).digest()).decode())
+    assert [(r.payload, r.complete) for r in rows[len(long) :]] == [(b"", True), (b"short", True)]
