@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 from signalworks.session import remove_scratch, scratch_path, write_keyed, write_scratch
 
+ROUNDS_STORED = 4  # rounds of core numbers from one stored state to the next
+
 
 def _link_larger(edges: DataFrame) -> DataFrame:
     """Every node's larger neighbours, linked to the smallest node among it and its neighbours."""
@@ -102,12 +104,18 @@ def core_numbers(edges: DataFrame) -> DataFrame:
     least k others of them.  Every node starts with its number of links and takes, round by round,
     the largest k that k of its neighbours still hold, until nothing changes.  Neighbours are
     counted by what they hold before they are looked at, so a node with very many costs few rows.
+    Rounds move numbers in place of the nodes' names, and only every ``ROUNDS_STORED``-th is stored.
     Edges must not repeat; a node takes part through its edges only.
     """
     spark = edges.sparkSession
-    links = write_keyed(edges.filter("src <> dst").select("src", "dst"), "core-links", "src")
-    cores = links.groupBy(F.col("src").alias("node")).agg(F.count(F.lit(1)).alias("links")).withColumn("core", F.col("links"))
-    from_top = Window.partitionBy("dst").orderBy(F.col("core").desc())
+    named = write_scratch(edges.filter("src <> dst").select("src", "dst"), "core-edges")
+    nodes = named.groupBy(F.col("src").alias("node")).agg(F.count(F.lit(1)).alias("links"))
+    nodes = write_scratch(nodes.withColumn("id", F.monotonically_increasing_id()), "core-nodes")  # stored, so that the ids stay
+    links = named.join(nodes.select(F.col("node").alias("src"), F.col("id").alias("a")), "src")
+    links = links.join(nodes.select(F.col("node").alias("dst"), F.col("id").alias("b")), "dst").select("a", "b")
+    links = write_keyed(links, "core-links", "a")
+    cores = nodes.select("id", F.col("links").alias("core"))
+    from_top = Window.partitionBy("b").orderBy(F.col("core").desc())
     before, folder = None, None
     while True:
         target = scratch_path(spark, "cores")
@@ -115,10 +123,12 @@ def core_numbers(edges: DataFrame) -> DataFrame:
         if folder is not None:
             remove_scratch(spark, folder)
         folder = target
-        stored = spark.read.schema(cores.schema).parquet(target)
+        stored = cores = spark.read.schema(cores.schema).parquet(target)
         total = stored.agg(F.sum("core")).first()[0]  # cores only ever fall, so an equal sum means that none did
-        if total == before or total is None:
-            return stored.select("node", "links", F.col("core").cast("int").alias("core"))
-        held = links.join(stored.select(F.col("node").alias("src"), "core"), "src").groupBy("dst", "core").agg(F.count(F.lit(1)).alias("n"))
-        reached = held.select("dst", F.least("core", F.sum("n").over(from_top)).alias("core")).groupBy(F.col("dst").alias("node")).agg(F.max("core").alias("core"))
-        before, cores = total, stored.drop("core").join(reached, "node")
+        if total == before:
+            return nodes.join(stored, "id").select("node", "links", F.col("core").cast("int").alias("core"))
+        before = total
+        for _ in range(ROUNDS_STORED):
+            held = links.join(cores.withColumnRenamed("id", "a"), "a").groupBy("b", "core").agg(F.count(F.lit(1)).alias("n"))
+            reached = held.select(F.col("b").alias("id"), F.least("core", F.sum("n").over(from_top)).alias("core"))
+            cores = reached.groupBy("id").agg(F.max("core").alias("core"))

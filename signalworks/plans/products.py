@@ -280,8 +280,9 @@ def link_rank(records: DataFrame, damping: float = 0.85, tolerance: float = 5e-4
 def product_cores(records: DataFrame) -> DataFrame:
     """How densely each product is tied into the network of similar products: asin, links, core."""
     from signalworks.operators.graph import core_numbers
+    from signalworks.session import write_scratch
 
-    named = records.filter("asin <> ''")
+    named = write_scratch(records.filter("asin <> ''").select("asin", "similar"), "similar-lists")  # blocks are parsed once
     nodes = named.select(F.col("asin").alias("node")).unionByName(explode_values(named, F.col("similar"), "node")).distinct()
     cores = core_numbers(similar_edges(named).filter("src <> dst"))
     none = F.lit(0)

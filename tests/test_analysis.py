@@ -7,6 +7,7 @@ from itertools import product
 
 import pytest
 
+from signalworks.operators import graph
 from signalworks.operators.graph import core_numbers
 from signalworks.plans import active_users, call_analysis, keyword_dictionary, site_usage
 from signalworks.plans.grids import matrices_of_rows, matrix_max
@@ -119,6 +120,15 @@ def test_cores_equal_removing_weak_nodes(spark):
     assert core_numbers(edges.limit(0)).count() == 0
 
 
+def test_cores_of_a_long_chain_are_stored_every_few_rounds(spark, monkeypatch):
+    stored, path = [], graph.scratch_path
+    monkeypatch.setattr(graph, "scratch_path", lambda session, purpose: stored.append(purpose) or path(session, purpose))
+    edges = spark.createDataFrame([e for i in range(24) for e in ((f"n{i}", f"n{i + 1}"), (f"n{i + 1}", f"n{i}"))], "src string, dst string")
+    got = {r.node: (r.links, r.core) for r in core_numbers(edges).collect()}
+    assert got == {f"n{i}": (1 if i in (0, 24) else 2, 1) for i in range(25)}
+    assert len(stored) <= 6  # the chain's middle is reached after 12 rounds
+
+
 def test_users_of_days_added_later(spark, tmp_path):
     rnd, first = random.Random(6), dt.date(2024, 1, 30)
     seen = [("s" if i % 3 else "t", first + dt.timedelta(days=rnd.choice([0, 1, 2, 9])), f"u{rnd.randrange(3000)}") for i in range(9000)]
