@@ -293,12 +293,28 @@ def forwarded_share(raw: DataFrame, period: str | None = None) -> DataFrame:
     return out.withColumn("forwarded_share", F.col("forwarded_calls").cast("double") / F.col("total_calls"))
 
 
-def typed_calls(raw: DataFrame) -> DataFrame:
+def _distinct_by_month(raw: DataFrame) -> DataFrame:
+    """One of each set of identical rows, with its ``called_month``, in the order of a table partitioned by month.
+
+    Rows move once, into ranges of days: a month is in few ranges, a day with very many calls is split by
+    call id, and copies stay together.  One sort then serves both the removal of copies and the writing.
+    """
+    dealt = raw.repartitionByRange("called_date", "call_id")
+    month = F.date_format(calendar_day("called_date"), "yyyy-MM")
+    others = [c for c in raw.columns if c != "call_id"]
+    copies = Window.partitionBy("called_month", "call_id", *others).orderBy("call_id")
+    numbered = dealt.withColumn("called_month", month).withColumn("copy", F.row_number().over(copies))
+    return numbered.filter("copy = 1").drop("copy")
+
+
+def typed_calls(raw: DataFrame, by_month: bool = False) -> DataFrame:
     """One row per call id with called_date as a date and the times as wall-clock ``timestamp_ntz``.
 
-    Copies are identical rows, so a hash ``distinct`` keeps one of each.
+    Copies are identical rows, so a hash ``distinct`` keeps one of each.  ``by_month`` adds
+    ``called_month`` (``yyyy-MM``) and gives the rows in the order of a table partitioned by it.
     """
-    return raw.distinct().select(
+    rows = _distinct_by_month(raw) if by_month else raw.distinct()
+    return rows.select(
         "call_id",
         "orig_leg_id",
         "dest_leg_id",
@@ -315,6 +331,7 @@ def typed_calls(raw: DataFrame) -> DataFrame:
         "orig_bandwidth",
         "dest_payload",
         "dest_bandwidth",
+        *(["called_month"] if by_month else []),
     )
 
 
@@ -389,9 +406,7 @@ def duration_quantiles_approx(raw: DataFrame, accuracy: int = 10000) -> DataFram
 
 def write_typed_calls(raw: DataFrame, path: str) -> str:
     """Write the typed call table partitioned by called month (``called_month=yyyy-MM``)."""
-    typed = typed_calls(raw).withColumn("called_month", F.date_format("called_date", "yyyy-MM"))
-    # Rows are dealt by month first, large months over several tasks, so months are few files.
-    typed.hint("rebalance", "called_month").write.mode("overwrite").partitionBy("called_month").parquet(path)
+    typed_calls(raw, by_month=True).write.mode("overwrite").partitionBy("called_month").parquet(path)
     return path
 
 
