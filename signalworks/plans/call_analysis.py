calls_overlapping: move each call once to the days it starts and ends on

Symptom: counting overlapping calls shuffled two to three times the size of its input, since calls moved once to drop copies and then again as two rows each, and a total for every day of every number went back to them.
Evidence: with a million call records (0.05 GB), 124 MB were written to and 152 MB read from shuffles: 28 MB for copies, 51 MB for starts and ends, 34 MB for the totals of days, 11 MB for the result.
Fix: calls are dealt once by number and day; copies are dropped and starts and ends counted there. Only days with a call in progress at midnight get the counts of the days before, by a merge join without a broadcast.
Effect: at 1 GB of input CPU 345 -> 344 s, shuffle 1.20 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 352 -> 105 MB; at 6 GB of input CPU 1142 -> 1129 s, shuffle 6.73 -> 2.85 GB, spill 0.00 -> 0.00 GB, read 1.19 -> 1.19 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 638 -> 604 MB; with hot keys, at 1 GB of input CPU 368 -> 368 s, shuffle 1.13 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 352 -> 105 MB.

@@ -16,25 +16,44 @@ def overlapping_calls(raw: DataFrame) -> DataFrame:
     No two calls are compared.  A call overlaps those that start before it ends, except those that
     end before it starts, so two running counts answer for it.  They are made within each day and
     raised by the counts of the days before, which spreads a number with very many calls over its days.
+
+    Calls move once, to the days on which they start and end, where their copies meet as well.  The days
+    before matter only where a call is in progress at midnight: elsewhere as many have ended as started.
     """
     calls = raw.filter(F.col("calling").isNotNull()).select(
         "call_id", "calling", wall_clock("start_time").alias("start"), wall_clock("end_time").alias("end")
     )
-    # At the same second ends come first, as a call that starts then doesn't overlap them.
-    edges = F.array(
-        F.struct(F.col("end").alias("at"), F.lit(0).alias("is_start")), F.struct(F.col("start").alias("at"), F.lit(1).alias("is_start"))
-    )
-    edges = calls.filter("start < end").distinct().select("call_id", "calling", F.inline(edges)).withColumn("day", F.to_date("at"))
+    days_of = F.array_distinct(F.array(F.to_date("start"), F.to_date("end")))
+    # Rows double once they are dealt, so small partitions aren't merged.
+    parts = int(raw.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    calls = calls.filter("start < end").withColumn("day", F.explode(days_of)).repartition(parts, "calling", "day")
 
-    earlier = Window.partitionBy("calling").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    # At the same second ends come first, as a call that starts then doesn't overlap them.
+    edges = F.array(*[
+        F.struct(F.col(at).alias("at"), F.lit(is_start).alias("is_start"), F.col(other).alias("other")) for at, is_start, other in [("end", 0, "start"), ("start", 1, "end")]
+    ])
+    edges = calls.select("call_id", "calling", "day", F.inline(edges)).filter(F.to_date("at") == F.col("day"))
+    copies = Window.partitionBy("calling", "day", "at", "is_start", "call_id", "other").orderBy("call_id")
+    edges = edges.withColumn("copy", F.row_number().over(copies)).filter("copy = 1")
+
+    in_day = Window.partitionBy("calling", "day").orderBy("at", "is_start")
+    so_far = in_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     starts, ends = F.sum("is_start"), F.sum(1 - F.col("is_start"))
-    days = edges.groupBy("calling", "day").agg(starts.alias("starts"), ends.alias("ends"))
-    days = days.select("calling", "day", F.sum("starts").over(earlier).alias("starts"), F.sum("ends").over(earlier).alias("ends"))
+    edges = edges.withColumns({"starts_today": starts.over(so_far), "ends_today": ends.over(so_far), "next": F.lead("at").over(in_day)})
+
+    until = Window.partitionBy("calling").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    days = edges.filter("next IS NULL").select(
+        "calling", "day", "starts_today", "ends_today", F.sum("starts_today").over(until).alias("starts"), F.sum("ends_today").over(until).alias("ends")
+    )
+    over_midnight = days.filter("starts > ends OR starts - starts_today > ends - ends_today").selectExpr(
+        "calling", "day", "starts - starts_today AS starts_before", "ends - ends_today AS ends_before"
+    )
 
-    so_far = Window.partitionBy("calling", "day").orderBy("at", "is_start")
-    counted = edges.withColumns({"starts_today": starts.over(so_far), "ends_today": ends.over(so_far)}).join(days, ["calling", "day"])
+    # The edges lie dealt and sorted by these keys already, so a merge needs no copy of the other side on each machine.
+    counted = edges.join(over_midnight.hint("merge"), ["calling", "day"], "left")
     none = F.lit(0).cast("long")
-    change = F.when(F.col("is_start") == 0, F.col("starts_today") + F.coalesce("starts", none)).otherwise(-F.col("ends_today") - F.coalesce("ends", none))
+    change = F.when(F.col("is_start") == 0, F.col("starts_today") + F.coalesce("starts_before", none))
+    change = change.otherwise(-F.col("ends_today") - F.coalesce("ends_before", none))
     return counted.groupBy("call_id", "calling").agg((F.sum(change) - 1).alias("overlapping"))
 
 

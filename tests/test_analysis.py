@@ -43,6 +43,25 @@ def test_calls_of_a_busy_number_over_several_days(spark):
     assert rows_of(got) == sorted(want, key=repr)
 
 
+def test_overlapping_calls_move_once(spark):
+    def call(i, number, first, last):
+        return i, number, f"2024-01-{first:02} 10:00:00", f"2024-01-{last:02} 12:00:00"
+
+    rows = [call(1, "a", 1, 1), call(1, "a", 1, 1), call(2, "a", 1, 9), call(3, "a", 5, 5), call(4, "", 1, 2), call(5, None, 1, 2), call(6, "b", 5, 5)]
+    rows += [call(7, "c", 3, 3), call(7, "c", 3, 4), (8, "c", "1000-01-01 00:00:00", "9999-12-31 23:59:59")]  # one id, two records
+    calls = spark.createDataFrame(rows, "call_id long, calling string, start_time string, end_time string")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = call_analysis.overlapping_calls(calls)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    # The calls, the totals of their days to each number and back, and the two counts of each call.
+    assert plan.count("ReusedExchange") == 1 and plan.count("Exchange hashpartitioning") - 1 == 4
+    want = [(1, "a", 1), (2, "a", 2), (3, "a", 1), (4, "", 0), (6, "b", 0), (7, "c", 5), (8, "c", 2)]
+    assert rows_of(call_analysis.overlapping_calls(calls)) == sorted(want, key=repr)
+    assert rows_of(call_analysis.overlapping_calls(calls.limit(0))) == []
+
+
 def test_paths_cross_midnight_and_need_their_order(spark):
     def line(client, day, time, page):
         return (f'{client} - - [2024/Mar/{day:02}:{time} +0000] "GET {page} HTTP/1.1" 200 1 "-" "-"',)
