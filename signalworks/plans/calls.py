cdr_peak_load: sum up each hour where its calls are, and move only the sums

Symptom: the report of most calls in progress shuffled more than twice the size of its input, as starts and ends moved three times after copies were dropped.
Evidence: with a million call records (0.05 GB), 108 MB were written to and 131 MB read from shuffles: 24 MB for copies, then 23, 31 and 29 MB for the same starts and ends by second, by day and second, and by day.
Fix: calls are dealt once by provider and hour, where copies are dropped and the hour's highest level and change are found; one row for each provider and hour moves on to the days.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 313 -> 240 s, shuffle 1.04 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 369 -> 71 MB; at 6 GB of input CPU 1287 -> 739 s, shuffle 5.82 -> 1.73 GB, spill 0.00 -> 0.00 GB, read 1.19 -> 1.19 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 1174 -> 84 MB; with hot keys, at 1 GB of input CPU 316 -> 201 s, shuffle 1.02 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 369 -> 71 MB.

@@ -208,38 +208,48 @@ def range_summary(raw: DataFrame, grain: str, first: str, last: str) -> DataFram
 def peak_load(raw: DataFrame) -> DataFrame:
     """The most calls that each provider had in progress at once on each day, and the first second of it.
 
-    Starts and ends are first added up per provider and second, so a day of the busiest provider
-    is at most 86,400 rows however many calls it has.  Each day opens at midnight with the calls
-    carried over from the days before, also when no call starts or ends on it.
+    Calls move once, to the hours in which they start and end, where copies are dropped too.  An hour
+    is summed up by its own highest level and its change, so only one row for each provider and hour
+    moves on.  What is open from the hours before raises an hour's level, and later days begin with it,
+    also when no call starts or ends on them.
     """
     calls = raw.filter(F.col("calling").isNotNull()).select(
         "call_id", provider_of().alias("provider"), wall_clock("start_time").alias("start"), wall_clock("end_time").alias("end")
     )
-    edges = F.array(
-        F.struct(F.col("start").alias("second"), F.lit(1).alias("change")),
-        F.struct(F.col("end").alias("second"), F.lit(-1).alias("change")),
+    hours_of = F.array_distinct(F.array(*[F.struct(F.to_date(t).alias("day"), F.hour(t).alias("hour")) for t in ("start", "end")]))
+    # Rows double once they are dealt, so small partitions aren't merged.
+    parts = int(raw.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    calls = calls.filter("start < end").select("*", F.inline(hours_of)).repartition(parts, "provider", "day", "hour")
+
+    edges = F.array(*[
+        F.struct(F.col(at).alias("second"), F.lit(change).alias("change"), F.col(other).alias("other")) for at, change, other in [("start", 1, "end"), ("end", -1, "start")]
+    ])
+    hour = ["provider", "day", "hour"]
+    edges = calls.select("call_id", *hour, F.inline(edges)).filter((F.to_date("second") == F.col("day")) & (F.hour("second") == F.col("hour")))
+    copies = Window.partitionBy(*hour, "second", "change", "call_id", "other").orderBy("call_id")
+    edges = edges.withColumn("copy", F.row_number().over(copies)).filter("copy = 1")
+
+    midnight = F.col("day").cast("timestamp_ntz")
+    highest = [F.max("calls").alias("peak_calls"), F.min_by("second", F.struct(-F.col("calls"), "second")).alias("peak_time")]
+    hours = edges.withColumn("calls", F.sum("change").over(Window.partitionBy(*hour).orderBy("second"))).groupBy(*hour).agg(
+        F.sum("change").alias("change"), F.sum(F.when(F.col("second") == midnight, F.col("change")).otherwise(0)).alias("at_midnight"), *highest
     )
-    changes = (
-        calls.filter("start < end").distinct()
-        .select("provider", F.inline(edges))
-        .groupBy("provider", "second").agg(F.sum("change").alias("change"))
-        .withColumn("day", F.to_date("second"))
-    )
-    by_day = Window.partitionBy("provider").orderBy("day")
-    days = changes.groupBy("provider", "day").agg(F.sum("change").alias("change")).select(
-        "provider", "day", F.sum("change").over(by_day).alias("open"), F.lead("day").over(by_day).alias("next_day")
-    )
-    # The days after this one, up to the next with a start or an end, begin with what is open now.
-    midnights = days.filter("open > 0").select(
-        "provider", F.explode(F.sequence(F.date_add("day", 1), "next_day")).alias("day"), F.col("open").alias("change")
-    )
-    midnights = midnights.select("provider", F.col("day").cast("timestamp_ntz").alias("second"), "change", "day")
-    levels = changes.unionByName(midnights).groupBy("provider", "day", "second").agg(F.sum("change").alias("change"))
-    level = F.sum("change").over(Window.partitionBy("provider", "day").orderBy("second"))
-    peaks = levels.select("day", "provider", "second", level.alias("calls")).groupBy("day", "provider").agg(
-        F.max("calls").alias("peak_calls"), F.min_by("second", F.struct(-F.col("calls"), "second")).alias("peak_time")
+
+    in_order = Window.partitionBy("provider").orderBy("day", "hour")
+    hours = hours.withColumns({
+        "open": F.sum("change").over(in_order), "next_day": F.lead("day").over(in_order), "next_change": F.lead("at_midnight").over(in_order)
+    })
+    # The days after this hour's, up to the next with a start or an end, begin with what is open now.
+    last = F.when(F.col("open") > 0, F.col("next_day")).otherwise(F.col("day"))
+    days = hours.withColumns({"first_day": F.col("day"), "day": F.explode(F.sequence("day", last))})
+    own = F.col("day") == F.col("first_day")
+    carried = F.col("open") + F.when(F.col("day") == F.col("next_day"), F.col("next_change")).otherwise(0)
+    levels = days.select(
+        "day", "provider",
+        F.when(own, F.col("peak_time")).otherwise(midnight).alias("second"),
+        F.when(own, F.col("open") - F.col("change") + F.col("peak_calls")).otherwise(carried).alias("calls"),
     )
-    return peaks.filter("peak_calls > 0")
+    return levels.groupBy("day", "provider").agg(*highest).filter("peak_calls > 0")
 
 
 def scan_call_lines(spark: SparkSession, path: str, sep: str = "|") -> DataFrame:

@@ -40,6 +40,31 @@ def test_peak_load_equals_counting_every_second(spark):
     assert rows_of(calls.peak_load(spark.createDataFrame(rows + odd, CALL))) == want
 
 
+def test_peak_load_moves_calls_once(spark):
+    rows = [
+        (1, "555001", "2024-02-28 23:10:00", "2024-03-01 00:00:00"), (1, "555001", "2024-02-28 23:10:00", "2024-03-01 00:00:00"),
+        (2, "555002", "2024-02-28 22:59:59", "2024-02-28 23:10:00"),  # ends as the first begins
+        (3, "555003", "2024-03-01 00:00:00", "2024-03-01 00:00:01"), (4, None, "2024-03-01 00:00:00", "2024-03-01 00:00:01"),
+        (5, "", "1969-12-31 23:30:00", "1970-01-01 00:30:00"), (6, "", "1970-01-01 00:10:00", "1970-01-01 00:10:00"),
+        (7, "7", "2024-03-01 10:00:00", "2024-03-01 11:00:00"), (7, "7", "2024-03-01 10:00:00", "2024-03-01 12:00:00"),  # one id, two records
+    ]
+    calls_table = spark.createDataFrame(rows, CALL)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = calls.peak_load(calls_table)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    # The calls to their hours, and the summaries of hours to their provider.
+    assert plan.count("Exchange hashpartitioning") == 2
+    want = [
+        ("1969-12-31", "", 1, "1969-12-31T23:30:00"), ("1970-01-01", "", 1, "1970-01-01T00:00:00"),
+        ("2024-02-28", "55500", 1, "2024-02-28T22:59:59"), ("2024-02-29", "55500", 1, "2024-02-29T00:00:00"),
+        ("2024-03-01", "55500", 1, "2024-03-01T00:00:00"), ("2024-03-01", "7", 2, "2024-03-01T10:00:00"),
+    ]
+    assert rows_of(calls.peak_load(calls_table)) == sorted(want, key=repr)
+    assert rows_of(calls.peak_load(calls_table.limit(0))) == []
+
+
 def test_file_intake_keeps_short_and_odd_lines(spark, tmp_path):
     full = '1|2|3|55501"9|a|b|2024-01-02|2024-01-02 10:00:00|2024-01-02 10:00:09||1|2|3|4|5|6'
     lines = [full, full, full.replace("1|", "2|", 1).rsplit("|", 1)[0], "3|x", ""]
